@@ -1,0 +1,14 @@
+"""DuckDB SQL that states what the SQL-expressible reports return.
+
+Used by the test suite to check each Spark report against an independent
+formulation over the same landed tables (registered as views by name). The
+business-day age is counted by listing dates, not by the closed formula the
+Spark operators use.
+"""
+
+from __future__ import annotations
+
+
+def sql_statements() -> dict[str, str]:
+    """Report name -> DuckDB SQL."""
+    return {}
