@@ -369,6 +369,7 @@ def scoped_backlog_snapshots(spark: SparkSession, data_dir: str,
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     upsert_days(spark, store, _new_snapshot_rows(backlogs, day))
     return (load_history(spark, store).filter(F.col("snapshot_date") == F.lit(day))
+            .join(backlogs.select("scope_id"), "scope_id", "left_semi")
             .select("scope_id", "snapshot_date", "backlog"))
 
 
@@ -500,6 +501,7 @@ def daily_report_run(spark: SparkSession, data_dir: str, as_of: dt.date | str =
     seed_history(snapshot_history(spark, data_dir), store)
     upsert_days(spark, store, _new_snapshot_rows(backlogs, day))
     recorded = (load_history(spark, store).filter(F.col("snapshot_date") == F.lit(day))
+                .join(backlogs.select("scope_id"), "scope_id", "left_semi")
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select(F.lit("snapshots").alias("output"), "row_count"))
     scope0 = apply_scope(issues, scope_row(scopes, 0), RULES)

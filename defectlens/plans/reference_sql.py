@@ -1,14 +1,411 @@
 """DuckDB SQL that states what the SQL-expressible reports return.
 
 Used by the test suite to check each Spark report against an independent
-formulation over the same landed tables (registered as views by name). The
-business-day age is counted by listing dates, not by the closed formula the
-Spark operators use.
+formulation over the same landed tables (registered as views by name), for the
+default parameters (reporting date 2024-03-14, scope 0, project HUB). The
+business-day age here is counted by listing dates, not by the closed formula
+the Spark operators use; scope membership is a plain predicate per
+(scope, issue) pair, which is fine for a check on small data.
 """
 
 from __future__ import annotations
 
+# The landed flat extract typed as of the reporting date.
+ISSUES_CTE = """
+typed AS (
+  SELECT issue_key, summary,
+    coalesce(assignee, 'Unassigned') AS assignee,
+    coalesce(priority, 'Unassigned') AS priority,
+    coalesce(status, 'Unassigned') AS status,
+    coalesce(issue_type, 'Unassigned') AS issue_type,
+    CASE WHEN regexp_full_match(created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_cast(created_date AS DATE) END AS created_date,
+    coalesce(workstream, 'Unassigned') AS workstream,
+    coalesce(defect_type, 'Unassigned') AS defect_type,
+    CASE WHEN regexp_full_match(planned_completion_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_cast(planned_completion_date AS DATE) END AS planned_completion_date,
+    coalesce(business_process_l1, 'Unassigned') AS business_process_l1,
+    coalesce(responsible_org, 'Unassigned') AS responsible_org,
+    coalesce(pre_test, 'Unassigned') AS pre_test,
+    coalesce(stage_found, 'Unassigned') AS stage_found,
+    coalesce(severity, 'Unassigned') AS severity,
+    coalesce(regions_impacted, 'Unassigned') AS regions_impacted,
+    coalesce(status, 'Unassigned') NOT IN ('Closed', 'Rejected', 'Cancelled', 'Deferred') AS is_active
+  FROM issue_rows
+),
+issues AS (
+  SELECT *,
+    is_active AND planned_completion_date IS NOT NULL
+      AND planned_completion_date < DATE '2024-03-14' AS is_overdue,
+    CASE WHEN created_date IS NULL THEN 0
+         WHEN created_date <= DATE '2024-03-14' THEN
+           (SELECT count(*) FROM generate_series(created_date, DATE '2024-03-14' - 1, INTERVAL 1 DAY) g(d)
+            WHERE isodow(d) <= 5)
+         ELSE -(SELECT count(*) FROM generate_series(DATE '2024-03-14' + 1, created_date, INTERVAL 1 DAY) g(d)
+                WHERE isodow(d) <= 5) END AS bdays_open,
+    coalesce(DATE '2024-03-14' - created_date, 0) AS days_open,
+    coalesce((SELECT display_name FROM org_rules r
+              WHERE starts_with(lower(coalesce(responsible_org, 'Unassigned')), lower(r.prefix))
+              ORDER BY length(r.prefix) DESC LIMIT 1), responsible_org) AS org_display
+  FROM typed
+)"""
+
+# The next five weekdays on or after the reporting date, numbered from 0.
+BDAYS_CTE = """
+bdays AS (
+  SELECT CAST(d AS DATE) AS bday, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS position
+  FROM generate_series(DATE '2024-03-14', DATE '2024-03-14' + 14, INTERVAL 1 DAY) g(d)
+  WHERE isodow(d) <= 5 QUALIFY position < 5
+)"""
+
+# Workstream categories of each open bug row (overlapping).
+CATEGORIES_CTE = """
+bugs AS (
+  SELECT i.*, coalesce(p.ws_group, 'Unassigned') AS ws_group,
+    CAST(coalesce(p.group_order, (SELECT max(group_order) + 1 FROM process_groups)) AS INTEGER) AS group_order,
+    contains(workstream, 'SAP Security') AS is_security,
+    contains(lower(workstream), 'integration') AS is_integration,
+    (lower(workstream) = 'data' OR (starts_with(lower(workstream), 'data -')
+        AND NOT contains(lower(workstream), 'data - signavio'))) AS is_data
+  FROM issues i LEFT JOIN process_groups p USING (business_process_l1)
+  WHERE is_active AND issue_type = 'Bug'
+),
+cats AS (
+  SELECT *, NOT (is_security OR is_integration OR is_data) AS is_functional FROM bugs
+)"""
+
+KPI_SELECT = """
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-14') AS new_today,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-13') AS new_yesterday,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND status = 'Closed') AS resolved_overall,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-14' AND status = 'Closed') AS resolved_today,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-13' AND status = 'Closed') AS resolved_yesterday,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND status <> 'Closed') AS backlog_overall,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-14' AND status <> 'Closed') AS backlog_today,
+  count(*) FILTER (WHERE issue_type = 'Bug' AND created_date = DATE '2024-03-13' AND status <> 'Closed') AS backlog_yesterday"""
+
+# An issue row belongs to a scope when it passes all of its selections.
+SCOPE_MEMBERSHIP_CTE = """
+scopes AS (
+  SELECT scope_id, project,
+    nullif(list_filter(regions, lambda x: x IS NOT NULL), []) AS regions,
+    nullif(list_filter(orgs, lambda x: x IS NOT NULL), []) AS orgs,
+    nullif(list_filter(statuses, lambda x: x IS NOT NULL), []) AS statuses,
+    coalesce(exclude_statuses, false) AS exclude_statuses,
+    nullif(list_filter(workstreams, lambda x: x IS NOT NULL), []) AS workstreams
+  FROM report_scopes
+),
+members AS (
+  SELECT s.scope_id, s.workstreams AS scope_workstreams, i.*
+  FROM scopes s JOIN issues i ON
+    (s.project IS NULL OR starts_with(i.issue_key, s.project || '-'))
+    AND (s.regions IS NULL OR list_has_any(string_split(i.regions_impacted, ', '), s.regions))
+    AND (s.orgs IS NULL OR list_contains(s.orgs, i.org_display))
+    AND (s.statuses IS NULL OR (list_contains(s.statuses, i.status) <> s.exclude_statuses))
+)"""
+
+HISTORY_CTE = """
+history AS (
+  SELECT snapshot_date, scope_id, max_by(backlog, (written_at, backlog)) AS backlog,
+         max(written_at) AS written_at
+  FROM backlog_snapshots GROUP BY scope_id, snapshot_date
+)"""
+
+LISTING = ("issue_key, substring(summary, 1, 60) AS summary, workstream, status, "
+           "planned_completion_date")
+
+DUE_BUCKETS = """
+buckets AS (
+  SELECT * FROM (VALUES ('0–4 days', 1, 0, 4), ('5–9 days', 2, 5, 9), ('10–14 days', 3, 10, 14),
+                        ('15–19 days', 4, 15, 19), ('20–24 days', 5, 20, 24), ('25+ days', 6, 25, 9999))
+    AS b(bucket, display_order, lo, hi)
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
 
 def sql_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL."""
-    return {}
+    base = _with(ISSUES_CTE)
+    cat = _with(ISSUES_CTE, CATEGORIES_CTE)
+    sched = _with(ISSUES_CTE, BDAYS_CTE)
+    scoped = _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE)
+    hist = _with(HISTORY_CTE)
+    return {
+        "filter_regions": base + "SELECT issue_key, regions_impacted FROM issues "
+                                 "WHERE list_contains(string_split(regions_impacted, ', '), 'NA')",
+        "filter_orgs": base + "SELECT issue_key, org_display FROM issues WHERE org_display = 'Kestrel'",
+        "filter_statuses": base + "SELECT issue_key, status FROM issues WHERE status IN ('Open', 'Retest')",
+        "filter_workstreams": base + "SELECT issue_key, workstream FROM issues WHERE is_active "
+                                     "AND list_contains(string_split(workstream, ', '), 'Integration')",
+        "active_issues": base + "SELECT issue_key, status, issue_type FROM issues WHERE is_active",
+        "open_bugs": base + "SELECT issue_key, status, severity FROM issues "
+                            "WHERE is_active AND issue_type = 'Bug'",
+        "undated_issues": base + f"SELECT {LISTING} FROM issues "
+                                 "WHERE is_active AND planned_completion_date IS NULL",
+        "overdue_issues": base + f"SELECT {LISTING} FROM issues WHERE is_overdue",
+        "change_requests": base + f"SELECT {LISTING} FROM issues WHERE contains(defect_type, 'Change Request')",
+        "status_queue": base + f"SELECT {LISTING} FROM issues WHERE status = 'Retest'",
+        "severity_backlog": base + """
+SELECT issue_key, 'https://tracker.example/browse/' || issue_key AS link, summary, severity, status,
+       CAST(bdays_open AS INTEGER) AS bdays_open
+FROM issues WHERE is_active AND issue_type = 'Bug' AND severity IN ('Critical', 'High')""",
+        "due_bucket_details": _with(ISSUES_CTE, DUE_BUCKETS) + """
+SELECT b.bucket, issue_key, substring(summary, 1, 60) AS summary, workstream, status, planned_completion_date
+FROM issues JOIN buckets b ON planned_completion_date - DATE '2024-03-14' BETWEEN b.lo AND b.hi
+WHERE is_active AND planned_completion_date IS NOT NULL""",
+        "scope_issues": base + """
+SELECT issue_key, summary, status, issue_type, created_date, severity FROM issues
+WHERE starts_with(issue_key, 'HUB-')""",
+        "scoped_issue_view": base + """
+SELECT issue_key, status, issue_type, regions_impacted, org_display, workstream FROM issues""",
+        "normalize_org": base + "SELECT issue_key, responsible_org, org_display FROM issues",
+        "calendar_age": base + "SELECT issue_key, created_date, CAST(days_open AS INTEGER) AS days_open FROM issues",
+        "business_age": base + "SELECT issue_key, created_date, CAST(bdays_open AS INTEGER) AS bdays_open FROM issues",
+        "days_until_due": base + """
+SELECT issue_key, planned_completion_date, CAST(planned_completion_date - DATE '2024-03-14' AS INTEGER) AS days_until
+FROM issues WHERE is_active AND planned_completion_date >= DATE '2024-03-14'""",
+        "severity_bucket": base + """
+SELECT issue_key, i.severity, coalesce(l.severity, 'Unassigned') AS severity_bucket,
+       CAST(coalesce(l.display_order, (SELECT max(display_order) + 1 FROM severity_limits)) AS INTEGER) AS display_order
+FROM issues i LEFT JOIN severity_limits l ON i.severity = l.severity""",
+        "process_group": base + """
+SELECT issue_key, i.business_process_l1, coalesce(p.ws_group, 'Unassigned') AS ws_group,
+       CAST(coalesce(p.group_order, (SELECT max(group_order) + 1 FROM process_groups)) AS INTEGER) AS group_order
+FROM issues i LEFT JOIN process_groups p ON i.business_process_l1 = p.business_process_l1""",
+        "classify_workstream": cat + """
+SELECT issue_key, workstream, 'Security' AS category FROM cats WHERE is_security
+UNION ALL SELECT issue_key, workstream, 'Integration' FROM cats WHERE is_integration
+UNION ALL SELECT issue_key, workstream, 'Data' FROM cats WHERE is_data
+UNION ALL SELECT issue_key, workstream, 'Functional' FROM cats WHERE is_functional""",
+        "issue_details": base + f"SELECT {LISTING} FROM issues",
+        "issue_links": base + """
+SELECT issue_key, 'https://tracker.example/browse/' || issue_key AS link,
+       coalesce(regexp_extract('https://tracker.example/browse/' || issue_key, '([A-Z]+-[0-9]+)', 1), '') AS link_text
+FROM issues""",
+        "daily_kpis": base + f"SELECT {KPI_SELECT} FROM issues",
+        "severity_breakdown": base + """
+, rows AS (SELECT severity, display_order FROM severity_limits
+           UNION ALL SELECT 'Unassigned', (SELECT max(display_order) + 1 FROM severity_limits)),
+b AS (SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
+             * EXCLUDE (severity) FROM issues WHERE issue_type = 'Bug')
+SELECT r.severity, CAST(r.display_order AS INTEGER) AS display_order,
+  (SELECT count(*) FROM b WHERE b.bucket = r.severity AND created_date = DATE '2024-03-14') AS new_today,
+  (SELECT count(*) FROM b WHERE b.bucket = r.severity AND created_date = DATE '2024-03-14' AND status = 'Closed') AS resolved_today,
+  (SELECT count(*) FROM b WHERE b.bucket = r.severity AND status <> 'Closed') AS backlog
+FROM rows r""",
+        "health_summary": base + """
+SELECT metric, display_order, issues, issues > 0 AND metric NOT IN ('change_requests', 'retest') AS warn FROM (
+  SELECT 'undated' AS metric, 1 AS display_order,
+         count(*) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS issues FROM issues
+  UNION ALL SELECT 'overdue', 2, count(*) FILTER (WHERE is_overdue) FROM issues
+  UNION ALL SELECT 'change_requests', 3, count(*) FILTER (WHERE contains(defect_type, 'Change Request')) FROM issues
+  UNION ALL SELECT 'retest', 4, count(*) FILTER (WHERE status = 'Retest') FROM issues
+  UNION ALL SELECT 'pending_information', 5, count(*) FILTER (WHERE status = 'Pending Information') FROM issues
+  UNION ALL SELECT 'deferred', 6, count(*) FILTER (WHERE status = 'Deferred') FROM issues)""",
+        "aging_breaches": base + """
+SELECT issue_key, summary, i.severity, status, CAST(bdays_open AS INTEGER) AS bdays_open,
+       CAST(l.limit_bdays AS INTEGER) AS limit_bdays
+FROM issues i JOIN severity_limits l ON i.severity = l.severity
+WHERE is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays""",
+        "aging_summary": base + """
+SELECT *, breaches > 0 AS warn FROM (
+SELECT l.severity, CAST(l.display_order AS INTEGER) AS display_order, CAST(l.limit_bdays AS INTEGER) AS limit_bdays,
+  (SELECT count(*) FROM issues i WHERE i.severity = l.severity AND is_active AND issue_type = 'Bug'
+     AND bdays_open > l.limit_bdays) AS breaches
+FROM severity_limits l)""",
+        "critical_defects": base + """
+SELECT CAST(row_number() OVER (ORDER BY bdays_open DESC, issue_key, status, summary NULLS FIRST) AS INTEGER) AS position,
+  issue_key, 'https://tracker.example/browse/' || issue_key AS link, substring(summary, 1, 80) AS summary, status,
+  CAST(bdays_open AS INTEGER) AS bdays_open
+FROM issues WHERE is_active AND issue_type = 'Bug' AND severity = 'Critical'""",
+        "newest_issues": base + """
+SELECT row_number() OVER (ORDER BY created_date DESC NULLS LAST, issue_key, status, summary NULLS FIRST) AS position,
+  issue_key, created_date, status, summary FROM issues""",
+        "upcoming_issues": sched + """
+SELECT issue_key, planned_completion_date, workstream FROM issues
+WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)""",
+        "due_by_business_day": sched + """
+SELECT position, bday, CASE WHEN position = 0 THEN 'Today' ELSE strftime(bday, '%A') END AS day_label,
+  strftime(bday, '%b %d') AS date_label,
+  (SELECT count(*) FROM issues WHERE is_active AND planned_completion_date = bday) AS issues
+FROM bdays WHERE position < 4""",
+        "due_date_totals": sched + """
+SELECT planned_completion_date AS due_date, strftime(planned_completion_date, '%A') AS weekday,
+  strftime(planned_completion_date, '%b') || ' ' || CAST(day(planned_completion_date) AS VARCHAR) ||
+  CASE WHEN day(planned_completion_date) BETWEEN 11 AND 13 THEN 'th'
+       WHEN day(planned_completion_date) % 10 = 1 THEN 'st'
+       WHEN day(planned_completion_date) % 10 = 2 THEN 'nd'
+       WHEN day(planned_completion_date) % 10 = 3 THEN 'rd' ELSE 'th' END AS ordinal_label,
+  count(*) AS issues
+FROM issues WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)
+GROUP BY planned_completion_date""",
+        "due_histogram": _with(ISSUES_CTE, DUE_BUCKETS) + """
+SELECT bucket, display_order, lo, hi,
+  (SELECT count(*) FROM issues WHERE is_active AND planned_completion_date - DATE '2024-03-14' BETWEEN lo AND hi) AS issues
+FROM buckets""",
+        "top_workstreams_by_date": sched + """
+, c AS (SELECT planned_completion_date AS due_date, workstream, count(*) AS issues FROM issues
+        WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays) GROUP BY ALL)
+SELECT due_date, CAST(rank AS INTEGER) AS rank, workstream, issues, day_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY due_date ORDER BY issues DESC, workstream) AS rank,
+         sum(issues) OVER (PARTITION BY due_date) AS day_total FROM c) WHERE rank <= 5""",
+        "region_options": base + """
+SELECT * FROM (SELECT DISTINCT unnest(string_split(regions_impacted, ', ')) AS region FROM issues)
+WHERE region NOT IN ('', 'Unassigned')""",
+        "label_options": base + "SELECT DISTINCT org_display AS value FROM issues",
+        "workstream_options": base + """
+SELECT * FROM (SELECT DISTINCT unnest(string_split(workstream, ', ')) AS workstream FROM issues WHERE is_active)
+WHERE workstream NOT IN ('', 'Unassigned')""",
+        "age_matrix": cat + """
+, long AS (
+  SELECT 'Security' AS category, * FROM cats WHERE is_security
+  UNION ALL SELECT 'Integration', * FROM cats WHERE is_integration
+  UNION ALL SELECT 'Data', * FROM cats WHERE is_data
+  UNION ALL SELECT 'Functional', * FROM cats WHERE is_functional),
+g AS (SELECT category, ws_group, group_order,
+  count(*) FILTER (WHERE days_open = 0) AS age_0, count(*) FILTER (WHERE days_open = 1) AS age_1,
+  count(*) FILTER (WHERE days_open = 2) AS age_2, count(*) FILTER (WHERE days_open = 3) AS age_3,
+  count(*) FILTER (WHERE days_open >= 4) AS age_4_plus, count(*) AS total
+  FROM long GROUP BY ALL),
+c AS (SELECT * FROM (VALUES ('Security'), ('Integration'), ('Data'), ('Functional')) v(category))
+SELECT * FROM g
+UNION ALL
+SELECT c.category, 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
+  coalesce(sum(age_0), 0), coalesce(sum(age_1), 0), coalesce(sum(age_2), 0), coalesce(sum(age_3), 0),
+  coalesce(sum(age_4_plus), 0), coalesce(sum(total), 0)
+FROM c LEFT JOIN g USING (category) GROUP BY c.category""",
+        "category_matrix": cat + """
+, g AS (SELECT ws_group, group_order, count(*) FILTER (WHERE is_security) AS security,
+  count(*) FILTER (WHERE is_integration) AS integration, count(*) FILTER (WHERE is_data) AS data,
+  count(*) FILTER (WHERE is_functional) AS functional FROM cats GROUP BY ALL),
+t AS (SELECT * FROM g UNION ALL
+  SELECT 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
+    coalesce(sum(security), 0), coalesce(sum(integration), 0), coalesce(sum(data), 0), coalesce(sum(functional), 0)
+  FROM g)
+SELECT *, security + integration + data + functional AS total FROM t""",
+        "project_daily_kpis": base + f"""
+SELECT split_part(issue_key, '-', 1) AS project, {KPI_SELECT} FROM issues GROUP BY 1""",
+        "project_aging_summary": base + """
+, p AS (SELECT DISTINCT split_part(issue_key, '-', 1) AS project FROM issues)
+SELECT p.project, l.severity,
+  (SELECT count(*) FROM issues i WHERE split_part(i.issue_key, '-', 1) = p.project AND i.severity = l.severity
+     AND is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays) AS breaches,
+  (SELECT count(*) FROM issues i WHERE split_part(i.issue_key, '-', 1) = p.project AND i.severity = l.severity
+     AND is_active AND issue_type = 'Bug') AS open_bugs
+FROM p, severity_limits l""",
+        "scope_daily_kpis": scoped + f"""
+SELECT s.scope_id, {KPI_SELECT.replace("count(*) FILTER", "count(m.scope_id) FILTER")}
+FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id""",
+        "scope_health_summary": scoped + """
+, c AS (SELECT s.scope_id,
+  count(m.scope_id) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS undated,
+  count(m.scope_id) FILTER (WHERE is_overdue) AS overdue,
+  count(m.scope_id) FILTER (WHERE contains(defect_type, 'Change Request')) AS change_requests,
+  count(m.scope_id) FILTER (WHERE status = 'Retest') AS retest,
+  count(m.scope_id) FILTER (WHERE status = 'Pending Information') AS pending_information,
+  count(m.scope_id) FILTER (WHERE status = 'Deferred') AS deferred
+  FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id)
+SELECT scope_id, metric, issues, issues > 0 AND metric NOT IN ('change_requests', 'retest') AS warn
+FROM c UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))""",
+        "scope_aging_summary": scoped + """
+SELECT *, breaches > 0 AS warn FROM (
+SELECT s.scope_id, l.severity,
+  (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.severity = l.severity
+     AND is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays) AS breaches
+FROM report_scopes s, severity_limits l)""",
+        "scope_severity_breakdown": scoped + """
+, rows AS (SELECT severity, display_order FROM severity_limits
+           UNION ALL SELECT 'Unassigned', (SELECT max(display_order) + 1 FROM severity_limits)),
+b AS (SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
+             * FROM members WHERE issue_type = 'Bug')
+SELECT s.scope_id, r.severity, CAST(r.display_order AS INTEGER) AS display_order,
+  (SELECT count(*) FROM b WHERE b.scope_id = s.scope_id AND b.bucket = r.severity AND created_date = DATE '2024-03-14') AS new_today,
+  (SELECT count(*) FROM b WHERE b.scope_id = s.scope_id AND b.bucket = r.severity AND created_date = DATE '2024-03-14'
+     AND status = 'Closed') AS resolved_today,
+  (SELECT count(*) FROM b WHERE b.scope_id = s.scope_id AND b.bucket = r.severity AND status <> 'Closed') AS backlog
+FROM report_scopes s, rows r""",
+        "scope_due_histogram": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, DUE_BUCKETS) + """
+SELECT s.scope_id, b.bucket, b.display_order,
+  (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.is_active
+     AND (m.scope_workstreams IS NULL OR list_has_any(string_split(m.workstream, ', '), m.scope_workstreams))
+     AND m.planned_completion_date - DATE '2024-03-14' BETWEEN b.lo AND b.hi) AS issues
+FROM report_scopes s, buckets b""",
+        "scope_category_matrix": scoped + """
+, cats AS (
+  SELECT m.scope_id, coalesce(p.ws_group, 'Unassigned') AS ws_group,
+    CAST(coalesce(p.group_order, (SELECT max(group_order) + 1 FROM process_groups)) AS INTEGER) AS group_order,
+    contains(workstream, 'SAP Security') AS is_security,
+    contains(lower(workstream), 'integration') AS is_integration,
+    (lower(workstream) = 'data' OR (starts_with(lower(workstream), 'data -')
+        AND NOT contains(lower(workstream), 'data - signavio'))) AS is_data
+  FROM members m LEFT JOIN process_groups p USING (business_process_l1)
+  WHERE is_active AND issue_type = 'Bug'),
+g AS (SELECT scope_id, ws_group, group_order, count(*) FILTER (WHERE is_security) AS security,
+  count(*) FILTER (WHERE is_integration) AS integration, count(*) FILTER (WHERE is_data) AS data,
+  count(*) FILTER (WHERE NOT (is_security OR is_integration OR is_data)) AS functional FROM cats GROUP BY ALL),
+t AS (SELECT * FROM g UNION ALL
+  SELECT s.scope_id, 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
+    coalesce(sum(security), 0), coalesce(sum(integration), 0), coalesce(sum(data), 0), coalesce(sum(functional), 0)
+  FROM report_scopes s LEFT JOIN g USING (scope_id) GROUP BY s.scope_id)
+SELECT *, security + integration + data + functional AS total FROM t""",
+        "load_backlog_snapshots": hist + "SELECT snapshot_date, scope_id, backlog, written_at FROM history",
+        "backlog_day_over_day": hist + """
+SELECT h.scope_id, h.snapshot_date, h.backlog, p.backlog AS previous_backlog,
+  CASE WHEN p.backlog IS NULL THEN 'none' WHEN h.backlog > p.backlog THEN 'up'
+       WHEN h.backlog < p.backlog THEN 'down' ELSE 'flat' END AS direction,
+  CASE WHEN p.backlog IS NULL OR h.backlog = p.backlog THEN 'neutral'
+       WHEN h.backlog > p.backlog THEN 'bad' ELSE 'good' END AS verdict
+FROM history h LEFT JOIN history p ON p.scope_id = h.scope_id AND p.snapshot_date = h.snapshot_date - 1""",
+        "backlog_vs_yesterday": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, HISTORY_CTE) + """
+SELECT s.scope_id, count(m.scope_id) FILTER (WHERE m.issue_type = 'Bug' AND m.status <> 'Closed') AS backlog,
+  any_value(h.backlog) AS previous_backlog
+FROM report_scopes s LEFT JOIN members m USING (scope_id)
+LEFT JOIN history h ON h.scope_id = s.scope_id AND h.snapshot_date = DATE '2024-03-13'
+GROUP BY s.scope_id""",
+        "scoped_backlog_snapshots": scoped + """
+SELECT s.scope_id, DATE '2024-03-14' AS snapshot_date,
+  count(m.scope_id) FILTER (WHERE m.issue_type = 'Bug' AND m.status <> 'Closed') AS backlog
+FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id""",
+        "record_backlog_snapshot": _with(ISSUES_CTE, HISTORY_CTE) + """
+SELECT snapshot_date, scope_id, backlog FROM history
+WHERE NOT (scope_id = 0 AND snapshot_date = DATE '2024-03-14')
+UNION ALL
+SELECT DATE '2024-03-14', 0, count(*) FILTER (WHERE issue_type = 'Bug' AND status <> 'Closed') FROM issues""",
+        "kpi_trends": _with(ISSUES_CTE, HISTORY_CTE) + f"""
+, k AS (SELECT {KPI_SELECT} FROM issues),
+l AS (
+  SELECT 'new' AS metric, new_today AS current, new_yesterday AS previous, false AS up_good FROM k
+  UNION ALL SELECT 'resolved', resolved_today, resolved_yesterday, true FROM k
+  UNION ALL SELECT 'backlog', backlog_overall,
+    (SELECT backlog FROM history WHERE scope_id = 0 AND snapshot_date = DATE '2024-03-13'), false FROM k)
+SELECT metric, current, previous,
+  CASE WHEN previous IS NULL THEN 'none' WHEN current > previous THEN 'up'
+       WHEN current < previous THEN 'down' ELSE 'flat' END AS direction,
+  CASE WHEN previous IS NULL OR current = previous THEN 'neutral'
+       WHEN (current > previous) = up_good THEN 'good' ELSE 'bad' END AS verdict
+FROM l""",
+        "validate_issue_rows": """
+WITH k AS (SELECT issue_key, count(*) AS n FROM issue_rows GROUP BY issue_key),
+p AS (
+  SELECT r.issue_key, list_sort(list_filter([
+    CASE WHEN r.issue_key = '' THEN 'empty_key' END,
+    CASE WHEN k.n > 1 THEN 'repeated_key' END,
+    CASE WHEN r.created_date <> '' AND NOT coalesce(regexp_full_match(r.created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND try_cast(r.created_date AS DATE) IS NOT NULL, false) THEN 'bad_created' END,
+    CASE WHEN r.created_date = '' THEN 'missing_created' END,
+    CASE WHEN regexp_full_match(r.created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND try_cast(r.created_date AS DATE) > DATE '2024-03-14' THEN 'future_created' END,
+    CASE WHEN r.planned_completion_date IS NOT NULL AND r.planned_completion_date NOT IN ('', 'Unassigned')
+              AND NOT coalesce(regexp_full_match(r.planned_completion_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  AND try_cast(r.planned_completion_date AS DATE) IS NOT NULL, false) THEN 'bad_due' END,
+    CASE WHEN r.issue_key IS NULL OR r.assignee IS NULL OR r.priority IS NULL OR r.status IS NULL
+              OR r.issue_type IS NULL OR r.created_date IS NULL OR r.workstream IS NULL OR r.defect_type IS NULL
+              OR r.planned_completion_date IS NULL OR r.business_process_l1 IS NULL OR r.responsible_org IS NULL
+              OR r.pre_test IS NULL OR r.stage_found IS NULL OR r.severity IS NULL OR r.regions_impacted IS NULL
+         THEN 'null_label' END], lambda x: x IS NOT NULL)) AS problems
+  FROM issue_rows r LEFT JOIN k USING (issue_key))
+SELECT issue_key, problems FROM p WHERE len(problems) > 0""",
+    }

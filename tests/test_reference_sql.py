@@ -1,0 +1,20 @@
+"""Every report that SQL can state, checked against its DuckDB formulation."""
+
+from __future__ import annotations
+
+import pytest
+
+from defectlens.plans import jobs
+from defectlens.plans.reference_sql import sql_statements
+from tests.helpers import diff, duckdb_rows, rows_of
+
+STATEMENTS = sql_statements()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_report_matches_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    cols, expected = duckdb_rows(sf001, STATEMENTS[name])
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    got = rows_of(df)
+    assert got == expected, diff(got, expected)
