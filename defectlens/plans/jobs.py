@@ -22,11 +22,12 @@ from defectlens.plans.daily import export_report
 from defectlens.session import new_run_dir, stream_source_path
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES
 from defectlens.sources import tables
-from defectlens.sources.pages import parse_pages, quarantined_pages, typed_ingested
+from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, typed_ingested
 from defectlens.streaming import pages as streams
 from defectlens.sources.snapshots import last_write_per_day, load_history, seed_history, upsert_days
 
 RULES = DEFAULT_RULES
+INGESTED = INGESTED_COLUMNS
 
 
 # ---------------------------------------------------------------- inputs
