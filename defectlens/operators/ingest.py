@@ -24,8 +24,13 @@ def ingest_pages(pages: DataFrame, rules: ReportRules = DEFAULT_RULES,
     spread evenly because a page id has at most a few copies. ``keep`` names
     extra page columns to carry (such as ``fetched_at``); ``pos`` is kept.
     """
-    rows = page_issue_rows(parse_pages(pages), rules, keep=keep)
-    return rows.dropDuplicates(["page_id", "pos"])
+    return ingest_parsed(parse_pages(pages), rules, keep)
+
+
+def ingest_parsed(parsed: DataFrame, rules: ReportRules = DEFAULT_RULES,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """As ``ingest_pages``, from pages already parsed by ``parse_pages``."""
+    return page_issue_rows(parsed, rules, keep=keep).dropDuplicates(["page_id", "pos"])
 
 
 def ingest_issue_pages(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

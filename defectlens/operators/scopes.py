@@ -10,7 +10,8 @@ attributes scopes can select on, plus the report's own grouping columns, with
 the report's conditional counts. A profile then meets the scopes through an
 equi-join on one key per attribute, where a scope that does not restrict an
 attribute carries NULL and every profile also offers NULL for it (null-safe
-equality). Only matching (scope, profile) pairs are produced. Multi-value
+equality); keys are offered only for the restriction patterns the scopes
+actually use. Only matching (scope, profile) pairs are produced. Multi-value
 attributes (regions, workstreams) offer one key per token, so a pair found
 through several tokens is counted once. Excluded statuses are handled by
 subtraction: all statuses, minus the profiles whose status is excluded.
@@ -28,7 +29,6 @@ from defectlens.functions.text import project_of
 from defectlens.settings import DEFAULT_RULES, ReportRules
 
 _DIMS = ("project", "regions_impacted", "org_display", "status")
-_KEYS = ("k_project", "k_region", "k_org", "k_status")
 
 
 def _selection(col: str) -> Column:
@@ -106,24 +106,40 @@ def _scope_keys(scopes: DataFrame, with_workstreams: bool) -> DataFrame:
     return included.unionByName(excluded)
 
 
-def _offer_keys(profiles: DataFrame, with_workstreams: bool, rules: ReportRules) -> DataFrame:
-    """Every profile with each key value it can match: its own value, or NULL
-    (matched by scopes that do not restrict that attribute)."""
-    def own_or_any(col: str) -> Column:
-        return F.explode(F.array(F.col(col), F.lit(None).cast("string")))
+# The issue-side source of each key: (key, column, multi-valued).
+_KEY_SOURCES = (("k_project", "project", False), ("k_region", "regions_impacted", True),
+                ("k_org", "org_display", False), ("k_status", "status", False))
+_WS_SOURCE = ("k_ws", "workstream", True)
 
-    def token_or_any(col: str) -> Column:
-        return F.explode(F.array_union(F.array_distinct(tokens(F.col(col), rules.label_separator)),
-                                       F.array(F.lit(None).cast("string"))))
 
-    offered = (profiles
-               .withColumn("k_project", own_or_any("project"))
-               .withColumn("k_region", token_or_any("regions_impacted"))
-               .withColumn("k_org", own_or_any("org_display"))
-               .withColumn("k_status", own_or_any("status")))
-    if with_workstreams:
-        offered = offered.withColumn("k_ws", token_or_any("workstream"))
-    return offered
+def _restriction_shapes(keys: DataFrame, key_cols: list[str]) -> list[tuple[bool, ...]]:
+    """Which attributes are restricted, for each restriction pattern the
+    scopes use: at most 2^5 patterns, whatever the number of scopes."""
+    limit = 2 ** len(key_cols)
+    rows = (keys.select(*[F.col(k).isNotNull().alias(k) for k in key_cols]).distinct()
+            .limit(limit + 1).collect())
+    return [tuple(bool(x) for x in r) for r in rows] or [tuple(False for _ in key_cols)]
+
+
+def _offer_keys(profiles: DataFrame, sources: list[tuple[str, str, bool]],
+                shapes: list[tuple[bool, ...]], rules: ReportRules) -> DataFrame:
+    """Every profile with the key values it can match, for each restriction
+    pattern in use: its own value (or each of its tokens) for a restricted
+    attribute, NULL for an unrestricted one."""
+    null_only = F.array(F.lit(None).cast("string"))
+
+    def values(col: str, multi: bool) -> Column:
+        if multi:
+            return F.array_distinct(tokens(F.col(col), rules.label_separator))
+        return F.array(F.col(col))
+
+    patterns = [F.struct(*[(values(col, multi) if restricted else null_only).alias(key)
+                           for (key, col, multi), restricted in zip(sources, shape)])
+                for shape in shapes]
+    offered = profiles.withColumn("_pattern", F.explode(F.array(*patterns)))
+    for key, _, _ in sources:
+        offered = offered.withColumn(key, F.explode(F.col(f"_pattern.{key}")))
+    return offered.drop("_pattern")
 
 
 def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[str],
@@ -142,9 +158,10 @@ def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[
     profiles = (issues.withColumn("project", project_of(F.col("issue_key")))
                 .groupBy(*dims, *group_cols)
                 .agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in conditions]))
-    offered = _offer_keys(profiles, with_workstreams, rules)
     keys = _scope_keys(scopes, with_workstreams)
-    key_cols = list(_KEYS) + (["k_ws"] if with_workstreams else [])
+    sources = list(_KEY_SOURCES) + ([_WS_SOURCE] if with_workstreams else [])
+    key_cols = [k for k, _, _ in sources]
+    offered = _offer_keys(profiles, sources, _restriction_shapes(keys, key_cols), rules)
     cond = None
     for k in key_cols:
         c = offered[k].eqNullSafe(keys[k])

@@ -19,7 +19,7 @@ from defectlens.operators import enrich, filters, history, ingest, matrices, opt
 from defectlens.operators import schedule, scope_reports
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
-from defectlens.session import new_run_dir, stream_source_path
+from defectlens.session import cut_lineage, new_run_dir, stream_source_path
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES
 from defectlens.sources import tables
 from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, typed_ingested
@@ -395,9 +395,13 @@ def validate_issue_rows(spark: SparkSession, data_dir: str, as_of: dt.date | str
 
 def write_ingested(pages: DataFrame, out_dir: str) -> None:
     """Store the typed rows of ``pages`` partitioned by extract (a rerun of an
-    extract replaces its partition) and their invalid pages in a quarantine."""
-    parsed = parse_pages(pages)
-    (ingest.ingest_issue_pages(pages, RULES).write.mode("overwrite")
+    extract replaces its partition) and their invalid pages in a quarantine.
+
+    Each body is parsed once: the parsed pages (without their bodies) are
+    checkpointed in the shared folder and both tables are written from them.
+    """
+    parsed = cut_lineage(parse_pages(pages))
+    (ingest.ingest_parsed(parsed, RULES).select(*INGESTED_COLUMNS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("extract_id")
         .parquet(f"{out_dir}/issues"))
     (quarantined_pages(parsed).write.mode("overwrite")

@@ -55,23 +55,31 @@ def _field(issue: Column, name: str) -> Column:
     return F.try_variant_get(issue, f"$.fields.{name}", "variant")
 
 
-def issue_columns(issue: Column, rules: ReportRules = DEFAULT_RULES) -> list[Column]:
-    """The typed issue columns of one issue element (a VARIANT)."""
-    key = F.coalesce(F.try_variant_get(issue, "$.key", "string"), F.lit(""))
-    summary_v = _field(issue, "summary")
+def _label_fields(rules: ReportRules) -> list[tuple[str, str]]:
+    return list(STANDARD_LABEL_FIELDS) + list(rules.custom_fields)
+
+
+def issue_fields(issue: Column, rules: ReportRules = DEFAULT_RULES) -> list[Column]:
+    """The raw parts of one issue element (a VARIANT): key, summary, creation
+    text and one VARIANT per label field, each extracted once."""
+    return [F.try_variant_get(issue, "$.key", "string").alias("_key"),
+            _field(issue, "summary").alias("_summary"),
+            F.try_variant_get(issue, "$.fields.created", "string").alias("_created"),
+            *[_field(issue, name).alias(f"_f_{col}") for name, col in _label_fields(rules)]]
+
+
+def issue_columns(rules: ReportRules = DEFAULT_RULES) -> list[Column]:
+    """The typed issue columns, from the parts of ``issue_fields``."""
+    summary_v = F.col("_summary")
     summary = (F.when(summary_v.isNull(), F.lit(""))
                .when(F.is_variant_null(summary_v), F.lit(None).cast("string"))
                .otherwise(F.try_variant_get(summary_v, "$", "string")))
-    created_text = F.try_variant_get(issue, "$.fields.created", "string")
-    labels = {col: variant_label(_field(issue, name), rules.missing_label)
-              for name, col in STANDARD_LABEL_FIELDS}
-    labels.update({col: variant_label(_field(issue, name), rules.missing_label)
-                   for name, col in rules.custom_fields})
+    labels = {col: variant_label(F.col(f"_f_{col}"), rules.missing_label) for _, col in _label_fields(rules)}
     return [
-        key.alias("issue_key"), summary.alias("summary"),
+        F.coalesce(F.col("_key"), F.lit("")).alias("issue_key"), summary.alias("summary"),
         labels["assignee"].alias("assignee"), labels["priority"].alias("priority"),
         labels["status"].alias("status"), labels["issue_type"].alias("issue_type"),
-        strict_date(F.substring(created_text, 1, 10)).alias("created_date"),
+        strict_date(F.substring(F.col("_created"), 1, 10)).alias("created_date"),
         labels["workstream"].alias("workstream"), labels["defect_type"].alias("defect_type"),
         strict_date(labels["planned_completion_date"]).alias("planned_completion_date"),
         labels["business_process_l1"].alias("business_process_l1"),
@@ -84,11 +92,17 @@ def issue_columns(issue: Column, rules: ReportRules = DEFAULT_RULES) -> list[Col
 def page_issue_rows(parsed: DataFrame, rules: ReportRules = DEFAULT_RULES,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per issue element of each valid page (``pos`` is the
-    element's place in its page), with ``extract_id`` and ``page_id``."""
-    exploded = parsed.filter(F.col("valid")).select(
+    element's place in its page), with ``extract_id`` and ``page_id``.
+
+    Each field is pulled out of the element once, in its own projection, and
+    the label rules then read those columns.
+    """
+    # ``issues`` is NULL for invalid pages, so they explode to nothing; a
+    # filter on ``valid`` here would be pushed below the parse and parse twice.
+    exploded = parsed.select(
         "extract_id", "page_id", *keep, F.posexplode("issues").alias("pos", "_issue"))
-    cols = issue_columns(F.col("_issue"), rules)
-    rows = exploded.select("extract_id", "page_id", *keep, "pos", *cols)
+    parts = exploded.select("extract_id", "page_id", *keep, "pos", *issue_fields(F.col("_issue"), rules))
+    rows = parts.select("extract_id", "page_id", *keep, "pos", *issue_columns(rules))
     return rows.withColumn("is_active", active_flag(F.col("status"), rules))
 
 
