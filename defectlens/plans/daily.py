@@ -43,15 +43,19 @@ def report_tables(issues: DataFrame, severity_limits: DataFrame, process_groups:
 
 def export_report(spark: SparkSession, issues: DataFrame, severity_limits: DataFrame,
                   process_groups: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                  scope_id: int = 0, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+                  scope_id: int = 0, rules: ReportRules = DEFAULT_RULES,
+                  fmt: str = "parquet") -> DataFrame:
     """Publish the eight tables under ``out_dir/{table}``, partitioned by
     ``as_of`` and ``scope_id``; a rerun of the same day and scope replaces only
     that partition. Returns table_name, as_of, scope_id and the row count read
-    back from each written partition.
+    back from each written partition. ``fmt`` is ``parquet``, ``csv`` (with a
+    header) or ``json``.
 
     The issues are read once: narrowed to the columns the reports use and
     checkpointed in the shared folder, then all eight tables read that copy.
     """
+    if fmt not in ("parquet", "csv", "json"):
+        raise ValueError("fmt must be parquet, csv or json")
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     shared = cut_lineage(issues.select(*REPORT_INPUT_COLUMNS))
     tables = report_tables(shared, severity_limits, process_groups, day, rules)
@@ -60,8 +64,8 @@ def export_report(spark: SparkSession, issues: DataFrame, severity_limits: DataF
         path = f"{out_dir.rstrip('/')}/{name}"
         (tables[name].withColumns({"as_of": F.lit(day), "scope_id": F.lit(scope_id).cast("long")})
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of", "scope_id").parquet(path))
-        written = spark.read.parquet(path).filter(
+            .option("header", True).partitionBy("as_of", "scope_id").format(fmt).save(path))
+        written = spark.read.format(fmt).option("header", True).load(path).filter(
             (F.col("as_of") == F.lit(day)) & (F.col("scope_id") == scope_id))
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(day).alias("as_of"),

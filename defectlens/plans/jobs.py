@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.operators import enrich, filters, history, ingest, matrices, options, overview, prepare
+from defectlens.operators import enrich, filters, flow, history, ingest, matrices, options, overview, prepare
 from defectlens.operators import schedule, scope_reports
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
@@ -464,6 +464,17 @@ def stream_backlog_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_backlog_by_extract(spark, f"{run}/out")
 
 
+def backlog_flow_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract: new, resolved and reopened issues against each issue's
+    previous observation, and the bug backlog."""
+    return flow.backlog_flow_by_extract(tables.issue_pages(spark, data_dir), RULES)
+
+
+def issue_resolution_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue: when it was first and last seen and when it was last resolved."""
+    return flow.issue_resolution_dates(tables.issue_pages(spark, data_dir), RULES)
+
+
 # ---------------------------------------------------------------- daily publication
 
 def export_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,

@@ -121,3 +121,67 @@ def test_merge_current_issues(spark, kind):
         expected[(key, r[0], first[key], order[0], *r[3:])] += 1
     got = rows_of(jobs.merge_current_issues(spark, folder))
     assert got == expected, diff(got, expected)
+
+
+def _observations(pages):
+    """Per key: its newest row in each extract, in extract order."""
+    dates = bf.extract_dates(pages)
+    fetched = {p["page_id"]: p["fetched_at"] for p in pages}
+    newest = {}
+    pos_in_page = Counter()
+    for r in bf.ingested(pages):
+        pos = pos_in_page[r[1]]
+        pos_in_page[r[1]] += 1
+        if r[2] == "":
+            continue
+        k = (r[2], r[0])
+        order = (fetched[r[1]], r[1], pos)
+        if k not in newest or order > newest[k][0]:
+            newest[k] = (order, r)
+    per_key = {}
+    for (key, eid), (_, r) in newest.items():
+        per_key.setdefault(key, []).append((dates[eid], eid, r))
+    for obs in per_key.values():
+        obs.sort(key=lambda o: (o[0], o[1]))
+    return dates, per_key
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_backlog_flow_by_extract(spark, kind):
+    folder = _folder(kind)
+    dates, per_key = _observations(bf.load_pages(folder))
+    counts = {}
+    for obs in per_key.values():
+        prev = None
+        for day, eid, r in obs:
+            c = counts.setdefault((eid, day), [0, 0, 0, 0, 0])
+            status = r[6]
+            c[0] += 1
+            c[1] += prev is None
+            c[2] += prev is not None and prev != "Closed" and status == "Closed"
+            c[3] += prev == "Closed" and status != "Closed"
+            c[4] += r[7] == "Bug" and status != "Closed"
+            prev = status
+    expected = Counter((eid, day, *c) for (eid, day), c in counts.items())
+    got = rows_of(jobs.backlog_flow_by_extract(spark, folder))
+    assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_issue_resolution_dates(spark, kind):
+    folder = _folder(kind)
+    _, per_key = _observations(bf.load_pages(folder))
+    expected = Counter()
+    for key, obs in per_key.items():
+        resolved, prev = None, None
+        for day, _, r in obs:
+            if prev is not None and prev != "Closed" and r[6] == "Closed":
+                resolved = day
+            prev = r[6]
+        last_day, _, last = obs[-1]
+        resolved = resolved if last[6] == "Closed" else None
+        created = last[8]
+        days = (resolved - created).days if resolved and created else None
+        expected[(key, created, obs[0][0], last_day, last[6], resolved, days)] += 1
+    got = rows_of(jobs.issue_resolution_dates(spark, folder))
+    assert got == expected, diff(got, expected)
