@@ -19,7 +19,7 @@ from defectlens.operators import enrich, filters, flow, history, ingest, matrice
 from defectlens.operators import schedule, scope_reports
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
-from defectlens.session import cut_lineage, new_run_dir, stream_source_path
+from defectlens.session import cut_lineage, new_run_dir, path_exists, stream_source_path
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES
 from defectlens.sources import tables
 from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, typed_ingested
@@ -499,22 +499,31 @@ def choose_extract(pages: DataFrame, as_of: dt.date | str) -> int:
     return int(best[0][0])
 
 
-def daily_report_run(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Ingest the newest complete extract, record every scope's backlog and
-    publish the day's eight report tables for scope 0."""
+def run_daily(spark: SparkSession, data_dir: str, out_dir: str,
+              as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The daily run into ``out_dir``: ingest the newest complete extract not
+    after ``as_of`` (its partition of ``issues``, invalid pages to
+    ``quarantine``), record every scope's backlog of the day in
+    ``backlog_history`` (seeded from the landed history when first created),
+    and publish the eight report tables of scope 0 under ``reports``.
+
+    Every output is keyed by the day (or the extract), so a rerun for the same
+    day replaces that day's outputs and leaves other days alone. Returns one
+    row per output with its row count and the chosen extract.
+    """
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     pages = tables.issue_pages(spark, data_dir)
     extract_id = choose_extract(pages, day)
-    run = new_run_dir(spark, "daily_report_run")
-    write_ingested(pages.filter(F.col("extract_id") == extract_id), run)
-    ingested = read_ingested(spark, run).filter(F.col("extract_id") == extract_id)
+    write_ingested(pages.filter(F.col("extract_id") == extract_id), out_dir)
+    ingested = read_ingested(spark, out_dir).filter(F.col("extract_id") == extract_id)
     issues = ingested.withColumn("is_overdue", prepare.overdue_flag(
         F.col("is_active"), F.col("planned_completion_date"), day))
     issues = enrich.normalize_org(issues, tables.org_rules(spark, data_dir), RULES)
     scopes = tables.report_scopes(spark, data_dir)
     backlogs = scope_reports.scope_backlogs(issues, scopes, RULES)
-    store = f"{run}/backlog_history"
-    seed_history(snapshot_history(spark, data_dir), store)
+    store = f"{out_dir}/backlog_history"
+    if not path_exists(spark, store):
+        seed_history(snapshot_history(spark, data_dir), store)
     upsert_days(spark, store, _new_snapshot_rows(backlogs, day))
     recorded = (load_history(spark, store).filter(F.col("snapshot_date") == F.lit(day))
                 .join(backlogs.select("scope_id"), "scope_id", "left_semi")
@@ -522,8 +531,13 @@ def daily_report_run(spark: SparkSession, data_dir: str, as_of: dt.date | str =
                 .select(F.lit("snapshots").alias("output"), "row_count"))
     scope0 = apply_scope(issues, scope_row(scopes, 0), RULES)
     exported = export_report(spark, scope0, tables.severity_limits(spark, data_dir),
-                             tables.process_groups(spark, data_dir), f"{run}/reports", day, 0, RULES)
+                             tables.process_groups(spark, data_dir), f"{out_dir}/reports", day, 0, RULES)
     outputs = recorded.unionByName(exported.select(F.col("table_name").alias("output"), "row_count"))
     return outputs.select("output", F.lit(day).alias("as_of"), F.lit(extract_id).cast("long").alias("extract_id"),
                           F.col("row_count").cast("long"))
 
+
+def daily_report_run(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Ingest the newest complete extract, record every scope's backlog and
+    publish the day's eight report tables for scope 0, into a new folder."""
+    return run_daily(spark, data_dir, new_run_dir(spark, "daily_report_run"), as_of)

@@ -88,6 +88,21 @@ def test_daily_report_run(spark, small):
     assert {r.extract_id for r in got.values()} == {best.extract_id}
 
 
+def test_daily_rerun_replaces_its_day(spark, small):
+    out = tempfile.mkdtemp(prefix="daily-")
+    first = rows_of(jobs.run_daily(spark, small, out, "2024-03-14"))
+    jobs.run_daily(spark, small, out, "2024-03-13")
+    again = rows_of(jobs.run_daily(spark, small, out, "2024-03-14"))
+    assert first == again
+    history = load_history(spark, f"{out}/backlog_history")
+    scopes = tables.report_scopes(spark, small).count()
+    day = history.filter(F.col("snapshot_date") == D(2024, 3, 14)).join(
+        tables.report_scopes(spark, small).select("scope_id"), "scope_id", "left_semi")
+    assert day.count() == scopes
+    kpis = spark.read.parquet(f"{out}/reports/kpis")
+    assert sorted(r.as_of for r in kpis.select("as_of").collect()) == [D(2024, 3, 13), D(2024, 3, 14)]
+
+
 def test_no_complete_extract_is_an_error(spark, small):
     with pytest.raises(ValueError):
         jobs.choose_extract(tables.issue_pages(spark, small), "2020-01-01")
@@ -142,3 +157,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     bq.awaitTermination()
     assert rows_of(streams.read_backlog_by_extract(spark, f"{run}/backlog")) == rows_of(
         ingest.backfill_backlog_history(spark.createDataFrame(rows, tables.ISSUE_PAGES_SCHEMA)))
+
+
+def test_ingest_rerun_replaces_the_extract_partition(spark, small):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    pages = tables.issue_pages(spark, small)
+    jobs.write_ingested(pages, out)
+    once = rows_of(jobs.read_ingested(spark, out))
+    first_extract = pages.agg(F.min("extract_id")).first()[0]
+    jobs.write_ingested(pages.filter(F.col("extract_id") == first_extract), out)
+    assert rows_of(jobs.read_ingested(spark, out)) == once
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert set(quarantine.columns) >= {"page_id", "extract_id"}
