@@ -106,6 +106,14 @@ def page_issue_rows(parsed: DataFrame, rules: ReportRules = DEFAULT_RULES,
     return rows.withColumn("is_active", active_flag(F.col("status"), rules))
 
 
+QUARANTINE_SCHEMA = "page_id BIGINT, page_no INT, fetched_at TIMESTAMP, extract_id BIGINT"
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """A stored quarantine of invalid pages; empty when no page was invalid."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 def quarantined_pages(parsed: DataFrame) -> DataFrame:
     """Pages whose body is not valid JSON, by id, each once."""
     return (parsed.filter(~F.col("valid"))

@@ -18,6 +18,7 @@ from defectlens.plans import jobs
 from defectlens.plans.daily import REPORT_TABLES, export_report
 from defectlens.sources import tables
 from defectlens.sources.current_state import CurrentStateStore
+from defectlens.sources.pages import read_quarantine
 from defectlens.sources.snapshots import load_history, seed_history, upsert_days
 from defectlens.streaming import pages as streams
 from tests import brute_force as bf
@@ -167,5 +168,24 @@ def test_ingest_rerun_replaces_the_extract_partition(spark, small):
     first_extract = pages.agg(F.min("extract_id")).first()[0]
     jobs.write_ingested(pages.filter(F.col("extract_id") == first_extract), out)
     assert rows_of(jobs.read_ingested(spark, out)) == once
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert set(quarantine.columns) >= {"page_id", "extract_id"}
+    quarantine = read_quarantine(spark, f"{out}/quarantine")
+    assert quarantine.count() == 0
+
+
+def test_broken_pages_go_to_quarantine_and_audit(spark):
+    # Made-up pages for the test: a good page, a truncated one, an empty body,
+    # an error response, a copy of the good page, and a JSON array.
+    good = '{"isLast":false,"issues":[{"key":"QA-1","fields":{"status":{"name":"Open"}}},{"fields":{}}]}'
+    bodies = [(1, 0, good), (2, 1, '{"isLast":true,"issues":[{"key":"QA-2"'), (3, 2, ""),
+              (4, 3, '{"errorMessages":["boom"]}'), (1, 0, good), (5, 4, "[1, 2]")]
+    ts = T(2024, 3, 14, 6)
+    pages = spark.createDataFrame([(pid, 7, no, ts, body) for pid, no, body in bodies],
+                                  tables.ISSUE_PAGES_SCHEMA)
+    out = tempfile.mkdtemp(prefix="ingest-")
+    jobs.write_ingested(pages, out)
+    assert {r.page_id for r in read_quarantine(spark, f"{out}/quarantine").collect()} == {2, 3}
+    assert sorted(r.issue_key for r in jobs.read_ingested(spark, out).collect()) == ["", "QA-1"]
+    audit = ingest.page_ingest_audit(pages).first()
+    assert (audit.pages, audit.unparseable_pages, audit.pages_without_issues, audit.issue_entries,
+            audit.entries_without_key, audit.distinct_keys, audit.repeated_entries, audit.complete) == (
+        5, 2, 2, 2, 1, 1, 0, False)
