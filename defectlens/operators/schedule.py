@@ -16,6 +16,7 @@ from defectlens.functions.dates import as_date_col, nth_business_day, ordinal_la
 from defectlens.operators.enrich import days_until
 from defectlens.operators.filters import due_bucket_expr, filter_workstreams
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
+from defectlens.sources.tables import literal_table
 
 
 def business_calendar(spark: SparkSession, as_of: dt.date | str = DEFAULT_AS_OF, n: int = 5) -> DataFrame:
@@ -70,8 +71,8 @@ def due_date_totals(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
 
 def due_bucket_rows(spark: SparkSession, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The due buckets with display order and inclusive day range."""
-    return spark.createDataFrame(
-        [(label, i, lo, hi) for i, (label, lo, hi) in enumerate(rules.due_buckets, start=1)],
+    return literal_table(
+        spark, [(label, i, lo, hi) for i, (label, lo, hi) in enumerate(rules.due_buckets, start=1)],
         "bucket STRING, display_order INT, lo INT, hi INT")
 
 

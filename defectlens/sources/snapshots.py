@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.session import cut_lineage, path_exists
+from defectlens.sources.tables import literal_table
 
 HISTORY_SCHEMA = "snapshot_date DATE, scope_id BIGINT, backlog BIGINT, written_at TIMESTAMP"
 
@@ -29,7 +30,7 @@ def last_write_per_day(writes: DataFrame) -> DataFrame:
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
+    return literal_table(spark, [], HISTORY_SCHEMA)
 
 
 def load_history(spark: SparkSession, path: str) -> DataFrame:

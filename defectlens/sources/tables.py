@@ -7,6 +7,7 @@ column pruning and filter pushdown into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ISSUE_ROWS_SCHEMA = (
     "issue_key STRING, summary STRING, assignee STRING, priority STRING, status STRING, "
@@ -83,3 +84,17 @@ def process_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisation name prefix -> display name."""
     return read_table(spark, data_dir, "org_rules")
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small fixed table from literal rows, built inside the JVM.
+
+    ``schema`` is ``"name TYPE, ..."``. Unlike ``createDataFrame`` on Python
+    rows, this needs no Python worker and stays in the optimizer's view as
+    literals.
+    """
+    fields = [tuple(part.strip().split(None, 1)) for part in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
