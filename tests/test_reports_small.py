@@ -109,7 +109,7 @@ def test_due_buckets_and_cap(spark):
     got = {r.issue_key: r.bucket for r in filters.due_bucket_details(df, AS_OF).collect()}
     assert got == {"A-2": "0–4 days", "A-3": "0–4 days", "A-4": "5–9 days", "A-5": "20–24 days",
                    "A-6": "25+ days", "A-7": "25+ days"}
-    hist = [r.issues for r in schedule.due_histogram(df, AS_OF).collect()]
+    hist = [r.issues for r in schedule.due_histogram(df, AS_OF).orderBy("display_order").collect()]
     assert hist == [2, 1, 0, 0, 1, 2]
 
 
