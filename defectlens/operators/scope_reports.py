@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.functions.text import project_of
@@ -20,6 +20,7 @@ from defectlens.operators.filters import due_bucket_expr
 from defectlens.operators.matrices import category_flags
 from defectlens.operators.overview import (KPI_COLUMNS, backlog_condition, count_ifs,
                                            health_conditions, kpi_conditions, unpivot_health)
+from defectlens.operators.schedule import business_calendar
 from defectlens.operators.scopes import per_scope_counts
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 
@@ -129,6 +130,48 @@ def scope_due_histogram(issues: DataFrame, scopes: DataFrame, as_of: dt.date | s
     return _fill(keys, counts.withColumnRenamed("_rows", "issues"), ["scope_id", "bucket"], ["issues"])
 
 
+def _upcoming(issues: DataFrame, as_of: dt.date | str, n: int) -> DataFrame:
+    """Active issues due on one of the next ``n`` business days (a broadcast
+    semi-join with the generated calendar of exactly ``n`` rows)."""
+    days = F.broadcast(business_calendar(issues.sparkSession, as_of, n).select("bday"))
+    return (issues.filter(F.col("is_active"))
+            .join(days, F.col("planned_completion_date") == F.col("bday"), "left_semi"))
+
+
+def scope_due_by_business_day(issues: DataFrame, scopes: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                              rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """For every scope, active issues due on each of the next business days
+    (its workstream selection applied), zeros included."""
+    n = rules.count_days_ahead
+    counts = per_scope_counts(_upcoming(issues, as_of, n), scopes, ["planned_completion_date"], [],
+                              with_workstreams=True, rules=rules)
+    calendar = business_calendar(issues.sparkSession, as_of, n).collect()
+    rows = [(r.position, r.bday, r.day_label, r.date_label) for r in calendar]
+    keys = _with_rows(_scope_ids(scopes), rows, [("position", "int"), ("bday", "date"),
+                                                 ("day_label", "string"), ("date_label", "string")])
+    counts = counts.select("scope_id", F.col("planned_completion_date").alias("bday"), F.col("_rows").alias("issues"))
+    return _fill(keys, counts, ["scope_id", "bday"], ["issues"]).select(
+        "scope_id", "position", "bday", "day_label", "date_label", "issues")
+
+
+def scope_top_workstreams_by_date(issues: DataFrame, scopes: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                                  rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """For every scope and upcoming business day, the whole workstream strings
+    with most active issues due (its workstream selection applied), ranked,
+    with the day's total. Days without issues are absent."""
+    counts = per_scope_counts(_upcoming(issues, as_of, rules.schedule_days_ahead), scopes,
+                              ["planned_completion_date", "workstream"], [], with_workstreams=True, rules=rules)
+    per_day = Window.partitionBy("scope_id", "due_date")
+    ranked = (counts.select("scope_id", F.col("planned_completion_date").alias("due_date"), "workstream",
+                            F.col("_rows").alias("issues"))
+              .withColumns({
+                  "rank": F.row_number().over(per_day.orderBy(F.col("issues").desc(), F.col("workstream").asc())),
+                  "day_total": F.sum("issues").over(per_day)}))
+    return (ranked.filter(F.col("rank") <= rules.top_workstreams)
+            .select("scope_id", "due_date", F.col("rank").cast("int"), "workstream", "issues",
+                    F.col("day_total").cast("long")))
+
+
 def _project(df: DataFrame) -> DataFrame:
     return df.withColumn("project", project_of(F.col("issue_key")))
 

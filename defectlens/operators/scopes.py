@@ -155,8 +155,9 @@ def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[
     """
     dims = list(_DIMS) + (["workstream"] if with_workstreams else [])
     names = [n for n, _ in conditions]
+    extra = [c for c in group_cols if c not in dims]
     profiles = (issues.withColumn("project", project_of(F.col("issue_key")))
-                .groupBy(*dims, *group_cols)
+                .groupBy(*dims, *extra)
                 .agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in conditions]))
     keys = _scope_keys(scopes, with_workstreams)
     sources = list(_KEY_SOURCES) + ([_WS_SOURCE] if with_workstreams else [])
@@ -167,9 +168,9 @@ def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[
         c = offered[k].eqNullSafe(keys[k])
         cond = c if cond is None else cond & c
     matched = offered.join(keys, cond).select(
-        "scope_id", "part", "sign", *dims, *group_cols, "_rows", *names)
+        "scope_id", "part", "sign", *dims, *extra, "_rows", *names)
     # A pair found through several tokens is the same pair: count it once.
-    pairs = matched.dropDuplicates(["scope_id", "part", *dims, *group_cols])
+    pairs = matched.dropDuplicates(["scope_id", "part", *dims, *extra])
     return (pairs.groupBy("scope_id", *group_cols)
             .agg(F.sum(F.col("_rows") * F.col("sign")).alias("_rows"),
                  *[F.sum(F.col(n) * F.col("sign")).cast("long").alias(n) for n in names])

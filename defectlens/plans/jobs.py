@@ -306,6 +306,18 @@ def scope_due_histogram(spark: SparkSession, data_dir: str, as_of: dt.date | str
                                              tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
+def scope_due_by_business_day(spark: SparkSession, data_dir: str,
+                              as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return scope_reports.scope_due_by_business_day(issues_with_org(spark, data_dir, as_of),
+                                                   tables.report_scopes(spark, data_dir), as_of, RULES)
+
+
+def scope_top_workstreams_by_date(spark: SparkSession, data_dir: str,
+                                  as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return scope_reports.scope_top_workstreams_by_date(issues_with_org(spark, data_dir, as_of),
+                                                       tables.report_scopes(spark, data_dir), as_of, RULES)
+
+
 def project_daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     return scope_reports.project_daily_kpis(prepared_issues(spark, data_dir, as_of), as_of, RULES)
 

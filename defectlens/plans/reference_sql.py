@@ -351,6 +351,21 @@ t AS (SELECT * FROM g UNION ALL
     coalesce(sum(security), 0), coalesce(sum(integration), 0), coalesce(sum(data), 0), coalesce(sum(functional), 0)
   FROM report_scopes s LEFT JOIN g USING (scope_id) GROUP BY s.scope_id)
 SELECT *, security + integration + data + functional AS total FROM t""",
+        "scope_due_by_business_day": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
+SELECT s.scope_id, b.position, b.bday, CASE WHEN b.position = 0 THEN 'Today' ELSE strftime(b.bday, '%A') END AS day_label,
+  strftime(b.bday, '%b %d') AS date_label,
+  (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.is_active
+     AND (m.scope_workstreams IS NULL OR list_has_any(string_split(m.workstream, ', '), m.scope_workstreams))
+     AND m.planned_completion_date = b.bday) AS issues
+FROM report_scopes s, bdays b WHERE b.position < 4""",
+        "scope_top_workstreams_by_date": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
+, c AS (SELECT scope_id, planned_completion_date AS due_date, workstream, count(*) AS issues FROM members
+        WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)
+          AND (scope_workstreams IS NULL OR list_has_any(string_split(workstream, ', '), scope_workstreams))
+        GROUP BY ALL)
+SELECT scope_id, due_date, CAST(rank AS INTEGER) AS rank, workstream, issues, day_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY scope_id, due_date ORDER BY issues DESC, workstream) AS rank,
+         sum(issues) OVER (PARTITION BY scope_id, due_date) AS day_total FROM c) WHERE rank <= 5""",
         "load_backlog_snapshots": hist + "SELECT snapshot_date, scope_id, backlog, written_at FROM history",
         "backlog_day_over_day": hist + """
 SELECT h.scope_id, h.snapshot_date, h.backlog, p.backlog AS previous_backlog,
