@@ -74,11 +74,6 @@ def apply_scope(df: DataFrame, scope: dict, rules: ReportRules = DEFAULT_RULES)
     return df.filter(cond)
 
 
-def scope_workstreams(scope: dict) -> list[str]:
-    """The workstream selection of one scope (empty selects all)."""
-    return list(scope.get("workstreams") or [])
-
-
 def _scope_keys(scopes: DataFrame, with_workstreams: bool) -> DataFrame:
     """Join keys of every scope: one row per scope, part and selected value.
 

@@ -59,127 +59,152 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_regions(spark: SparkSession, data_dir: str, regions: Sequence[str] = ("NA",),
                    as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues impacting any selected region, matched as whole tokens."""
     return filters.filter_regions(prepared_issues(spark, data_dir, as_of), regions, RULES).select(
         "issue_key", "regions_impacted")
 
 
 def filter_orgs(spark: SparkSession, data_dir: str, orgs: Sequence[str] = ("Kestrel",),
                 as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues whose display organisation is one of the selected ones."""
     return filters.filter_orgs(issues_with_org(spark, data_dir, as_of), orgs).select(
         "issue_key", "org_display")
 
 
 def filter_statuses(spark: SparkSession, data_dir: str, statuses: Sequence[str] = ("Open", "Retest"),
                     exclude: bool = False, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues in the selected statuses, or with ``exclude`` in none of them."""
     return filters.filter_statuses(prepared_issues(spark, data_dir, as_of), statuses, exclude).select(
         "issue_key", "status")
 
 
 def filter_workstreams(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = ("Integration",),
                        as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues carrying any selected workstream token."""
     return filters.filter_workstreams(prepared_issues(spark, data_dir, as_of), workstreams, RULES).select(
         "issue_key", "workstream")
 
 
 def active_issues(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues of every type whose status is not an inactive one."""
     return filters.active_issues(prepared_issues(spark, data_dir, as_of)).select(
         "issue_key", "status", "issue_type")
 
 
 def open_bugs(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues whose type is exactly the bug type."""
     return filters.open_bugs(prepared_issues(spark, data_dir, as_of), RULES).select(
         "issue_key", "status", "severity")
 
 
 def undated_issues(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues without a usable due date, with a short summary."""
     return filters.undated_issues(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def overdue_issues(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues due before the reporting date, with a short summary."""
     return filters.overdue_issues(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def change_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues of any status whose defect type names a change request."""
     return filters.change_requests(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def status_queue(spark: SparkSession, data_dir: str, status: str = "Retest",
                  as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues waiting in one status queue (Retest, Pending Information, Deferred)."""
     return filters.status_queue(prepared_issues(spark, data_dir, as_of), status, RULES)
 
 
 def severity_backlog(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Critical and High open bugs with link, full summary, status and business age."""
     return filters.severity_backlog(prepared_issues(spark, data_dir, as_of), as_of, ("Critical", "High"), RULES)
 
 
 def due_bucket_details(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active dated issues listed by due bucket, 0-4 days up to 25+ days ahead."""
     return filters.due_bucket_details(prepared_issues(spark, data_dir, as_of), as_of, RULES)
 
 
 def scope_issues(spark: SparkSession, data_dir: str, project: str = "HUB",
                  as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues of one project, as the tracker's project scope restricts them."""
     return filters.scope_issues(prepared_issues(spark, data_dir, as_of), project).select(
         "issue_key", "summary", "status", "issue_type", "created_date", "severity")
 
 
 def scoped_issue_view(spark: SparkSession, data_dir: str, scope_id: int = 0,
                       as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues passing one saved report scope."""
     issues, _ = scoped_issues(spark, data_dir, scope_id, as_of)
     return issues.select("issue_key", "status", "issue_type", "regions_impacted", "org_display", "workstream")
 
 
 def newest_issues(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """All issues numbered newest first, the order the tracker lists them in."""
     return overview.newest_issues(prepared_issues(spark, data_dir, as_of))
 
 
 def critical_defects(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Critical open bugs numbered oldest first by business age, with links."""
     return overview.critical_defects(prepared_issues(spark, data_dir, as_of), as_of, RULES)
 
 
 # ---------------------------------------------------------------- derived columns
 
 def normalize_org(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each issue's organisation folded by the configured prefixes."""
     return issues_with_org(spark, data_dir, as_of).select("issue_key", "responsible_org", "org_display")
 
 
 def calendar_age(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Calendar days each issue has been open."""
     return enrich.with_calendar_age(prepared_issues(spark, data_dir, as_of), as_of).select(
         "issue_key", "created_date", "days_open")
 
 
 def business_age(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Business days (Monday to Friday) each issue has been open."""
     return enrich.with_business_age(prepared_issues(spark, data_dir, as_of), as_of).select(
         "issue_key", "created_date", "bdays_open")
 
 
 def days_until_due(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Calendar days until due, for active dated issues not yet past due."""
     return enrich.days_until_due(prepared_issues(spark, data_dir, as_of), as_of).select(
         "issue_key", "planned_completion_date", "days_until")
 
 
 def severity_bucket(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each issue's severity bucket and its display order."""
     return enrich.with_severity_bucket(prepared_issues(spark, data_dir, as_of),
                                        tables.severity_limits(spark, data_dir), RULES).select(
         "issue_key", "severity", "severity_bucket", "display_order")
 
 
 def process_group(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each issue's reporting group from its business process."""
     return enrich.with_process_group(prepared_issues(spark, data_dir, as_of),
                                      tables.process_groups(spark, data_dir), RULES).select(
         "issue_key", "business_process_l1", "ws_group", "group_order")
 
 
 def classify_workstream(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each open bug's overlapping workstream categories."""
     return matrices.classify_workstream(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def issue_details(spark: SparkSession, data_dir: str, width: int = 60,
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Drill-down rows with the summary cut to a display width."""
     return enrich.issue_details(prepared_issues(spark, data_dir, as_of), width)
 
 
 def issue_links(spark: SparkSession, data_dir: str, base_url: str = RULES.link_base,
                 as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each issue's browse link and the key shown for it."""
     return enrich.with_issue_links(prepared_issues(spark, data_dir, as_of), base_url).select(
         "issue_key", "link", "link_text")
 
@@ -187,29 +212,35 @@ def issue_links(spark: SparkSession, data_dir: str, base_url: str = RULES.link_b
 # ---------------------------------------------------------------- overview
 
 def daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The day's eight headline counts over bugs."""
     return overview.daily_kpis(prepared_issues(spark, data_dir, as_of), as_of, RULES)
 
 
 def severity_breakdown(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """New, resolved and backlog bugs per severity bucket, five rows."""
     return overview.severity_breakdown(prepared_issues(spark, data_dir, as_of),
                                        tables.severity_limits(spark, data_dir), as_of, RULES)
 
 
 def health_summary(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Six overlapping health counts with warnings."""
     return overview.health_summary(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def aging_breaches(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Open bugs older in business days than their severity allows."""
     return overview.aging_breaches(prepared_issues(spark, data_dir, as_of),
                                    tables.severity_limits(spark, data_dir), as_of, RULES)
 
 
 def aging_summary(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Aging breaches per known severity, with its limit."""
     return overview.aging_summary(prepared_issues(spark, data_dir, as_of),
                                   tables.severity_limits(spark, data_dir), as_of, RULES)
 
 
 def overview_metrics(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The overview as one long table of headline, severity, health and aging values."""
     return overview.overview_metrics(prepared_issues(spark, data_dir, as_of),
                                      tables.severity_limits(spark, data_dir), as_of, RULES)
 
@@ -218,27 +249,32 @@ def overview_metrics(spark: SparkSession, data_dir: str, as_of: dt.date | str =
 
 def upcoming_issues(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = (),
                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues due on one of the next five business days."""
     return schedule.upcoming_issues(prepared_issues(spark, data_dir, as_of), as_of, workstreams, None, RULES)
 
 
 def due_by_business_day(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = (),
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues due on each of the next four business days, zeros included."""
     return schedule.due_by_business_day(prepared_issues(spark, data_dir, as_of), as_of, workstreams, None,
                                         RULES)
 
 
 def due_date_totals(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = (),
                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues per upcoming business day that has any, with day labels."""
     return schedule.due_date_totals(prepared_issues(spark, data_dir, as_of), as_of, workstreams, RULES)
 
 
 def due_histogram(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = (),
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Active issues per due bucket, all six buckets."""
     return schedule.due_histogram(prepared_issues(spark, data_dir, as_of), as_of, workstreams, RULES)
 
 
 def top_workstreams_by_date(spark: SparkSession, data_dir: str, workstreams: Sequence[str] = (),
                             as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The five busiest workstreams on each upcoming business day."""
     return schedule.top_workstreams_by_date(prepared_issues(spark, data_dir, as_of), as_of, workstreams,
                                             None, RULES)
 
@@ -246,26 +282,31 @@ def top_workstreams_by_date(spark: SparkSession, data_dir: str, workstreams: Seq
 # ---------------------------------------------------------------- matrices and options
 
 def age_matrix(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per workstream category, open bugs by process group and calendar age."""
     return matrices.age_matrix(prepared_issues(spark, data_dir, as_of),
                                tables.process_groups(spark, data_dir), as_of, RULES)
 
 
 def category_matrix(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Open bugs by process group and workstream category, with a Total row."""
     return matrices.category_matrix(prepared_issues(spark, data_dir, as_of),
                                     tables.process_groups(spark, data_dir), RULES)
 
 
 def region_options(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The region tokens users can filter by."""
     return options.region_options(prepared_issues(spark, data_dir, as_of), RULES)
 
 
 def label_options(spark: SparkSession, data_dir: str, column: str = "org_display",
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The display organisations (or statuses) users can filter by."""
     return options.label_options(issues_with_org(spark, data_dir, as_of), column)
 
 
 def workstream_options(spark: SparkSession, data_dir: str, scope_id: int = 0,
                        as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The workstream tokens among the active issues of one scope."""
     issues, _ = scoped_issues(spark, data_dir, scope_id, as_of)
     return options.workstream_options(issues, RULES)
 
@@ -273,57 +314,67 @@ def workstream_options(spark: SparkSession, data_dir: str, scope_id: int = 0,
 # ---------------------------------------------------------------- every scope, every project
 
 def scope_daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The eight headline counts for every saved scope."""
     return scope_reports.scope_daily_kpis(issues_with_org(spark, data_dir, as_of),
                                           tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
 def scope_severity_breakdown(spark: SparkSession, data_dir: str,
                              as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The severity breakdown for every saved scope."""
     return scope_reports.scope_severity_breakdown(
         issues_with_org(spark, data_dir, as_of), tables.report_scopes(spark, data_dir),
         tables.severity_limits(spark, data_dir), as_of, RULES)
 
 
 def scope_health_summary(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The six health counts for every saved scope."""
     return scope_reports.scope_health_summary(issues_with_org(spark, data_dir, as_of),
                                               tables.report_scopes(spark, data_dir), RULES)
 
 
 def scope_aging_summary(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Aging breaches per severity for every saved scope."""
     return scope_reports.scope_aging_summary(
         issues_with_org(spark, data_dir, as_of), tables.report_scopes(spark, data_dir),
         tables.severity_limits(spark, data_dir), as_of, RULES)
 
 
 def scope_category_matrix(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The category cross-tab for every saved scope."""
     return scope_reports.scope_category_matrix(
         issues_with_org(spark, data_dir, as_of), tables.report_scopes(spark, data_dir),
         tables.process_groups(spark, data_dir), RULES)
 
 
 def scope_due_histogram(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Due buckets for every saved scope, with its workstream selection."""
     return scope_reports.scope_due_histogram(issues_with_org(spark, data_dir, as_of),
                                              tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
 def scope_due_by_business_day(spark: SparkSession, data_dir: str,
                               as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Issues due on each of the next four business days, for every saved scope."""
     return scope_reports.scope_due_by_business_day(issues_with_org(spark, data_dir, as_of),
                                                    tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
 def scope_top_workstreams_by_date(spark: SparkSession, data_dir: str,
                                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The busiest workstreams per upcoming business day, for every saved scope."""
     return scope_reports.scope_top_workstreams_by_date(issues_with_org(spark, data_dir, as_of),
                                                        tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
 def project_daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The eight headline counts for every project."""
     return scope_reports.project_daily_kpis(prepared_issues(spark, data_dir, as_of), as_of, RULES)
 
 
 def project_aging_summary(spark: SparkSession, data_dir: str,
                           as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Aging breaches and open bugs per severity for every project."""
     return scope_reports.project_aging_summary(prepared_issues(spark, data_dir, as_of),
                                                tables.severity_limits(spark, data_dir), as_of, RULES)
 
@@ -331,20 +382,24 @@ def project_aging_summary(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- backlog history
 
 def load_backlog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded backlog history, the last write of each scope and day."""
     return snapshot_history(spark, data_dir)
 
 
 def backlog_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded day's backlog against exactly the previous calendar day."""
     return history.backlog_day_over_day(snapshot_history(spark, data_dir))
 
 
 def backlog_vs_yesterday(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each scope's backlog now beside its recorded backlog of yesterday."""
     backlogs = scope_reports.scope_backlogs(issues_with_org(spark, data_dir, as_of),
                                             tables.report_scopes(spark, data_dir), RULES)
     return history.backlog_vs_yesterday(backlogs, snapshot_history(spark, data_dir), as_of)
 
 
 def kpi_trends(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Direction and verdict of new, resolved and backlog counts against yesterday."""
     return history.kpi_trends(prepared_issues(spark, data_dir, as_of), snapshot_history(spark, data_dir),
                               as_of, 0, RULES)
 
@@ -433,14 +488,17 @@ def ingest_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed extract: pages, broken pages, issue counts, repeats and completeness."""
     return ingest.page_ingest_audit(tables.issue_pages(spark, data_dir))
 
 
 def backfill_backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backlog series rebuilt from the landed extracts, one value per extract."""
     return ingest.backfill_backlog_history(tables.issue_pages(spark, data_dir), RULES)
 
 
 def extract_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline counts of each landed extract as of its own day."""
     return ingest.extract_daily_kpis(tables.issue_pages(spark, data_dir), RULES)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from defectlens.operators import enrich, filters, history, matrices, overview, prepare, schedule
 from defectlens.operators import scope_reports
