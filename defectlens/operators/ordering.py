@@ -29,7 +29,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A row id as the last sort key lets the range partitioner split even a
+    # very large group of identical rows over many partitions; identical rows
+    # still come out next to each other.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*order, F.col("_tie").asc()]
+    ranged = (keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumns({"_pid": F.spark_partition_id(),
                               "_rid": F.monotonically_increasing_id()}))
     ranged = cut_lineage(ranged)
@@ -40,4 +45,4 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     local_index = F.col("_rid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     numbered = ranged.join(F.broadcast(offsets), "_pid")
     return (numbered.withColumn(name, F.col("_offset") + local_index + 1)
-                    .drop("_pid", "_rid", "_offset"))
+                    .drop("_pid", "_rid", "_offset", "_tie"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from defectlens.operators import enrich, filters, history, matrices, overview, prepare, schedule
 from defectlens.operators import scope_reports
@@ -200,3 +201,17 @@ def test_positions_are_dense_and_ordered(spark):
     ordered = [(r.created_date, r.issue_key, r.status) for r in sorted(got, key=lambda r: r.position)]
     key = [((0, -x[0].toordinal()) if x[0] else (1, 0), x[1], x[2]) for x in ordered]
     assert key == sorted(key)
+
+
+def test_many_identical_rows_spread_and_stay_adjacent(spark):
+    copies = [{"issue_key": "K-1", "created_date": "2024-01-10", "status": "Open"}] * 400
+    others = [{"issue_key": f"K-{i}", "created_date": "2024-01-10", "status": "Open"} for i in range(2, 40)]
+    df = prepare.prepare_issue_rows(raw(spark, copies + others), AS_OF)
+    got = sorted(overview.newest_issues(df).collect(), key=lambda r: r.position)
+    assert [r.position for r in got] == list(range(1, len(got) + 1))
+    keys = [r.issue_key for r in got]
+    first = keys.index("K-1")
+    assert keys[first:first + 400] == ["K-1"] * 400
+    copies_only = df.filter(F.col("issue_key") == "K-1")
+    ranged = copies_only.repartitionByRange(8, F.col("issue_key"), F.monotonically_increasing_id())
+    assert ranged.groupBy(F.spark_partition_id()).count().count() > 1
