@@ -175,22 +175,30 @@ def overview_metrics(df: DataFrame, severity_limits: DataFrame,
     """The overview as one long table (section, item, measure, value).
 
     Headline counts, severity breakdown, health and aging: 33 rows for the
-    default rules. The four reports are separate aggregations of the same
-    scan and are unioned on their small results.
+    default rules. All values are conditional counts, so they come from one
+    aggregation over one scan of the issues, then unpivot into rows. The
+    severity table is small fixed configuration, read as literals.
     """
-    kpi = daily_kpis(df, as_of, rules).select(
-        F.inline(F.array(*[F.struct(F.lit("kpi").alias("section"), F.lit("all").alias("item"),
-                                    F.lit(c).alias("measure"), F.col(c).alias("value"))
-                           for c in KPI_COLUMNS])))
-    sev = severity_breakdown(df, severity_limits, as_of, rules).select(
-        F.col("display_order").alias("_o"),
-        F.inline(F.array(*[F.struct(F.lit("severity").alias("section"), F.col("severity").alias("item"),
-                                    F.lit(c).alias("measure"), F.col(c).alias("value"))
-                           for c in ("new_today", "resolved_today", "backlog")]))).drop("_o")
-    health = health_summary(df, rules).select(
-        F.lit("health").alias("section"), F.col("metric").alias("item"),
-        F.lit("issues").alias("measure"), F.col("issues").alias("value"))
-    aging = aging_summary(df, severity_limits, as_of, rules).select(
-        F.lit("aging").alias("section"), F.col("severity").alias("item"),
-        F.lit("breaches").alias("measure"), F.col("breaches").alias("value"))
-    return kpi.unionByName(sev).unionByName(health).unionByName(aging)
+    from defectlens.operators.enrich import _rule_rows
+
+    limits = sorted(_rule_rows(severity_limits, "severity", "limit_bdays", "display_order"), key=lambda r: r[2])
+    known = [sev for sev, _, _ in limits]
+    kpis = dict(kpi_conditions(as_of, rules))
+    bucket = F.when(F.col("severity").isin(*known), F.col("severity")).otherwise(F.lit(rules.missing_label))
+    age = business_age(F.col("created_date"), as_of)
+    open_bug = F.col("is_active") & (F.col("issue_type") == rules.bug_type)
+
+    cells: list[tuple[str, str, str, Column]] = [("kpi", "all", name, cond) for name, cond in kpi_conditions(as_of, rules)]
+    for sev in known + [rules.missing_label]:
+        in_bucket = bucket == sev
+        cells += [("severity", sev, "new_today", in_bucket & kpis["new_today"]),
+                  ("severity", sev, "resolved_today", in_bucket & kpis["resolved_today"]),
+                  ("severity", sev, "backlog", in_bucket & kpis["backlog_overall"])]
+    cells += [("health", metric, "issues", cond) for metric, cond in health_conditions(rules)]
+    cells += [("aging", sev, "breaches", open_bug & (F.col("severity") == sev) & (age > limit))
+              for sev, limit, _ in limits]
+    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, _, cond) in enumerate(cells)])
+    rows = [F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"),
+                     F.lit(measure).alias("measure"), F.col(f"c{i}").alias("value"))
+            for i, (section, item, measure, _) in enumerate(cells)]
+    return counts.select(F.inline(F.array(*rows)))

@@ -366,6 +366,36 @@ FROM report_scopes s, bdays b WHERE b.position < 4""",
 SELECT scope_id, due_date, CAST(rank AS INTEGER) AS rank, workstream, issues, day_total FROM (
   SELECT *, row_number() OVER (PARTITION BY scope_id, due_date ORDER BY issues DESC, workstream) AS rank,
          sum(issues) OVER (PARTITION BY scope_id, due_date) AS day_total FROM c) WHERE rank <= 5""",
+        "overview_metrics": base + f"""
+, k AS (SELECT {KPI_SELECT} FROM issues),
+sev AS (
+  SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
+         * EXCLUDE (severity) FROM issues WHERE issue_type = 'Bug'),
+buckets AS (SELECT severity FROM severity_limits UNION ALL SELECT 'Unassigned')
+SELECT 'kpi' AS section, 'all' AS item, measure, value
+FROM k UNPIVOT (value FOR measure IN (new_today, new_yesterday, resolved_overall, resolved_today,
+                                      resolved_yesterday, backlog_overall, backlog_today, backlog_yesterday))
+UNION ALL
+SELECT 'severity', b.severity, m.measure,
+  (SELECT count(*) FROM sev WHERE sev.bucket = b.severity AND CASE m.measure
+     WHEN 'new_today' THEN created_date = DATE '2024-03-14'
+     WHEN 'resolved_today' THEN created_date = DATE '2024-03-14' AND status = 'Closed'
+     ELSE status <> 'Closed' END)
+FROM buckets b, (VALUES ('new_today'), ('resolved_today'), ('backlog')) m(measure)
+UNION ALL
+SELECT 'health', metric, 'issues', issues FROM (
+  SELECT count(*) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS undated,
+         count(*) FILTER (WHERE is_overdue) AS overdue,
+         count(*) FILTER (WHERE contains(defect_type, 'Change Request')) AS change_requests,
+         count(*) FILTER (WHERE status = 'Retest') AS retest,
+         count(*) FILTER (WHERE status = 'Pending Information') AS pending_information,
+         count(*) FILTER (WHERE status = 'Deferred') AS deferred FROM issues)
+  UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))
+UNION ALL
+SELECT 'aging', l.severity, 'breaches',
+  (SELECT count(*) FROM issues i WHERE i.severity = l.severity AND is_active AND issue_type = 'Bug'
+     AND bdays_open > l.limit_bdays)
+FROM severity_limits l""",
         "load_backlog_snapshots": hist + "SELECT snapshot_date, scope_id, backlog, written_at FROM history",
         "backlog_day_over_day": hist + """
 SELECT h.scope_id, h.snapshot_date, h.backlog, p.backlog AS previous_backlog,
