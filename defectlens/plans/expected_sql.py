@@ -126,67 +126,139 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
-def sql_statements() -> dict[str, str]:
-    """Report name -> DuckDB SQL."""
-    base = _with(ISSUES_CTE)
-    cat = _with(ISSUES_CTE, CATEGORIES_CTE)
-    sched = _with(ISSUES_CTE, BDAYS_CTE)
-    scoped = _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE)
-    hist = _with(HISTORY_CTE)
-    return {
-        "filter_regions": base + "SELECT issue_key, regions_impacted FROM issues "
-                                 "WHERE list_contains(string_split(regions_impacted, ', '), 'NA')",
-        "filter_orgs": base + "SELECT issue_key, org_display FROM issues WHERE org_display = 'Kestrel'",
-        "filter_statuses": base + "SELECT issue_key, status FROM issues WHERE status IN ('Open', 'Retest')",
-        "filter_workstreams": base + "SELECT issue_key, workstream FROM issues WHERE is_active "
-                                     "AND list_contains(string_split(workstream, ', '), 'Integration')",
-        "active_issues": base + "SELECT issue_key, status, issue_type FROM issues WHERE is_active",
-        "open_bugs": base + "SELECT issue_key, status, severity FROM issues "
-                            "WHERE is_active AND issue_type = 'Bug'",
-        "undated_issues": base + f"SELECT {LISTING} FROM issues "
-                                 "WHERE is_active AND planned_completion_date IS NULL",
-        "overdue_issues": base + f"SELECT {LISTING} FROM issues WHERE is_overdue",
-        "change_requests": base + f"SELECT {LISTING} FROM issues WHERE contains(defect_type, 'Change Request')",
-        "status_queue": base + f"SELECT {LISTING} FROM issues WHERE status = 'Retest'",
-        "severity_backlog": base + """
+# Shared WITH clauses of the statements below.
+_BASE = _with(ISSUES_CTE)
+_CAT = _with(ISSUES_CTE, CATEGORIES_CTE)
+_SCHED = _with(ISSUES_CTE, BDAYS_CTE)
+_SCOPED = _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE)
+_HIST = _with(HISTORY_CTE)
+
+FILTER_REGIONS_SQL = (
+    _BASE + "SELECT issue_key, regions_impacted FROM issues "
+        "WHERE list_contains(string_split(regions_impacted, ', '), 'NA')"
+)
+
+FILTER_ORGS_SQL = (
+    _BASE + "SELECT issue_key, org_display FROM issues WHERE org_display = 'Kestrel'"
+)
+
+FILTER_STATUSES_SQL = (
+    _BASE + "SELECT issue_key, status FROM issues WHERE status IN ('Open', 'Retest')"
+)
+
+FILTER_WORKSTREAMS_SQL = (
+    _BASE + "SELECT issue_key, workstream FROM issues WHERE is_active "
+        "AND list_contains(string_split(workstream, ', '), 'Integration')"
+)
+
+ACTIVE_ISSUES_SQL = (
+    _BASE + "SELECT issue_key, status, issue_type FROM issues WHERE is_active"
+)
+
+OPEN_BUGS_SQL = (
+    _BASE + "SELECT issue_key, status, severity FROM issues "
+        "WHERE is_active AND issue_type = 'Bug'"
+)
+
+UNDATED_ISSUES_SQL = (
+    _BASE + f"SELECT {LISTING} FROM issues "
+        "WHERE is_active AND planned_completion_date IS NULL"
+)
+
+OVERDUE_ISSUES_SQL = (
+    _BASE + f"SELECT {LISTING} FROM issues WHERE is_overdue"
+)
+
+CHANGE_REQUESTS_SQL = (
+    _BASE + f"SELECT {LISTING} FROM issues WHERE contains(defect_type, 'Change Request')"
+)
+
+STATUS_QUEUE_SQL = (
+    _BASE + f"SELECT {LISTING} FROM issues WHERE status = 'Retest'"
+)
+
+SEVERITY_BACKLOG_SQL = (
+    _BASE + """
 SELECT issue_key, 'https://tracker.example/browse/' || issue_key AS link, summary, severity, status,
        CAST(bdays_open AS INTEGER) AS bdays_open
-FROM issues WHERE is_active AND issue_type = 'Bug' AND severity IN ('Critical', 'High')""",
-        "due_bucket_details": _with(ISSUES_CTE, DUE_BUCKETS) + """
+FROM issues WHERE is_active AND issue_type = 'Bug' AND severity IN ('Critical', 'High')"""
+)
+
+DUE_BUCKET_DETAILS_SQL = (
+    _with(ISSUES_CTE, DUE_BUCKETS) + """
 SELECT b.bucket, issue_key, substring(summary, 1, 60) AS summary, workstream, status, planned_completion_date
 FROM issues JOIN buckets b ON planned_completion_date - DATE '2024-03-14' BETWEEN b.lo AND b.hi
-WHERE is_active AND planned_completion_date IS NOT NULL""",
-        "scope_issues": base + """
+WHERE is_active AND planned_completion_date IS NOT NULL"""
+)
+
+SCOPE_ISSUES_SQL = (
+    _BASE + """
 SELECT issue_key, summary, status, issue_type, created_date, severity FROM issues
-WHERE starts_with(issue_key, 'HUB-')""",
-        "scoped_issue_view": base + """
-SELECT issue_key, status, issue_type, regions_impacted, org_display, workstream FROM issues""",
-        "normalize_org": base + "SELECT issue_key, responsible_org, org_display FROM issues",
-        "calendar_age": base + "SELECT issue_key, created_date, CAST(days_open AS INTEGER) AS days_open FROM issues",
-        "business_age": base + "SELECT issue_key, created_date, CAST(bdays_open AS INTEGER) AS bdays_open FROM issues",
-        "days_until_due": base + """
+WHERE starts_with(issue_key, 'HUB-')"""
+)
+
+SCOPED_ISSUE_VIEW_SQL = (
+    _BASE + """
+SELECT issue_key, status, issue_type, regions_impacted, org_display, workstream FROM issues"""
+)
+
+NORMALIZE_ORG_SQL = (
+    _BASE + "SELECT issue_key, responsible_org, org_display FROM issues"
+)
+
+CALENDAR_AGE_SQL = (
+    _BASE + "SELECT issue_key, created_date, CAST(days_open AS INTEGER) AS days_open FROM issues"
+)
+
+BUSINESS_AGE_SQL = (
+    _BASE + "SELECT issue_key, created_date, CAST(bdays_open AS INTEGER) AS bdays_open FROM issues"
+)
+
+DAYS_UNTIL_DUE_SQL = (
+    _BASE + """
 SELECT issue_key, planned_completion_date, CAST(planned_completion_date - DATE '2024-03-14' AS INTEGER) AS days_until
-FROM issues WHERE is_active AND planned_completion_date >= DATE '2024-03-14'""",
-        "severity_bucket": base + """
+FROM issues WHERE is_active AND planned_completion_date >= DATE '2024-03-14'"""
+)
+
+SEVERITY_BUCKET_SQL = (
+    _BASE + """
 SELECT issue_key, i.severity, coalesce(l.severity, 'Unassigned') AS severity_bucket,
        CAST(coalesce(l.display_order, (SELECT max(display_order) + 1 FROM severity_limits)) AS INTEGER) AS display_order
-FROM issues i LEFT JOIN severity_limits l ON i.severity = l.severity""",
-        "process_group": base + """
+FROM issues i LEFT JOIN severity_limits l ON i.severity = l.severity"""
+)
+
+PROCESS_GROUP_SQL = (
+    _BASE + """
 SELECT issue_key, i.business_process_l1, coalesce(p.ws_group, 'Unassigned') AS ws_group,
        CAST(coalesce(p.group_order, (SELECT max(group_order) + 1 FROM process_groups)) AS INTEGER) AS group_order
-FROM issues i LEFT JOIN process_groups p ON i.business_process_l1 = p.business_process_l1""",
-        "classify_workstream": cat + """
+FROM issues i LEFT JOIN process_groups p ON i.business_process_l1 = p.business_process_l1"""
+)
+
+CLASSIFY_WORKSTREAM_SQL = (
+    _CAT + """
 SELECT issue_key, workstream, 'Security' AS category FROM cats WHERE is_security
 UNION ALL SELECT issue_key, workstream, 'Integration' FROM cats WHERE is_integration
 UNION ALL SELECT issue_key, workstream, 'Data' FROM cats WHERE is_data
-UNION ALL SELECT issue_key, workstream, 'Functional' FROM cats WHERE is_functional""",
-        "issue_details": base + f"SELECT {LISTING} FROM issues",
-        "issue_links": base + """
+UNION ALL SELECT issue_key, workstream, 'Functional' FROM cats WHERE is_functional"""
+)
+
+ISSUE_DETAILS_SQL = (
+    _BASE + f"SELECT {LISTING} FROM issues"
+)
+
+ISSUE_LINKS_SQL = (
+    _BASE + """
 SELECT issue_key, 'https://tracker.example/browse/' || issue_key AS link,
        coalesce(regexp_extract('https://tracker.example/browse/' || issue_key, '([A-Z]+-[0-9]+)', 1), '') AS link_text
-FROM issues""",
-        "daily_kpis": base + f"SELECT {KPI_SELECT} FROM issues",
-        "severity_breakdown": base + """
+FROM issues"""
+)
+
+DAILY_KPIS_SQL = (
+    _BASE + f"SELECT {KPI_SELECT} FROM issues"
+)
+
+SEVERITY_BREAKDOWN_SQL = (
+    _BASE + """
 , rows AS (SELECT severity, display_order FROM severity_limits
            UNION ALL SELECT 'Unassigned', (SELECT max(display_order) + 1 FROM severity_limits)),
 b AS (SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
@@ -195,8 +267,11 @@ SELECT r.severity, CAST(r.display_order AS INTEGER) AS display_order,
   (SELECT count(*) FROM b WHERE b.bucket = r.severity AND created_date = DATE '2024-03-14') AS new_today,
   (SELECT count(*) FROM b WHERE b.bucket = r.severity AND created_date = DATE '2024-03-14' AND status = 'Closed') AS resolved_today,
   (SELECT count(*) FROM b WHERE b.bucket = r.severity AND status <> 'Closed') AS backlog
-FROM rows r""",
-        "health_summary": base + """
+FROM rows r"""
+)
+
+HEALTH_SUMMARY_SQL = (
+    _BASE + """
 SELECT metric, display_order, issues, issues > 0 AND metric NOT IN ('change_requests', 'retest') AS warn FROM (
   SELECT 'undated' AS metric, 1 AS display_order,
          count(*) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS issues FROM issues
@@ -204,35 +279,56 @@ SELECT metric, display_order, issues, issues > 0 AND metric NOT IN ('change_requ
   UNION ALL SELECT 'change_requests', 3, count(*) FILTER (WHERE contains(defect_type, 'Change Request')) FROM issues
   UNION ALL SELECT 'retest', 4, count(*) FILTER (WHERE status = 'Retest') FROM issues
   UNION ALL SELECT 'pending_information', 5, count(*) FILTER (WHERE status = 'Pending Information') FROM issues
-  UNION ALL SELECT 'deferred', 6, count(*) FILTER (WHERE status = 'Deferred') FROM issues)""",
-        "aging_breaches": base + """
+  UNION ALL SELECT 'deferred', 6, count(*) FILTER (WHERE status = 'Deferred') FROM issues)"""
+)
+
+AGING_BREACHES_SQL = (
+    _BASE + """
 SELECT issue_key, summary, i.severity, status, CAST(bdays_open AS INTEGER) AS bdays_open,
        CAST(l.limit_bdays AS INTEGER) AS limit_bdays
 FROM issues i JOIN severity_limits l ON i.severity = l.severity
-WHERE is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays""",
-        "aging_summary": base + """
+WHERE is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays"""
+)
+
+AGING_SUMMARY_SQL = (
+    _BASE + """
 SELECT *, breaches > 0 AS warn FROM (
 SELECT l.severity, CAST(l.display_order AS INTEGER) AS display_order, CAST(l.limit_bdays AS INTEGER) AS limit_bdays,
   (SELECT count(*) FROM issues i WHERE i.severity = l.severity AND is_active AND issue_type = 'Bug'
      AND bdays_open > l.limit_bdays) AS breaches
-FROM severity_limits l)""",
-        "critical_defects": base + """
+FROM severity_limits l)"""
+)
+
+CRITICAL_DEFECTS_SQL = (
+    _BASE + """
 SELECT CAST(row_number() OVER (ORDER BY bdays_open DESC, issue_key, status, summary NULLS FIRST) AS INTEGER) AS position,
   issue_key, 'https://tracker.example/browse/' || issue_key AS link, substring(summary, 1, 80) AS summary, status,
   CAST(bdays_open AS INTEGER) AS bdays_open
-FROM issues WHERE is_active AND issue_type = 'Bug' AND severity = 'Critical'""",
-        "newest_issues": base + """
+FROM issues WHERE is_active AND issue_type = 'Bug' AND severity = 'Critical'"""
+)
+
+NEWEST_ISSUES_SQL = (
+    _BASE + """
 SELECT row_number() OVER (ORDER BY created_date DESC NULLS LAST, issue_key, status, summary NULLS FIRST) AS position,
-  issue_key, created_date, status, summary FROM issues""",
-        "upcoming_issues": sched + """
+  issue_key, created_date, status, summary FROM issues"""
+)
+
+UPCOMING_ISSUES_SQL = (
+    _SCHED + """
 SELECT issue_key, planned_completion_date, workstream FROM issues
-WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)""",
-        "due_by_business_day": sched + """
+WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)"""
+)
+
+DUE_BY_BUSINESS_DAY_SQL = (
+    _SCHED + """
 SELECT position, bday, CASE WHEN position = 0 THEN 'Today' ELSE strftime(bday, '%A') END AS day_label,
   strftime(bday, '%b %d') AS date_label,
   (SELECT count(*) FROM issues WHERE is_active AND planned_completion_date = bday) AS issues
-FROM bdays WHERE position < 4""",
-        "due_date_totals": sched + """
+FROM bdays WHERE position < 4"""
+)
+
+DUE_DATE_TOTALS_SQL = (
+    _SCHED + """
 SELECT planned_completion_date AS due_date, strftime(planned_completion_date, '%A') AS weekday,
   strftime(planned_completion_date, '%b') || ' ' || CAST(day(planned_completion_date) AS VARCHAR) ||
   CASE WHEN day(planned_completion_date) BETWEEN 11 AND 13 THEN 'th'
@@ -241,25 +337,43 @@ SELECT planned_completion_date AS due_date, strftime(planned_completion_date, '%
        WHEN day(planned_completion_date) % 10 = 3 THEN 'rd' ELSE 'th' END AS ordinal_label,
   count(*) AS issues
 FROM issues WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)
-GROUP BY planned_completion_date""",
-        "due_histogram": _with(ISSUES_CTE, DUE_BUCKETS) + """
+GROUP BY planned_completion_date"""
+)
+
+DUE_HISTOGRAM_SQL = (
+    _with(ISSUES_CTE, DUE_BUCKETS) + """
 SELECT bucket, display_order, lo, hi,
   (SELECT count(*) FROM issues WHERE is_active AND planned_completion_date - DATE '2024-03-14' BETWEEN lo AND hi) AS issues
-FROM buckets""",
-        "top_workstreams_by_date": sched + """
+FROM buckets"""
+)
+
+TOP_WORKSTREAMS_BY_DATE_SQL = (
+    _SCHED + """
 , c AS (SELECT planned_completion_date AS due_date, workstream, count(*) AS issues FROM issues
         WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays) GROUP BY ALL)
 SELECT due_date, CAST(rank AS INTEGER) AS rank, workstream, issues, day_total FROM (
   SELECT *, row_number() OVER (PARTITION BY due_date ORDER BY issues DESC, workstream) AS rank,
-         sum(issues) OVER (PARTITION BY due_date) AS day_total FROM c) WHERE rank <= 5""",
-        "region_options": base + """
+         sum(issues) OVER (PARTITION BY due_date) AS day_total FROM c) WHERE rank <= 5"""
+)
+
+REGION_OPTIONS_SQL = (
+    _BASE + """
 SELECT * FROM (SELECT DISTINCT unnest(string_split(regions_impacted, ', ')) AS region FROM issues)
-WHERE region NOT IN ('', 'Unassigned')""",
-        "label_options": base + "SELECT DISTINCT org_display AS value FROM issues",
-        "workstream_options": base + """
+WHERE region NOT IN ('', 'Unassigned')"""
+)
+
+LABEL_OPTIONS_SQL = (
+    _BASE + "SELECT DISTINCT org_display AS value FROM issues"
+)
+
+WORKSTREAM_OPTIONS_SQL = (
+    _BASE + """
 SELECT * FROM (SELECT DISTINCT unnest(string_split(workstream, ', ')) AS workstream FROM issues WHERE is_active)
-WHERE workstream NOT IN ('', 'Unassigned')""",
-        "age_matrix": cat + """
+WHERE workstream NOT IN ('', 'Unassigned')"""
+)
+
+AGE_MATRIX_SQL = (
+    _CAT + """
 , long AS (
   SELECT 'Security' AS category, * FROM cats WHERE is_security
   UNION ALL SELECT 'Integration', * FROM cats WHERE is_integration
@@ -276,8 +390,11 @@ UNION ALL
 SELECT c.category, 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
   coalesce(sum(age_0), 0), coalesce(sum(age_1), 0), coalesce(sum(age_2), 0), coalesce(sum(age_3), 0),
   coalesce(sum(age_4_plus), 0), coalesce(sum(total), 0)
-FROM c LEFT JOIN g USING (category) GROUP BY c.category""",
-        "category_matrix": cat + """
+FROM c LEFT JOIN g USING (category) GROUP BY c.category"""
+)
+
+CATEGORY_MATRIX_SQL = (
+    _CAT + """
 , g AS (SELECT ws_group, group_order, count(*) FILTER (WHERE is_security) AS security,
   count(*) FILTER (WHERE is_integration) AS integration, count(*) FILTER (WHERE is_data) AS data,
   count(*) FILTER (WHERE is_functional) AS functional FROM cats GROUP BY ALL),
@@ -285,21 +402,33 @@ t AS (SELECT * FROM g UNION ALL
   SELECT 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
     coalesce(sum(security), 0), coalesce(sum(integration), 0), coalesce(sum(data), 0), coalesce(sum(functional), 0)
   FROM g)
-SELECT *, security + integration + data + functional AS total FROM t""",
-        "project_daily_kpis": base + f"""
-SELECT split_part(issue_key, '-', 1) AS project, {KPI_SELECT} FROM issues GROUP BY 1""",
-        "project_aging_summary": base + """
+SELECT *, security + integration + data + functional AS total FROM t"""
+)
+
+PROJECT_DAILY_KPIS_SQL = (
+    _BASE + f"""
+SELECT split_part(issue_key, '-', 1) AS project, {KPI_SELECT} FROM issues GROUP BY 1"""
+)
+
+PROJECT_AGING_SUMMARY_SQL = (
+    _BASE + """
 , p AS (SELECT DISTINCT split_part(issue_key, '-', 1) AS project FROM issues)
 SELECT p.project, l.severity,
   (SELECT count(*) FROM issues i WHERE split_part(i.issue_key, '-', 1) = p.project AND i.severity = l.severity
      AND is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays) AS breaches,
   (SELECT count(*) FROM issues i WHERE split_part(i.issue_key, '-', 1) = p.project AND i.severity = l.severity
      AND is_active AND issue_type = 'Bug') AS open_bugs
-FROM p, severity_limits l""",
-        "scope_daily_kpis": scoped + f"""
+FROM p, severity_limits l"""
+)
+
+SCOPE_DAILY_KPIS_SQL = (
+    _SCOPED + f"""
 SELECT s.scope_id, {KPI_SELECT.replace("count(*) FILTER", "count(m.scope_id) FILTER")}
-FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id""",
-        "scope_health_summary": scoped + """
+FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id"""
+)
+
+SCOPE_HEALTH_SUMMARY_SQL = (
+    _SCOPED + """
 , c AS (SELECT s.scope_id,
   count(m.scope_id) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS undated,
   count(m.scope_id) FILTER (WHERE is_overdue) AS overdue,
@@ -309,14 +438,20 @@ FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id"""
   count(m.scope_id) FILTER (WHERE status = 'Deferred') AS deferred
   FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id)
 SELECT scope_id, metric, issues, issues > 0 AND metric NOT IN ('change_requests', 'retest') AS warn
-FROM c UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))""",
-        "scope_aging_summary": scoped + """
+FROM c UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))"""
+)
+
+SCOPE_AGING_SUMMARY_SQL = (
+    _SCOPED + """
 SELECT *, breaches > 0 AS warn FROM (
 SELECT s.scope_id, l.severity,
   (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.severity = l.severity
      AND is_active AND issue_type = 'Bug' AND bdays_open > l.limit_bdays) AS breaches
-FROM report_scopes s, severity_limits l)""",
-        "scope_severity_breakdown": scoped + """
+FROM report_scopes s, severity_limits l)"""
+)
+
+SCOPE_SEVERITY_BREAKDOWN_SQL = (
+    _SCOPED + """
 , rows AS (SELECT severity, display_order FROM severity_limits
            UNION ALL SELECT 'Unassigned', (SELECT max(display_order) + 1 FROM severity_limits)),
 b AS (SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
@@ -326,14 +461,20 @@ SELECT s.scope_id, r.severity, CAST(r.display_order AS INTEGER) AS display_order
   (SELECT count(*) FROM b WHERE b.scope_id = s.scope_id AND b.bucket = r.severity AND created_date = DATE '2024-03-14'
      AND status = 'Closed') AS resolved_today,
   (SELECT count(*) FROM b WHERE b.scope_id = s.scope_id AND b.bucket = r.severity AND status <> 'Closed') AS backlog
-FROM report_scopes s, rows r""",
-        "scope_due_histogram": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, DUE_BUCKETS) + """
+FROM report_scopes s, rows r"""
+)
+
+SCOPE_DUE_HISTOGRAM_SQL = (
+    _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, DUE_BUCKETS) + """
 SELECT s.scope_id, b.bucket, b.display_order,
   (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.is_active
      AND (m.scope_workstreams IS NULL OR list_has_any(string_split(m.workstream, ', '), m.scope_workstreams))
      AND m.planned_completion_date - DATE '2024-03-14' BETWEEN b.lo AND b.hi) AS issues
-FROM report_scopes s, buckets b""",
-        "scope_category_matrix": scoped + """
+FROM report_scopes s, buckets b"""
+)
+
+SCOPE_CATEGORY_MATRIX_SQL = (
+    _SCOPED + """
 , cats AS (
   SELECT m.scope_id, coalesce(p.ws_group, 'Unassigned') AS ws_group,
     CAST(coalesce(p.group_order, (SELECT max(group_order) + 1 FROM process_groups)) AS INTEGER) AS group_order,
@@ -350,23 +491,32 @@ t AS (SELECT * FROM g UNION ALL
   SELECT s.scope_id, 'Total', CAST((SELECT max(group_order) + 2 FROM process_groups) AS INTEGER),
     coalesce(sum(security), 0), coalesce(sum(integration), 0), coalesce(sum(data), 0), coalesce(sum(functional), 0)
   FROM report_scopes s LEFT JOIN g USING (scope_id) GROUP BY s.scope_id)
-SELECT *, security + integration + data + functional AS total FROM t""",
-        "scope_due_by_business_day": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
+SELECT *, security + integration + data + functional AS total FROM t"""
+)
+
+SCOPE_DUE_BY_BUSINESS_DAY_SQL = (
+    _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
 SELECT s.scope_id, b.position, b.bday, CASE WHEN b.position = 0 THEN 'Today' ELSE strftime(b.bday, '%A') END AS day_label,
   strftime(b.bday, '%b %d') AS date_label,
   (SELECT count(*) FROM members m WHERE m.scope_id = s.scope_id AND m.is_active
      AND (m.scope_workstreams IS NULL OR list_has_any(string_split(m.workstream, ', '), m.scope_workstreams))
      AND m.planned_completion_date = b.bday) AS issues
-FROM report_scopes s, bdays b WHERE b.position < 4""",
-        "scope_top_workstreams_by_date": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
+FROM report_scopes s, bdays b WHERE b.position < 4"""
+)
+
+SCOPE_TOP_WORKSTREAMS_BY_DATE_SQL = (
+    _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, BDAYS_CTE) + """
 , c AS (SELECT scope_id, planned_completion_date AS due_date, workstream, count(*) AS issues FROM members
         WHERE is_active AND planned_completion_date IN (SELECT bday FROM bdays)
           AND (scope_workstreams IS NULL OR list_has_any(string_split(workstream, ', '), scope_workstreams))
         GROUP BY ALL)
 SELECT scope_id, due_date, CAST(rank AS INTEGER) AS rank, workstream, issues, day_total FROM (
   SELECT *, row_number() OVER (PARTITION BY scope_id, due_date ORDER BY issues DESC, workstream) AS rank,
-         sum(issues) OVER (PARTITION BY scope_id, due_date) AS day_total FROM c) WHERE rank <= 5""",
-        "overview_metrics": base + f"""
+         sum(issues) OVER (PARTITION BY scope_id, due_date) AS day_total FROM c) WHERE rank <= 5"""
+)
+
+OVERVIEW_METRICS_SQL = (
+    _BASE + f"""
 , k AS (SELECT {KPI_SELECT} FROM issues),
 sev AS (
   SELECT CASE WHEN severity IN (SELECT severity FROM severity_limits) THEN severity ELSE 'Unassigned' END AS bucket,
@@ -395,31 +545,49 @@ UNION ALL
 SELECT 'aging', l.severity, 'breaches',
   (SELECT count(*) FROM issues i WHERE i.severity = l.severity AND is_active AND issue_type = 'Bug'
      AND bdays_open > l.limit_bdays)
-FROM severity_limits l""",
-        "load_backlog_snapshots": hist + "SELECT snapshot_date, scope_id, backlog, written_at FROM history",
-        "backlog_day_over_day": hist + """
+FROM severity_limits l"""
+)
+
+LOAD_BACKLOG_SNAPSHOTS_SQL = (
+    _HIST + "SELECT snapshot_date, scope_id, backlog, written_at FROM history"
+)
+
+BACKLOG_DAY_OVER_DAY_SQL = (
+    _HIST + """
 SELECT h.scope_id, h.snapshot_date, h.backlog, p.backlog AS previous_backlog,
   CASE WHEN p.backlog IS NULL THEN 'none' WHEN h.backlog > p.backlog THEN 'up'
        WHEN h.backlog < p.backlog THEN 'down' ELSE 'flat' END AS direction,
   CASE WHEN p.backlog IS NULL OR h.backlog = p.backlog THEN 'neutral'
        WHEN h.backlog > p.backlog THEN 'bad' ELSE 'good' END AS verdict
-FROM history h LEFT JOIN history p ON p.scope_id = h.scope_id AND p.snapshot_date = h.snapshot_date - 1""",
-        "backlog_vs_yesterday": _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, HISTORY_CTE) + """
+FROM history h LEFT JOIN history p ON p.scope_id = h.scope_id AND p.snapshot_date = h.snapshot_date - 1"""
+)
+
+BACKLOG_VS_YESTERDAY_SQL = (
+    _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, HISTORY_CTE) + """
 SELECT s.scope_id, count(m.scope_id) FILTER (WHERE m.issue_type = 'Bug' AND m.status <> 'Closed') AS backlog,
   any_value(h.backlog) AS previous_backlog
 FROM report_scopes s LEFT JOIN members m USING (scope_id)
 LEFT JOIN history h ON h.scope_id = s.scope_id AND h.snapshot_date = DATE '2024-03-13'
-GROUP BY s.scope_id""",
-        "scoped_backlog_snapshots": scoped + """
+GROUP BY s.scope_id"""
+)
+
+SCOPED_BACKLOG_SNAPSHOTS_SQL = (
+    _SCOPED + """
 SELECT s.scope_id, DATE '2024-03-14' AS snapshot_date,
   count(m.scope_id) FILTER (WHERE m.issue_type = 'Bug' AND m.status <> 'Closed') AS backlog
-FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id""",
-        "record_backlog_snapshot": _with(ISSUES_CTE, HISTORY_CTE) + """
+FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id"""
+)
+
+RECORD_BACKLOG_SNAPSHOT_SQL = (
+    _with(ISSUES_CTE, HISTORY_CTE) + """
 SELECT snapshot_date, scope_id, backlog FROM history
 WHERE NOT (scope_id = 0 AND snapshot_date = DATE '2024-03-14')
 UNION ALL
-SELECT DATE '2024-03-14', 0, count(*) FILTER (WHERE issue_type = 'Bug' AND status <> 'Closed') FROM issues""",
-        "kpi_trends": _with(ISSUES_CTE, HISTORY_CTE) + f"""
+SELECT DATE '2024-03-14', 0, count(*) FILTER (WHERE issue_type = 'Bug' AND status <> 'Closed') FROM issues"""
+)
+
+KPI_TRENDS_SQL = (
+    _with(ISSUES_CTE, HISTORY_CTE) + f"""
 , k AS (SELECT {KPI_SELECT} FROM issues),
 l AS (
   SELECT 'new' AS metric, new_today AS current, new_yesterday AS previous, false AS up_good FROM k
@@ -431,8 +599,11 @@ SELECT metric, current, previous,
        WHEN current < previous THEN 'down' ELSE 'flat' END AS direction,
   CASE WHEN previous IS NULL OR current = previous THEN 'neutral'
        WHEN (current > previous) = up_good THEN 'good' ELSE 'bad' END AS verdict
-FROM l""",
-        "validate_issue_rows": """
+FROM l"""
+)
+
+VALIDATE_ISSUE_ROWS_SQL = (
+    """
 WITH k AS (SELECT issue_key, count(*) AS n FROM issue_rows GROUP BY issue_key),
 p AS (
   SELECT r.issue_key, list_sort(list_filter([
@@ -452,5 +623,69 @@ p AS (
               OR r.pre_test IS NULL OR r.stage_found IS NULL OR r.severity IS NULL OR r.regions_impacted IS NULL
          THEN 'null_label' END], lambda x: x IS NOT NULL)) AS problems
   FROM issue_rows r LEFT JOIN k USING (issue_key))
-SELECT issue_key, problems FROM p WHERE len(problems) > 0""",
+SELECT issue_key, problems FROM p WHERE len(problems) > 0"""
+)
+
+
+def sql_statements() -> dict[str, str]:
+    """Report name -> DuckDB SQL stating its expected result."""
+    return {
+        "filter_regions": FILTER_REGIONS_SQL,
+        "filter_orgs": FILTER_ORGS_SQL,
+        "filter_statuses": FILTER_STATUSES_SQL,
+        "filter_workstreams": FILTER_WORKSTREAMS_SQL,
+        "active_issues": ACTIVE_ISSUES_SQL,
+        "open_bugs": OPEN_BUGS_SQL,
+        "undated_issues": UNDATED_ISSUES_SQL,
+        "overdue_issues": OVERDUE_ISSUES_SQL,
+        "change_requests": CHANGE_REQUESTS_SQL,
+        "status_queue": STATUS_QUEUE_SQL,
+        "severity_backlog": SEVERITY_BACKLOG_SQL,
+        "due_bucket_details": DUE_BUCKET_DETAILS_SQL,
+        "scope_issues": SCOPE_ISSUES_SQL,
+        "scoped_issue_view": SCOPED_ISSUE_VIEW_SQL,
+        "normalize_org": NORMALIZE_ORG_SQL,
+        "calendar_age": CALENDAR_AGE_SQL,
+        "business_age": BUSINESS_AGE_SQL,
+        "days_until_due": DAYS_UNTIL_DUE_SQL,
+        "severity_bucket": SEVERITY_BUCKET_SQL,
+        "process_group": PROCESS_GROUP_SQL,
+        "classify_workstream": CLASSIFY_WORKSTREAM_SQL,
+        "issue_details": ISSUE_DETAILS_SQL,
+        "issue_links": ISSUE_LINKS_SQL,
+        "daily_kpis": DAILY_KPIS_SQL,
+        "severity_breakdown": SEVERITY_BREAKDOWN_SQL,
+        "health_summary": HEALTH_SUMMARY_SQL,
+        "aging_breaches": AGING_BREACHES_SQL,
+        "aging_summary": AGING_SUMMARY_SQL,
+        "critical_defects": CRITICAL_DEFECTS_SQL,
+        "newest_issues": NEWEST_ISSUES_SQL,
+        "upcoming_issues": UPCOMING_ISSUES_SQL,
+        "due_by_business_day": DUE_BY_BUSINESS_DAY_SQL,
+        "due_date_totals": DUE_DATE_TOTALS_SQL,
+        "due_histogram": DUE_HISTOGRAM_SQL,
+        "top_workstreams_by_date": TOP_WORKSTREAMS_BY_DATE_SQL,
+        "region_options": REGION_OPTIONS_SQL,
+        "label_options": LABEL_OPTIONS_SQL,
+        "workstream_options": WORKSTREAM_OPTIONS_SQL,
+        "age_matrix": AGE_MATRIX_SQL,
+        "category_matrix": CATEGORY_MATRIX_SQL,
+        "project_daily_kpis": PROJECT_DAILY_KPIS_SQL,
+        "project_aging_summary": PROJECT_AGING_SUMMARY_SQL,
+        "scope_daily_kpis": SCOPE_DAILY_KPIS_SQL,
+        "scope_health_summary": SCOPE_HEALTH_SUMMARY_SQL,
+        "scope_aging_summary": SCOPE_AGING_SUMMARY_SQL,
+        "scope_severity_breakdown": SCOPE_SEVERITY_BREAKDOWN_SQL,
+        "scope_due_histogram": SCOPE_DUE_HISTOGRAM_SQL,
+        "scope_category_matrix": SCOPE_CATEGORY_MATRIX_SQL,
+        "scope_due_by_business_day": SCOPE_DUE_BY_BUSINESS_DAY_SQL,
+        "scope_top_workstreams_by_date": SCOPE_TOP_WORKSTREAMS_BY_DATE_SQL,
+        "overview_metrics": OVERVIEW_METRICS_SQL,
+        "load_backlog_snapshots": LOAD_BACKLOG_SNAPSHOTS_SQL,
+        "backlog_day_over_day": BACKLOG_DAY_OVER_DAY_SQL,
+        "backlog_vs_yesterday": BACKLOG_VS_YESTERDAY_SQL,
+        "scoped_backlog_snapshots": SCOPED_BACKLOG_SNAPSHOTS_SQL,
+        "record_backlog_snapshot": RECORD_BACKLOG_SNAPSHOT_SQL,
+        "kpi_trends": KPI_TRENDS_SQL,
+        "validate_issue_rows": VALIDATE_ISSUE_ROWS_SQL,
     }

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from defectlens.plans import jobs
-from defectlens.plans.reference_sql import sql_statements
+from defectlens.plans.expected_sql import sql_statements
 from tests.conftest import data_root
 from tests.helpers import diff, duckdb_rows, rows_of
 
