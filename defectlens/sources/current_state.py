@@ -2,8 +2,9 @@
 
 Plain Parquet has no MERGE, so each merge writes the merged table as a new
 version folder (``version=N``) beside the previous ones and readers take the
-highest complete version. A failed merge leaves the previous version intact,
-and re-merging rows already merged yields the same table.
+highest complete version (one with Spark's ``_SUCCESS`` marker). A failed
+merge leaves the previous version intact, and re-merging rows already merged
+yields the same table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ class CurrentStateStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self, complete: bool = True) -> list[int]:
+        """Version numbers present; only those fully written when ``complete``."""
         if not path_exists(self.spark, self.path):
             return []
         jvm = self.spark.sparkContext._jvm
@@ -30,9 +32,11 @@ class CurrentStateStore:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("version=") and fs.exists(done):
-                found.append(int(name.split("=", 1)[1]))
+            if not name.startswith("version="):
+                continue
+            if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
     def read(self) -> DataFrame | None:
@@ -48,6 +52,8 @@ class CurrentStateStore:
         current = self.read()
         rows = candidates if current is None else state_as_candidates(current).unionByName(
             candidates.select(*state_as_candidates(current).columns))
-        versions = self._versions()
+        # A merge that died part-way leaves an incomplete folder; it is never
+        # read, and the next merge takes a number past it.
+        versions = self._versions(complete=False)
         nxt = (versions[-1] + 1) if versions else 1
         reduce_current_state(rows).write.parquet(f"{self.path}/version={nxt}")

@@ -189,3 +189,16 @@ def test_broken_pages_go_to_quarantine_and_audit(spark):
     assert (audit.pages, audit.unparseable_pages, audit.pages_without_issues, audit.issue_entries,
             audit.entries_without_key, audit.distinct_keys, audit.repeated_entries, audit.complete) == (
         5, 2, 2, 2, 1, 1, 0, False)
+
+
+def test_merge_after_a_failed_attempt(spark, small):
+    root = tempfile.mkdtemp(prefix="state-") + "/current"
+    store = CurrentStateStore(spark, root)
+    candidates = ingest.current_state_candidates(tables.issue_pages(spark, small))
+    store.merge(candidates)
+    once = rows_of(store.read())
+    # An incomplete version folder, as a merge that died part-way leaves it.
+    os.makedirs(f"{root}/version=2")
+    store.merge(candidates)
+    assert rows_of(store.read()) == once
+    assert sorted(os.listdir(root)) == ["version=1", "version=2", "version=3"]
