@@ -202,3 +202,18 @@ def test_merge_after_a_failed_attempt(spark, small):
     store.merge(candidates)
     assert rows_of(store.read()) == once
     assert sorted(os.listdir(root)) == ["version=1", "version=2", "version=3"]
+
+
+def test_backlog_stream_restart_counts_each_page_once(spark):
+    folder = f"{data_root()}/sf0.01"
+    table = pq.read_table(f"{folder}/issue_pages.parquet")
+    rows = table.to_pylist()
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run = tempfile.mkdtemp(prefix="stream-")
+    _land(table, landing, [rows[0::4], rows[1::4]])
+    streams.start_backlog_by_extract(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1).awaitTermination()
+    # Later arrivals: the rest, plus copies of pages that were already counted.
+    _land(table, landing, [rows[2::4], rows[3::4], rows[0::8]], first=2)
+    streams.start_backlog_by_extract(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1).awaitTermination()
+    got = rows_of(streams.read_backlog_by_extract(spark, f"{run}/out"))
+    assert got == rows_of(ingest.backfill_backlog_history(spark.createDataFrame(rows, tables.ISSUE_PAGES_SCHEMA)))
