@@ -65,10 +65,15 @@ def age_matrix(df: DataFrame, process_groups: DataFrame, as_of: dt.date | str =
     """
     total_order = process_groups.select(F.max("group_order") + 2).scalar()
     bugs = with_process_group(open_bugs(df, rules), process_groups, rules)
-    days = calendar_age(F.col("created_date"), as_of)
-    cells = [(f"{_cat_key(cat)}__{age}", cat_cond & age_cond)
-             for cat, cat_cond in category_flags() for age, age_cond in _age_cells(days)]
-    grouped = bugs.groupBy("ws_group", "group_order").agg(
+    # Flags and age are computed once per row; the cell counts then read
+    # plain columns, which keeps the aggregate small to plan and compile.
+    flags = bugs.select("ws_group", "group_order",
+                        calendar_age(F.col("created_date"), as_of).alias("_days"),
+                        *[cond.alias(f"_is_{_cat_key(cat)}") for cat, cond in category_flags()])
+    days = F.col("_days")
+    cells = [(f"{_cat_key(cat)}__{age}", F.col(f"_is_{_cat_key(cat)}") & age_cond)
+             for cat, _ in category_flags() for age, age_cond in _age_cells(days)]
+    grouped = flags.groupBy("ws_group", "group_order").agg(
         *[F.count_if(cond).alias(name) for name, cond in cells])
     totals = grouped.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in cells]).select(
         F.lit(rules.total_label).alias("ws_group"), total_order.cast("int").alias("group_order"),
@@ -97,8 +102,9 @@ def category_matrix(df: DataFrame, process_groups: DataFrame,
     total_order = process_groups.select(F.max("group_order") + 2).scalar()
     bugs = with_process_group(open_bugs(df, rules), process_groups, rules)
     cats = [(_cat_key(name), cond) for name, cond in category_flags()]
-    grouped = bugs.groupBy("ws_group", "group_order").agg(
-        *[F.count_if(cond).alias(name) for name, cond in cats])
+    flags = bugs.select("ws_group", "group_order", *[cond.alias(f"_is_{name}") for name, cond in cats])
+    grouped = flags.groupBy("ws_group", "group_order").agg(
+        *[F.count_if(F.col(f"_is_{name}")).alias(name) for name, _ in cats])
     totals = grouped.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in cats]).select(
         F.lit(rules.total_label).alias("ws_group"), total_order.cast("int").alias("group_order"),
         *[F.col(name) for name, _ in cats])
