@@ -626,10 +626,37 @@ p AS (
 SELECT issue_key, problems FROM p WHERE len(problems) > 0"""
 )
 
+PREPARE_ISSUE_ROWS_SQL = (
+    _BASE + """
+SELECT issue_key, summary, assignee, priority, status, issue_type, created_date, workstream, defect_type,
+  planned_completion_date, business_process_l1, responsible_org, pre_test, stage_found, severity,
+  regions_impacted, is_active, is_overdue
+FROM issues"""
+)
+
+# Row counts of the eight published tables for scope 0 (which selects all).
+EXPORT_DAILY_REPORT_SQL = (
+    _CAT + """
+, counts AS (
+  SELECT 'kpis' AS table_name, 1 AS row_count
+  UNION ALL SELECT 'severity', (SELECT count(*) + 1 FROM severity_limits)
+  UNION ALL SELECT 'critical', (SELECT count(*) FROM issues WHERE is_active AND issue_type = 'Bug'
+                                 AND severity = 'Critical')
+  UNION ALL SELECT 'health', 6
+  UNION ALL SELECT 'aging', (SELECT count(*) FROM severity_limits)
+  UNION ALL SELECT 'due_by_day', 4
+  UNION ALL SELECT 'due_buckets', 6
+  UNION ALL SELECT 'categories', (SELECT count(DISTINCT ws_group) + 1 FROM cats))
+SELECT table_name, DATE '2024-03-14' AS as_of, CAST(0 AS BIGINT) AS scope_id, CAST(row_count AS BIGINT) AS row_count
+FROM counts"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL stating its expected result."""
     return {
+        "prepare_issue_rows": PREPARE_ISSUE_ROWS_SQL,
+        "export_daily_report": EXPORT_DAILY_REPORT_SQL,
         "filter_regions": FILTER_REGIONS_SQL,
         "filter_orgs": FILTER_ORGS_SQL,
         "filter_statuses": FILTER_STATUSES_SQL,

@@ -71,10 +71,14 @@ def test_export_rerun_replaces_only_its_partition(spark, small):
     assert sorted(t for t, *_ in first) == sorted(REPORT_TABLES)
     kpis = spark.read.parquet(f"{out}/kpis")
     assert kpis.count() == 2
-    sev = spark.read.parquet(f"{out}/severity").filter(F.col("as_of") == D(2024, 3, 14))
-    assert sev.count() == 5
-    expected = jobs.severity_breakdown(spark, small).collect()
-    assert rows_of(sev.select(*expected[0].__fields__)) == Counter(tuple(r) for r in expected)
+    day = F.col("as_of") == D(2024, 3, 14)
+    direct = {"kpis": jobs.daily_kpis, "severity": jobs.severity_breakdown, "critical": jobs.critical_defects,
+              "health": jobs.health_summary, "aging": jobs.aging_summary, "due_by_day": jobs.due_by_business_day,
+              "due_buckets": jobs.due_histogram, "categories": jobs.category_matrix}
+    for name, job in direct.items():
+        expected = job(spark, small)
+        written = spark.read.parquet(f"{out}/{name}").filter(day & (F.col("scope_id") == 0))
+        assert rows_of(written.select(*expected.columns)) == rows_of(expected), name
 
 
 def test_daily_report_run(spark, small):
