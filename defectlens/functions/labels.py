@@ -31,7 +31,8 @@ def variant_label(v: Column, missing: str = "Unassigned") -> Column:
     * object: the first non-empty of ``value``, ``displayName``, ``name``, else
       the missing label;
     * string: kept as it is, even when empty;
-    * boolean: ``True`` or ``False``; number: its text.
+    * boolean: ``True`` or ``False``; number: its text, with ``.0`` kept on a
+      whole number written with a decimal point.
     """
     as_array = F.try_variant_get(v, "$", "array<variant>")
     element_labels = F.transform(
@@ -48,6 +49,9 @@ def variant_label(v: Column, missing: str = "Unassigned") -> Column:
                                           _text(v, "$.name")), F.lit(missing)))
         .when(kind == "BOOLEAN",
               F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        # A JSON number written with a decimal point is a decimal even when
+        # its value is whole ("2.0"); its text keeps the ".0".
+        .when(kind.startswith("DECIMAL(") & kind.endswith(",0)"), F.concat(_text(v, "$"), F.lit(".0")))
         .otherwise(_text(v, "$"))
     )
 
