@@ -91,6 +91,12 @@ def test_daily_report_run(spark, small):
     audit = ingest.page_ingest_audit(pages).filter("complete").join(ingest.extract_dates(pages), "extract_id")
     best = audit.orderBy(F.desc("extract_date"), F.desc("extract_id")).first()
     assert {r.extract_id for r in got.values()} == {best.extract_id}
+    rows = [r for r in bf.ingested(bf.load_pages(small)) if r[0] == best.extract_id]
+    open_bug_rows = [r for r in rows if r[18] and r[7] == "Bug"]
+    assert got["critical"].row_count == sum(1 for r in open_bug_rows if r[16] == "Critical")
+    groups = {g["business_process_l1"]: g["ws_group"]
+              for g in pq.read_table(f"{small}/process_groups.parquet").to_pylist()}
+    assert got["categories"].row_count == len({groups.get(r[12], "Unassigned") for r in open_bug_rows}) + 1
 
 
 def test_daily_rerun_replaces_its_day(spark, small):
