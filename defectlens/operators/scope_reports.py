@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from defectlens.functions.labels import tokens
 from defectlens.functions.text import project_of
 from defectlens.operators.enrich import _rule_rows, business_age, days_until, with_process_group
 from defectlens.operators.filters import due_bucket_expr
@@ -172,6 +173,23 @@ def scope_top_workstreams_by_date(issues: DataFrame, scopes: DataFrame, as_of: d
                     F.col("day_total").cast("long")))
 
 
+def scope_workstream_options(issues: DataFrame, scopes: DataFrame,
+                             rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """For every scope, the distinct workstream tokens among its active
+    issues, without '' and the missing label."""
+    token = F.explode(F.array_distinct(tokens(F.col("workstream"), rules.label_separator)))
+    active = (issues.filter(F.col("is_active")).withColumn("_token", token)
+              .filter(~F.col("_token").isin("", rules.missing_label)))
+    counts = per_scope_counts(active, scopes, ["_token"], [], rules=rules)
+    return counts.select("scope_id", F.col("_token").alias("workstream"))
+
+
+def project_health_summary(issues: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The six health counts for every project having an issue row."""
+    counts = _project(issues).groupBy("project").agg(*count_ifs(health_conditions(rules)))
+    return unpivot_health(counts, ["project"], rules).select("project", "metric", "issues", "warn")
+
+
 def _project(df: DataFrame) -> DataFrame:
     return df.withColumn("project", project_of(F.col("issue_key")))
 

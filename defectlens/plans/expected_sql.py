@@ -651,10 +651,33 @@ SELECT table_name, DATE '2024-03-14' AS as_of, CAST(0 AS BIGINT) AS scope_id, CA
 FROM counts"""
 )
 
+SCOPE_WORKSTREAM_OPTIONS_SQL = (
+    _SCOPED + """
+SELECT DISTINCT scope_id, workstream FROM (
+  SELECT scope_id, unnest(string_split(workstream, ', ')) AS workstream FROM members WHERE is_active)
+WHERE workstream NOT IN ('', 'Unassigned')"""
+)
+
+PROJECT_HEALTH_SUMMARY_SQL = (
+    _BASE + """
+, c AS (SELECT split_part(issue_key, '-', 1) AS project,
+  count(*) FILTER (WHERE is_active AND planned_completion_date IS NULL) AS undated,
+  count(*) FILTER (WHERE is_overdue) AS overdue,
+  count(*) FILTER (WHERE contains(defect_type, 'Change Request')) AS change_requests,
+  count(*) FILTER (WHERE status = 'Retest') AS retest,
+  count(*) FILTER (WHERE status = 'Pending Information') AS pending_information,
+  count(*) FILTER (WHERE status = 'Deferred') AS deferred
+  FROM issues GROUP BY 1)
+SELECT project, metric, issues, issues > 0 AND metric NOT IN ('change_requests', 'retest') AS warn
+FROM c UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL stating its expected result."""
     return {
+        "scope_workstream_options": SCOPE_WORKSTREAM_OPTIONS_SQL,
+        "project_health_summary": PROJECT_HEALTH_SUMMARY_SQL,
         "prepare_issue_rows": PREPARE_ISSUE_ROWS_SQL,
         "export_daily_report": EXPORT_DAILY_REPORT_SQL,
         "filter_regions": FILTER_REGIONS_SQL,

@@ -367,6 +367,19 @@ def scope_top_workstreams_by_date(spark: SparkSession, data_dir: str,
                                                        tables.report_scopes(spark, data_dir), as_of, RULES)
 
 
+def scope_workstream_options(spark: SparkSession, data_dir: str,
+                             as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The workstream tokens users of every saved scope can pick."""
+    return scope_reports.scope_workstream_options(issues_with_org(spark, data_dir, as_of),
+                                                  tables.report_scopes(spark, data_dir), RULES)
+
+
+def project_health_summary(spark: SparkSession, data_dir: str,
+                           as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The six health counts for every project."""
+    return scope_reports.project_health_summary(prepared_issues(spark, data_dir, as_of), RULES)
+
+
 def project_daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The eight headline counts for every project."""
     return scope_reports.project_daily_kpis(prepared_issues(spark, data_dir, as_of), as_of, RULES)
