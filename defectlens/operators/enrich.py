@@ -21,7 +21,8 @@ from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 MAX_RULE_ROWS = 10_000
 
 
-def _rule_rows(rules_df: DataFrame, *cols: str) -> list[tuple]:
+def rule_rows(rules_df: DataFrame, *cols: str) -> list[tuple]:
+    """The rows of a small rule table, checked to hold at most ``MAX_RULE_ROWS``."""
     rows = rules_df.select(*cols).limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
         raise ValueError(f"rule table has more than {MAX_RULE_ROWS} rows")
@@ -36,7 +37,7 @@ def org_display_expr(org: Column, org_rules: DataFrame, missing: str = "Unassign
     no trimming. NULL is the missing label first.
     """
     org = F.coalesce(org, F.lit(missing))
-    rules = [(p, d) for p, d in _rule_rows(org_rules, "prefix", "display_name") if p is not None]
+    rules = [(p, d) for p, d in rule_rows(org_rules, "prefix", "display_name") if p is not None]
     rules.sort(key=lambda r: (-len(r[0]), r[0]))
     lowered = F.lower(org)
     expr = None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.dates import as_date_col
 from defectlens.functions.text import browse_link, cut
-from defectlens.operators.enrich import business_age, with_severity_bucket
+from defectlens.operators.enrich import business_age, rule_rows, with_severity_bucket
 from defectlens.operators.filters import open_bugs
 from defectlens.operators.ordering import with_position
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
@@ -179,9 +179,7 @@ def overview_metrics(df: DataFrame, severity_limits: DataFrame,
     aggregation over one scan of the issues, then unpivot into rows. The
     severity table is small fixed configuration, read as literals.
     """
-    from defectlens.operators.enrich import _rule_rows
-
-    limits = sorted(_rule_rows(severity_limits, "severity", "limit_bdays", "display_order"), key=lambda r: r[2])
+    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"), key=lambda r: r[2])
     known = [sev for sev, _, _ in limits]
     kpis = dict(kpi_conditions(as_of, rules))
     bucket = F.when(F.col("severity").isin(*known), F.col("severity")).otherwise(F.lit(rules.missing_label))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.labels import tokens
 from defectlens.functions.text import project_of
-from defectlens.operators.enrich import _rule_rows, business_age, days_until, with_process_group
+from defectlens.operators.enrich import rule_rows, business_age, days_until, with_process_group
 from defectlens.operators.filters import due_bucket_expr
 from defectlens.operators.matrices import category_flags
 from defectlens.operators.overview import (KPI_COLUMNS, backlog_condition, count_ifs,
@@ -59,7 +59,7 @@ def scope_severity_breakdown(issues: DataFrame, scopes: DataFrame, severity_limi
                              as_of: dt.date | str = DEFAULT_AS_OF,
                              rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Five severity rows for every scope: new today, resolved today, backlog."""
-    limits = sorted(_rule_rows(severity_limits, "severity", "display_order"), key=lambda r: r[1])
+    limits = sorted(rule_rows(severity_limits, "severity", "display_order"), key=lambda r: r[1])
     known = [s for s, _ in limits]
     bucket = F.when(F.col("severity").isin(*known), F.col("severity")).otherwise(F.lit(rules.missing_label))
     kpis = dict(kpi_conditions(as_of, rules))
@@ -86,7 +86,7 @@ def scope_aging_summary(issues: DataFrame, scopes: DataFrame, severity_limits: D
                         as_of: dt.date | str = DEFAULT_AS_OF,
                         rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Aging breaches per known severity for every scope."""
-    limits = sorted(_rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
+    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
                     key=lambda r: r[2])
     limit_of = F.create_map(*[x for s, lim, _ in limits for x in (F.lit(s), F.lit(lim))])
     breach = ((F.col("issue_type") == rules.bug_type) & F.col("is_active")
@@ -207,7 +207,7 @@ def project_aging_summary(issues: DataFrame, severity_limits: DataFrame,
                           as_of: dt.date | str = DEFAULT_AS_OF,
                           rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per project and known severity: aging breaches and open bugs."""
-    limits = sorted(_rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
+    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
                     key=lambda r: r[2])
     limit_of = F.create_map(*[x for s, lim, _ in limits for x in (F.lit(s), F.lit(lim))])
     with_project = _project(issues)

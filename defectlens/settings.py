@@ -9,7 +9,7 @@ explicit argument of each operator that depends on the day.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Default reporting date of the bundled jobs: the last day of the extracts.
 DEFAULT_AS_OF = dt.date(2024, 3, 14)
@@ -88,7 +88,6 @@ class ReportRules:
     top_workstreams: int = 5
     custom_fields: tuple[tuple[str, str], ...] = DEFAULT_CUSTOM_FIELDS
     total_label: str = "Total"
-    categories: tuple[str, ...] = field(default=("Security", "Integration", "Data", "Functional"))
 
 
 DEFAULT_RULES = ReportRules()
