@@ -151,7 +151,10 @@ def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[
     dims = list(_DIMS) + (["workstream"] if with_workstreams else [])
     names = [n for n, _ in conditions]
     extra = [c for c in group_cols if c not in dims]
-    profiles = (issues.withColumn("project", project_of(F.col("issue_key")))
+    # A scope's project keeps keys starting with "PROJECT-"; a key without a
+    # hyphen belongs to no project (NULL matches only unrestricted scopes).
+    key = F.col("issue_key")
+    profiles = (issues.withColumn("project", F.when(key.contains("-"), project_of(key)))
                 .groupBy(*dims, *extra)
                 .agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in conditions]))
     keys = _scope_keys(scopes, with_workstreams)

@@ -215,3 +215,15 @@ def test_many_identical_rows_spread_and_stay_adjacent(spark):
     copies_only = df.filter(F.col("issue_key") == "K-1")
     ranged = copies_only.repartitionByRange(8, F.col("issue_key"), F.monotonically_increasing_id())
     assert ranged.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_scope_projects_need_the_hyphen(spark):
+    org_rules = spark.createDataFrame([("kestrel", "Kestrel")], "prefix STRING, display_name STRING")
+    keys = ["HUB", "HUB-1", "HUB-X-2", "", "-5", "HUBX-3", "hub-4"]
+    issues = enrich.normalize_org(prepare.prepare_issue_rows(
+        raw(spark, [{"issue_key": k} for k in keys]), AS_OF), org_rules)
+    scopes = _scopes(spark, [(0, None, None, None, None, None, None), (1, "HUB", None, None, None, None, None),
+                             (2, "", None, None, None, None, None), (3, "HUBX", None, None, None, None, None)])
+    every = {r.scope_id: r.backlog for r in scope_reports.scope_backlogs(issues, scopes).collect()}
+    one = {sid: apply_scope(issues, scope_row(scopes, sid)).count() for sid in range(4)}
+    assert every == one == {0: 7, 1: 2, 2: 1, 3: 1}
