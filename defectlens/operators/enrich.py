@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.dates import as_date_col, business_days_between
 from defectlens.functions.text import browse_link, cut, link_text
+from defectlens.session import broadcast_if_small
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 
 # Upper bound on the rows of a rule table compiled into an expression.
@@ -58,11 +59,12 @@ def with_process_group(df: DataFrame, process_groups: DataFrame,
     """Add ``ws_group`` and ``group_order`` from the business process.
 
     Exact match on ``business_process_l1``; a miss is the missing label with an
-    order one past the largest. The group table is fixed configuration, so it is
-    broadcast and the issue table is never shuffled for this lookup.
+    order one past the largest. The group table is fixed configuration: it is
+    broadcast (after a bounded size check), so the issue table is not
+    shuffled for this lookup.
     """
     unassigned_order = process_groups.select(F.max("group_order") + 1).scalar()
-    groups = F.broadcast(process_groups.select(
+    groups = broadcast_if_small(process_groups.select(
         F.col("business_process_l1").alias("_bp"), F.col("ws_group").alias("_ws_group"),
         F.col("group_order").alias("_group_order")))
     joined = df.join(groups, F.col("business_process_l1") == F.col("_bp"), "left")
@@ -81,7 +83,7 @@ def with_severity_bucket(df: DataFrame, severity_limits: DataFrame,
     ordered one past the largest display order.
     """
     unassigned_order = severity_limits.select(F.max("display_order") + 1).scalar()
-    limits = F.broadcast(severity_limits.select(
+    limits = broadcast_if_small(severity_limits.select(
         F.col("severity").alias("_sev"), F.col("display_order").alias("_order")))
     joined = df.join(limits, F.col("severity") == F.col("_sev"), "left")
     return joined.withColumns({

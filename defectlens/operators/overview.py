@@ -17,6 +17,7 @@ from defectlens.functions.text import browse_link, cut
 from defectlens.operators.enrich import business_age, rule_rows, with_severity_bucket
 from defectlens.operators.filters import open_bugs
 from defectlens.operators.ordering import with_position
+from defectlens.session import broadcast_if_small
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 
 KPI_COLUMNS = ("new_today", "new_yesterday", "resolved_overall", "resolved_today",
@@ -122,9 +123,10 @@ def aging_breaches(df: DataFrame, severity_limits: DataFrame,
                    rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Open bugs whose business age is strictly above their severity's limit.
 
-    The limits table is fixed configuration and is broadcast.
+    The limits table is fixed configuration and is broadcast after a bounded
+    size check.
     """
-    limits = F.broadcast(severity_limits.select("severity", "limit_bdays"))
+    limits = broadcast_if_small(severity_limits.select("severity", "limit_bdays"))
     bugs = open_bugs(df, rules).withColumn("bdays_open", business_age(F.col("created_date"), as_of))
     return (bugs.join(limits, "severity")
                 .filter(F.col("bdays_open") > F.col("limit_bdays"))

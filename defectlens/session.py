@@ -12,9 +12,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+# Row bound under which a lookup side is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
@@ -38,6 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The rows are counted with a limit, so the check never reads more than the
+    bound. A larger side is returned unmarked: Spark then plans a shuffle
+    join, which adaptive execution may still turn into a broadcast at run
+    time if the side proves small.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")

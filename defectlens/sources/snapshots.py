@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.session import cut_lineage, path_exists
+from defectlens.session import broadcast_if_small, cut_lineage, path_exists
 from defectlens.sources.tables import literal_table
 
 HISTORY_SCHEMA = "snapshot_date DATE, scope_id BIGINT, backlog BIGINT, written_at TIMESTAMP"
@@ -67,7 +67,7 @@ def upsert_days(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     new_rows = cut_lineage(new_rows.select("snapshot_date", "scope_id", "backlog", "written_at"))
     if path_exists(spark, path):
         days = new_rows.select("snapshot_date").distinct()
-        stored = load_history(spark, path).join(F.broadcast(days), "snapshot_date", "left_semi")
+        stored = load_history(spark, path).join(broadcast_if_small(days), "snapshot_date", "left_semi")
         kept = stored.join(new_rows.select("snapshot_date", "scope_id"),
                            ["snapshot_date", "scope_id"], "left_anti")
         merged = cut_lineage(kept.unionByName(new_rows))

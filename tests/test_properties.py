@@ -89,3 +89,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.daily_kpis(spark, sf001))
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "summary" not in read and "workstream" not in read and "created_date" in read
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from defectlens.session import broadcast_if_small
+    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
+        plain = big.join(broadcast_if_small(spark.range(0, 20).withColumnRenamed("id", "k"), max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+        assert plain.count() == 20
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
