@@ -571,15 +571,27 @@ def export_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | str
 
 def choose_extract(pages: DataFrame, as_of: dt.date | str) -> int:
     """The complete extract with the latest extract date not after ``as_of``
-    (ties to the larger id); no such extract is an error."""
+    (ties to the larger id); no such extract is an error.
+
+    Only the page ids, extract ids and landing times are read to order the
+    candidates; page bodies are parsed for the newest few candidates at a
+    time (the batch doubling when none is complete), so a daily run audits
+    about one extract, not the whole landed history.
+    """
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    audit = ingest.page_ingest_audit(pages).filter("complete").join(ingest.extract_dates(pages), "extract_id")
-    best = (audit.filter(F.col("extract_date") <= F.lit(day))
-            .orderBy(F.col("extract_date").desc(), F.col("extract_id").desc())
-            .select("extract_id").limit(1).collect())
-    if not best:
-        raise ValueError(f"no complete extract on or before {day}")
-    return int(best[0][0])
+    ordered = (ingest.extract_dates(pages).filter(F.col("extract_date") <= F.lit(day))
+               .orderBy(F.col("extract_date").desc(), F.col("extract_id").desc()))
+    seen, batch = 0, 4
+    while True:
+        ids = [r[0] for r in ordered.select("extract_id").limit(seen + batch).collect()][seen:]
+        if not ids:
+            raise ValueError(f"no complete extract on or before {day}")
+        audited = ingest.page_ingest_audit(pages.filter(F.col("extract_id").isin(ids))).filter("complete")
+        complete = {r[0] for r in audited.select("extract_id").collect()}
+        for extract_id in ids:
+            if extract_id in complete:
+                return int(extract_id)
+        seen, batch = seen + len(ids), batch * 2
 
 
 def run_daily(spark: SparkSession, data_dir: str, out_dir: str,

@@ -227,3 +227,20 @@ def test_backlog_stream_restart_counts_each_page_once(spark):
     streams.start_backlog_by_extract(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1).awaitTermination()
     got = rows_of(streams.read_backlog_by_extract(spark, f"{run}/out"))
     assert got == rows_of(ingest.backfill_backlog_history(spark.createDataFrame(rows, tables.ISSUE_PAGES_SCHEMA)))
+
+
+def test_choose_extract_skips_incomplete_newer_ones(spark):
+    # Made-up pages for the test: extracts 1..8 on consecutive days; only
+    # extracts 2 and 3 reach their last page, the newer ones stop early.
+    done = '{"isLast":true,"issues":[{"key":"QA-1","fields":{}}]}'
+    partial = '{"isLast":false,"nextPageToken":"t","issues":[{"key":"QA-1","fields":{}}]}'
+    rows = []
+    for eid in range(1, 9):
+        body = done if eid in (2, 3) else partial
+        rows.append((eid * 10, eid, 0, T(2024, 3, eid, 6), body))
+    rows.append((999, 3, 0, T(2024, 3, 3, 6), done))  # a copy with another page id, same page number
+    pages = spark.createDataFrame(rows, tables.ISSUE_PAGES_SCHEMA)
+    assert jobs.choose_extract(pages, "2024-03-31") == 3
+    assert jobs.choose_extract(pages, "2024-03-02") == 2
+    with pytest.raises(ValueError):
+        jobs.choose_extract(pages, "2024-03-01")
