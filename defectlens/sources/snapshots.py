@@ -16,6 +16,10 @@ from defectlens.sources.tables import literal_table
 
 HISTORY_SCHEMA = "snapshot_date DATE, scope_id BIGINT, backlog BIGINT, written_at TIMESTAMP"
 
+# Up to this many days written at once are listed as literals, so the read of
+# the stored history is pruned to their partitions.
+MAX_LISTED_DAYS = 1_000
+
 
 def last_write_per_day(writes: DataFrame) -> DataFrame:
     """One row per (scope_id, snapshot_date): the write with the greatest
@@ -60,14 +64,22 @@ def upsert_days(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     the store: each (scope, day) they hold is replaced or added; other scopes
     of those days and all other days stay.
 
-    Only the partitions of the days written are read and rewritten. The merged
+    Only the partitions of the days written are read (pruned by the listed
+    days) and rewritten. The merged
     days are checkpointed first, because a partition cannot be overwritten
     while the same job still reads it.
     """
     new_rows = cut_lineage(new_rows.select("snapshot_date", "scope_id", "backlog", "written_at"))
     if path_exists(spark, path):
         days = new_rows.select("snapshot_date").distinct()
-        stored = load_history(spark, path).join(broadcast_if_small(days), "snapshot_date", "left_semi")
+        listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
+        stored_writes = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+        if len(listed) <= MAX_LISTED_DAYS:
+            # Literal days prune the scan to their partitions.
+            stored_writes = stored_writes.filter(F.col("snapshot_date").isin(listed))
+        else:
+            stored_writes = stored_writes.join(broadcast_if_small(days), "snapshot_date", "left_semi")
+        stored = last_write_per_day(stored_writes)
         kept = stored.join(new_rows.select("snapshot_date", "scope_id"),
                            ["snapshot_date", "scope_id"], "left_anti")
         merged = cut_lineage(kept.unionByName(new_rows))
