@@ -36,10 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         return folder
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="defectlens-")
-    sc.setCheckpointDir(folder)
-    sc._conf.set(_CONF_KEY, folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="defectlens-"))
+    return sc.getCheckpointDir()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
