@@ -244,3 +244,21 @@ def test_choose_extract_skips_incomplete_newer_ones(spark):
     assert jobs.choose_extract(pages, "2024-03-02") == 2
     with pytest.raises(ValueError):
         jobs.choose_extract(pages, "2024-03-01")
+
+
+def test_stream_quarantines_broken_pages(spark):
+    # Made-up pages for the test: one good page, one truncated, one empty body.
+    good = '{"isLast":true,"issues":[{"key":"QA-1","fields":{"status":{"name":"Open"}}}]}'
+    ts = T(2024, 3, 14, 6)
+    rows = [{"page_id": 1, "extract_id": 7, "page_no": 0, "fetched_at": ts, "body": good},
+            {"page_id": 2, "extract_id": 7, "page_no": 1, "fetched_at": ts, "body": '{"isLast":true,"issues":[{"key"'},
+            {"page_id": 3, "extract_id": 7, "page_no": 2, "fetched_at": ts, "body": ""}]
+    schema = pa.schema([("page_id", pa.int64()), ("extract_id", pa.int64()), ("page_no", pa.int32()),
+                        ("fetched_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run = tempfile.mkdtemp(prefix="stream-")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{landing}/landed-000.parquet")
+    for q in streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt"):
+        q.awaitTermination()
+    assert {r.page_id for r in read_quarantine(spark, f"{run}/out/quarantine").collect()} == {2, 3}
+    assert [r.issue_key for r in spark.read.parquet(f"{run}/out/issues").collect()] == ["QA-1"]
