@@ -529,10 +529,8 @@ def stream_ingest_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     typed table the stream appended to."""
     run = new_run_dir(spark, "stream_ingest_issue_pages")
     source = stream_source_path(spark, tables.table_path(data_dir, "issue_pages"))
-    queries = streams.start_page_ingest(spark, source,
-                                        f"{run}/out", f"{run}/checkpoints", once=True, rules=RULES)
-    for q in queries:
-        q.awaitTermination()
+    streams.start_page_ingest(spark, source, f"{run}/out", f"{run}/checkpoint", once=True,
+                              rules=RULES).awaitTermination()
     return typed_ingested(spark.read.parquet(f"{run}/out/issues"))
 
 

@@ -3,12 +3,13 @@
 Landed pages arrive as files in a folder, in any order and hours apart. Two
 streaming jobs read them:
 
-* ``start_page_ingest`` appends the typed issue rows of each page exactly once
-  to a Parquet table partitioned by extract, and invalid pages to a
-  quarantine. Copies of a page are dropped by a streaming de-duplication on
-  ``page_id`` (its state is one id per landed page), the file sink commits each
-  micro-batch atomically through its metadata log, and the checkpoint records
-  progress, so a restart resumes without losing or repeating a page.
+* ``start_page_ingest`` writes the typed issue rows of each page exactly once
+  to a Parquet table partitioned by extract (and micro-batch), and invalid
+  pages to a quarantine. Copies of a page are dropped by a streaming
+  de-duplication on ``page_id`` (its state is one id per landed page); each
+  micro-batch is parsed once and overwrites only its own partitions, so a
+  replay after a failure repeats nothing, and the checkpoint records progress,
+  so a restart resumes without losing a page.
 * ``start_backlog_by_extract`` keeps per-extract backlog counts in streaming
   state and writes each micro-batch's updated counts to its own folder,
   keyed by batch id, so a replayed batch overwrites its own output;
@@ -43,21 +44,31 @@ def _trigger(writer, once: bool):
 
 def start_page_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                       once: bool = True, max_files_per_trigger: int | None = None,
-                      rules: ReportRules = DEFAULT_RULES) -> list[StreamingQuery]:
-    """Start the typed-row and quarantine streams; returns both queries."""
+                      rules: ReportRules = DEFAULT_RULES) -> StreamingQuery:
+    """Start the ingest stream; returns the query.
+
+    Each micro-batch of newly landed pages is parsed once and written twice:
+    typed rows to ``issues`` and invalid pages to ``quarantine``, both
+    partitioned by extract and micro-batch id. A micro-batch replayed after
+    a failure overwrites exactly its own partitions, so every page lands
+    once.
+    """
     parsed = parse_pages(landed_pages(spark, source, max_files_per_trigger))
-    rows = page_issue_rows(parsed, rules).select(*INGESTED_COLUMNS)
-    issues_q = _trigger(
-        rows.writeStream.format("parquet").partitionBy("extract_id")
-        .option("checkpointLocation", f"{checkpoint_dir}/issues").option("path", f"{out_dir}/issues"),
-        once).start()
-    bad = parse_pages(landed_pages(spark, source, max_files_per_trigger)).filter(~F.col("valid")).select(
-        "page_id", "extract_id", "page_no", "fetched_at")
-    quarantine_q = _trigger(
-        bad.writeStream.format("parquet").partitionBy("extract_id")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .option("path", f"{out_dir}/quarantine"), once).start()
-    return [issues_q, quarantine_q]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            tag = F.lit(batch_id).cast("long").alias("batch_id")
+            rows = page_issue_rows(batch, rules).select(*INGESTED_COLUMNS, tag)
+            bad = batch.filter(~F.col("valid")).select("page_id", "extract_id", "page_no", "fetched_at", tag)
+            for frame, name in ((rows, "issues"), (bad, "quarantine")):
+                (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("extract_id", "batch_id").parquet(f"{out_dir}/{name}"))
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, once).start()
 
 
 def _page_counts(issues: Column, rules: ReportRules) -> list[Column]:

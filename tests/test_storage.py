@@ -155,12 +155,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     run = tempfile.mkdtemp(prefix="stream-")
     half = len(rows) // 2
     _land(table, landing, [rows[:half][i::3] for i in range(3)])
-    for q in streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1):
-        q.awaitTermination()
+    streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1).awaitTermination()
     # Second arrival: empty files, the rest of the pages, and copies of pages already read.
     _land(table, landing, [[] for _ in range(3)] + [rows[half:][i::2] for i in range(2)] + [rows[:5]], first=3)
-    for q in streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=2):
-        q.awaitTermination()
+    streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt", max_files_per_trigger=2).awaitTermination()
     got = rows_of(spark.read.parquet(f"{run}/out/issues").select(
         F.col("extract_id").cast("long"), *[c for c in jobs.INGESTED if c != "extract_id"]))
     assert got == Counter(bf.ingested(rows))
@@ -258,7 +256,6 @@ def test_stream_quarantines_broken_pages(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     run = tempfile.mkdtemp(prefix="stream-")
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{landing}/landed-000.parquet")
-    for q in streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt"):
-        q.awaitTermination()
+    streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt").awaitTermination()
     assert {r.page_id for r in read_quarantine(spark, f"{run}/out/quarantine").collect()} == {2, 3}
     assert [r.issue_key for r in spark.read.parquet(f"{run}/out/issues").collect()] == ["QA-1"]
