@@ -259,3 +259,15 @@ def test_stream_quarantines_broken_pages(spark):
     streams.start_page_ingest(spark, landing, f"{run}/out", f"{run}/ckpt").awaitTermination()
     assert {r.page_id for r in read_quarantine(spark, f"{run}/out/quarantine").collect()} == {2, 3}
     assert [r.issue_key for r in spark.read.parquet(f"{run}/out/issues").collect()] == ["QA-1"]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_export_formats_publish_the_same_row_counts(spark, small, fmt):
+    issues, _ = jobs.scoped_issues(spark, small, 0)
+    limits, groups = tables.severity_limits(spark, small), tables.process_groups(spark, small)
+    as_parquet = rows_of(export_report(spark, issues, limits, groups, tempfile.mkdtemp(prefix="export-"),
+                                       "2024-03-14", 0))
+    out = tempfile.mkdtemp(prefix="export-")
+    other = rows_of(export_report(spark, issues, limits, groups, out, "2024-03-14", 0, fmt=fmt))
+    assert other == as_parquet
+    assert os.path.isdir(f"{out}/kpis/as_of=2024-03-14/scope_id=0")
