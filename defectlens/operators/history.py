@@ -78,3 +78,22 @@ def kpi_trends(issues: DataFrame, history: DataFrame, as_of: dt.date | str = DEF
     d = direction(F.col("current"), F.col("previous"))
     return long.select("metric", "current", "previous", d.alias("direction"),
                        verdict(d, F.col("up_good")).alias("verdict"))
+
+
+def scope_kpi_trends(scope_kpis: DataFrame, history: DataFrame,
+                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """``kpi_trends`` for every scope: three rows per scope from its headline
+    counts, the backlog against the scope's recorded value of ``as_of - 1``."""
+    yesterday = history.filter(F.col("snapshot_date") == F.date_sub(as_date_col(as_of), 1)).select(
+        "scope_id", F.col("backlog").alias("_recorded"))
+    rows = F.array(
+        F.struct(F.lit("new").alias("metric"), F.col("new_today").alias("current"),
+                 F.col("new_yesterday").alias("previous"), F.lit(False).alias("up_good")),
+        F.struct(F.lit("resolved").alias("metric"), F.col("resolved_today").alias("current"),
+                 F.col("resolved_yesterday").alias("previous"), F.lit(True).alias("up_good")),
+        F.struct(F.lit("backlog").alias("metric"), F.col("backlog_overall").alias("current"),
+                 F.col("_recorded").cast("long").alias("previous"), F.lit(False).alias("up_good")))
+    long = scope_kpis.join(yesterday, "scope_id", "left").select("scope_id", F.inline(rows))
+    d = direction(F.col("current"), F.col("previous"))
+    return long.select("scope_id", "metric", "current", "previous", d.alias("direction"),
+                       verdict(d, F.col("up_good")).alias("verdict"))

@@ -672,10 +672,28 @@ SELECT project, metric, issues, issues > 0 AND metric NOT IN ('change_requests',
 FROM c UNPIVOT (issues FOR metric IN (undated, overdue, change_requests, retest, pending_information, deferred))"""
 )
 
+SCOPE_KPI_TRENDS_SQL = (
+    _with(ISSUES_CTE, SCOPE_MEMBERSHIP_CTE, HISTORY_CTE) + f"""
+, k AS (SELECT s.scope_id, {KPI_SELECT.replace("count(*) FILTER", "count(m.scope_id) FILTER")}
+        FROM report_scopes s LEFT JOIN members m USING (scope_id) GROUP BY s.scope_id),
+l AS (
+  SELECT scope_id, 'new' AS metric, new_today AS current, new_yesterday AS previous, false AS up_good FROM k
+  UNION ALL SELECT scope_id, 'resolved', resolved_today, resolved_yesterday, true FROM k
+  UNION ALL SELECT k.scope_id, 'backlog', backlog_overall, h.backlog, false FROM k
+    LEFT JOIN history h ON h.scope_id = k.scope_id AND h.snapshot_date = DATE '2024-03-13')
+SELECT scope_id, metric, current, previous,
+  CASE WHEN previous IS NULL THEN 'none' WHEN current > previous THEN 'up'
+       WHEN current < previous THEN 'down' ELSE 'flat' END AS direction,
+  CASE WHEN previous IS NULL OR current = previous THEN 'neutral'
+       WHEN (current > previous) = up_good THEN 'good' ELSE 'bad' END AS verdict
+FROM l"""
+)
+
 
 def sql_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL stating its expected result."""
     return {
+        "scope_kpi_trends": SCOPE_KPI_TRENDS_SQL,
         "scope_workstream_options": SCOPE_WORKSTREAM_OPTIONS_SQL,
         "project_health_summary": PROJECT_HEALTH_SUMMARY_SQL,
         "prepare_issue_rows": PREPARE_ISSUE_ROWS_SQL,

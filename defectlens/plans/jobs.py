@@ -417,6 +417,13 @@ def kpi_trends(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAUL
                               as_of, 0, RULES)
 
 
+def scope_kpi_trends(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Direction and verdict of the headline counts for every saved scope."""
+    kpis = scope_reports.scope_daily_kpis(issues_with_org(spark, data_dir, as_of),
+                                          tables.report_scopes(spark, data_dir), as_of, RULES)
+    return history.scope_kpi_trends(kpis, snapshot_history(spark, data_dir), as_of)
+
+
 def _new_snapshot_rows(backlogs: DataFrame, as_of: dt.date | str) -> DataFrame:
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     return backlogs.select(F.lit(day).alias("snapshot_date"), "scope_id", "backlog",
