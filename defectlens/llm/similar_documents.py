@@ -170,9 +170,9 @@ class ShingleIndex:
         found = found[self.sizes[found] >= need]
         overlap = shared[found]
         for i in range(0, len(found), 4096):
-            wanted = (long[:, None] * len(self.sizes) + found[i:i + 4096]).ravel()
+            wanted = long[:, None] * len(self.sizes) + found[i:i + 4096]
             slot = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            overlap[i:i + 4096] += (self.keys[slot] == wanted).reshape(len(long), -1).sum(axis=0)
+            overlap[i:i + 4096] += (self.keys[slot] == wanted).sum(axis=0)
         union = len(query) + self.sizes[found] - overlap
         return found[100 * overlap >= PERCENT * union]
 
