@@ -44,7 +44,7 @@ SKETCH_BITS = 22
 #: Shingles whose count reaches the top of a byte are spread over this many keys.
 SALTS = 64
 
-#: Shingles searched together in one task (eight bytes each).
+#: Shingles searched together in one task.
 SHARD_SHINGLES = 1_000_000
 
 #: Cost of a binary probe against a merge step, as DivideSkip weighs them.
@@ -185,7 +185,7 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     A listed document that found no link to the first one is returned with a
     null partner; in a larger block it asks in the next pass.
     """
-    sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
+    sets = [s for part in in_parts(rows.text.tolist()) for s in shingle_sets(part)]
     docs, listed = rows.doc.to_numpy(), np.flatnonzero(rows.listed.to_numpy())
     index = ShingleIndex([sets[i] for i in listed])
     links: list[tuple[int, int | None]] = []
@@ -211,21 +211,17 @@ def _block_links(texts: DataFrame, profiles: DataFrame, edges: DataFrame) -> Dat
     plan = (sized.groupBy("block").agg(F.count(F.lit(1)).alias("members"),
                                        F.ceil(F.sum("n_shingles") / SHARD_SHINGLES).cast("int").alias("shards"))
             .join(centre, "block"))
-    placed = attach_groups(sized.select("doc", "block"), plan, "block", "members", sized.count())
+    placed = attach_groups(sized.select("doc", "n_shingles", "block"), plan, "block", "members", sized.count())
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([s.tobytes() for part in in_parts(batch.tolist()) for s in shingle_sets(part)], dtype=object)
-
-    members = stored(placed.join(texts, "doc").select("doc", "block", "shards", "centre", packed("text").alias("shingles"))
-                     .withColumn("shard", F.pmod(F.xxhash64("doc"), F.col("shards"))), "similar-sets")
+    # Texts travel instead of shingles: hashes are larger and do not compress.
+    members = stored(placed.join(texts, "doc").select("doc", "n_shingles", "block", "shards", "centre", "text")
+                     .withColumn("shard", F.pmod(F.xxhash64("doc"), F.col("shards"))), "similar-members")
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards").cast("long") - 1)).alias("shard")
-    fields = ["doc", "block", "shard", "shingles", "listed", "asks", "alone"]
+    fields = ["doc", "block", "shard", "text", "listed", "asks", "alone"]
     yes, no = F.lit(True), F.lit(False)
     listed = members.select("*", yes.alias("listed"), (F.col("doc") == F.col("centre")).alias("asks"),
                             (F.col("shards") == 1).alias("alone"))
-    guests = (members.filter("doc = centre").select("doc", "block", "shards", "shingles", F.col("shard").alias("home"), every_shard)
+    guests = (members.filter("doc = centre").select("doc", "block", "shards", "text", F.col("shard").alias("home"), every_shard)
               .filter("shard <> home").select("*", no.alias("listed"), yes.alias("asks"), no.alias("alone")))
     first = stored(listed.select(fields).union(guests.select(fields)).groupBy("block", "shard")
                    .applyInPandas(_search, "a long, b long"), "similar-links")
@@ -233,9 +229,9 @@ def _block_links(texts: DataFrame, profiles: DataFrame, edges: DataFrame) -> Dat
     # Blocks of several shards: what is outside the centre's group asks everywhere.
     rest = first.filter("b IS NULL").select(F.col("a").alias("doc"))
     asking = stored(members.join(rest, "doc", "left_semi"), "similar-rest")
-    rounds = asking.groupBy("block").agg(F.ceil(F.sum(F.length("shingles")) / (8 * SHARD_SHINGLES)).cast("long").alias("parts"))
+    rounds = asking.groupBy("block").agg(F.ceil(F.sum("n_shingles") / SHARD_SHINGLES).cast("long").alias("parts"))
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    fields = ["doc", "block", "shard", "part", "shingles", "listed", "asks", "alone"]
+    fields = ["doc", "block", "shard", "part", "text", "listed", "asks", "alone"]
     lists = (members.filter("shards > 1").join(F.broadcast(rounds), "block")
              .select("*", every_part, yes.alias("listed"), no.alias("asks"), no.alias("alone")))
     asks = (asking.drop("shard").join(F.broadcast(rounds), "block")
