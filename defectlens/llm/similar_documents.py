@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.llm.components import connected_components
@@ -56,86 +56,93 @@ def least_overlap(n: int) -> int:
     return -(-n * PERCENT // 100)
 
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
-    """Approximate number of documents per shingle hash, over all documents.
+def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Set size and digest of every document, and how frequent shingles are.
 
-    Every task counts its own shingles; the counts are added pairwise on the
-    executors, so the result has a fixed size however large the corpus is.
+    The frequencies are approximate numbers of documents per shingle hash, over
+    all documents. Every task counts its own shingles; the counts are added
+    pairwise on the executors, so they have a fixed size however large the
+    corpus is.
     """
     size = 1 << SKETCH_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, n = np.zeros(size, np.uint8), [], 0
 
         def add() -> None:
             seen = np.bincount(np.concatenate(waiting), minlength=size)
             np.minimum(seen + total, 255, out=total, casting="unsafe")
 
+        def rows(docs: pa.Array, sizes: list, keys: list, counts: bytes | None) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array([counts] * len(docs), pa.binary())],
+                ["doc", "n_shingles", "set_key", "counts"])
+
         for batch in batches:
+            done = 0
             for part in in_parts(batch.column(1).to_pylist()):
-                slots = np.concatenate(shingle_sets(part)) >> np.uint64(64 - SKETCH_BITS)
-                waiting.append(slots.astype(np.int32))
-                n += len(slots)
+                sets = shingle_sets(part)
+                yield rows(batch.column(0).slice(done, len(part)), [len(s) for s in sets],
+                           [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets], None)
+                done += len(part)
+                waiting.append((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
+                n += len(waiting[-1])
                 if n > size:
                     add()
                     waiting, n = [], 0
         if waiting:
             add()
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        yield rows(pa.array([None], pa.int64()), [None], [None], total.tobytes())
 
     def added(x: bytes, y: bytes) -> bytes:
         both = np.frombuffer(x, np.uint8).astype(np.uint16) + np.frombuffer(y, np.uint8)
         return np.minimum(both, 255).astype(np.uint8).tobytes()
 
-    counts = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: bytes(r.counts))
-    return np.frombuffer(counts.treeAggregate(bytes(size), added, added, depth=3), np.uint8)
+    found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, counts binary"), "similar-profiles")
+    counts = found.filter("counts IS NOT NULL").select("counts").rdd.map(lambda r: bytes(r.counts))
+    total = np.frombuffer(counts.treeAggregate(bytes(size), added, added, depth=3), np.uint8)
+    return found.filter("counts IS NULL").drop("counts"), total
 
 
-def _profiles(texts: DataFrame) -> DataFrame:
-    """Per document: set size, a digest of the set, and its rarest shingles.
+def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """The rarest shingles of every document that any similar one must share in part.
 
-    ``rare`` holds the rarest shingles as keys, ``common`` those of them that
-    the counts call frequent.
+    ``salt`` spreads a shingle that the counts call frequent over several keys;
+    it is null for the others.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(_frequencies(texts))
+    counts = texts.sparkSession.sparkContext.broadcast(frequencies)
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch.column(0), 0
+            docs, done = batch.column(0).to_numpy(zero_copy_only=False), 0
             for part in in_parts(batch.column(1).to_pylist()):
-                sizes, keys, rare, common = [], [], [], []
+                picked, often = [], []
                 for s in shingle_sets(part):
                     seen = counts.value[s >> np.uint64(64 - SKETCH_BITS)]
                     order = np.lexsort((s, seen))[:len(s) - least_overlap(len(s)) + 1] if len(s) else []
-                    sizes.append(len(s))
-                    keys.append(hashlib.md5(s.tobytes()).digest() if len(s) else None)
-                    often = seen[order] == 255
-                    rare.append(s[order][~often].view(np.int64))
-                    common.append(s[order][often].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(done, len(part)), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(rare, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))],
-                    ["doc", "n_shingles", "set_key", "rare", "common"])
+                    picked.append(s[order])
+                    often.append(seen[order] == 255)
+                owner = np.repeat(docs[done:done + len(part)], [len(x) for x in picked]).astype(np.int64)
                 done += len(part)
+                salt = pa.array((owner % SALTS).astype(np.int32), mask=~np.concatenate(often).astype(bool))
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(picked).view(np.int64)), salt],
+                                                 ["doc", "shingle", "salt"])
 
-    return stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, rare array<long>, common array<long>"),
-                  "similar-profiles")
+    return texts.filter("doc IS NOT NULL").mapInArrow(rare, "doc long, shingle long, salt int")
 
 
-def _star_edges(profiles: DataFrame) -> DataFrame:
-    """Edges from each document to the smallest one with the same rare shingle."""
-    from pyspark.sql import Window
+def _star_edges(rare: DataFrame) -> DataFrame:
+    """Edges from each document to the smallest one with the same rare shingle.
 
-    rare = profiles.select("doc", F.explode("rare").alias("shingle"))
-    stars = rare.select(F.col("doc").alias("a"), F.min("doc").over(Window.partitionBy("shingle")).alias("b"))
-    # A frequent shingle is first handled within each of its salted parts, then
-    # the smallest documents of the parts are connected.
-    common = profiles.select("doc", F.explode("common").alias("shingle"),
-                             F.pmod(F.xxhash64("doc"), F.lit(SALTS)).alias("salt"))
-    parts = Window.partitionBy("shingle", "salt")
-    salted = common.select("shingle", F.col("doc").alias("a"), F.min("doc").over(parts).alias("b"))
-    heads = salted.filter("a = b").select("shingle", "a", F.min("a").over(Window.partitionBy("shingle")).alias("b"))
-    return stars.union(salted.select("a", "b")).union(heads.select("a", "b")).filter("a <> b").distinct()
+    A frequent shingle is first handled within each of its salted parts; then
+    the smallest documents of the parts are connected.
+    """
+    key = F.when(F.col("salt").isNull(), F.col("shingle")).otherwise(F.xxhash64("shingle", "salt"))
+    stars = stored(rare.select("doc", key.alias("key"), F.when(F.col("salt").isNotNull(), F.col("shingle")).alias("frequent"))
+                   .withColumn("first", F.min("doc").over(Window.partitionBy("key")))
+                   .filter("doc <> first OR frequent IS NOT NULL").select("doc", "first", "frequent").distinct(), "similar-stars")
+    heads = (stars.filter("doc = first").select("doc", F.min("doc").over(Window.partitionBy("frequent")).alias("first")))
+    return stars.select("doc", "first").union(heads).filter("doc <> first").distinct().toDF("a", "b")
 
 
 class ShingleIndex:
@@ -206,11 +213,13 @@ def _block_links(texts: DataFrame, profiles: DataFrame, edges: DataFrame) -> Dat
     """All links that connect the documents of each block."""
     blocks = connected_components(edges).select(F.col("node").alias("doc"), F.col("component").alias("block"))
     sized = stored(profiles.select("doc", "n_shingles").join(blocks, "doc"), "similar-blocks")
-    centre = (edges.groupBy("b").count().join(blocks, F.col("b") == F.col("doc"))
-              .groupBy("block").agg(F.max_by("b", F.struct("count", "b")).alias("centre")))
-    plan = (sized.groupBy("block").agg(F.count(F.lit(1)).alias("members"),
+    # The document that most others were chained to is compared with all first.
+    centre = (edges.groupBy("b").count().join(sized, F.col("b") == F.col("doc"))
+              .groupBy("block").agg(F.max_by("doc", F.struct("count", "doc")).alias("most_chained")))
+    plan = (sized.groupBy("block").agg(F.count(F.lit(1)).alias("members"), F.min("doc").alias("smallest"),
                                        F.ceil(F.sum("n_shingles") / SHARD_SHINGLES).cast("int").alias("shards"))
-            .join(centre, "block"))
+            .join(centre, "block", "left")
+            .select("block", "members", "shards", F.coalesce("most_chained", "smallest").alias("centre")))
     placed = attach_groups(sized.select("doc", "n_shingles", "block"), plan, "block", "members", sized.count())
 
     # Texts travel instead of shingles: hashes are larger and do not compress.
@@ -256,12 +265,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal sets are searched once. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    profiles = _profiles(texts)
+    profiles, frequencies = _profiles(texts)
     sets = (profiles.filter("set_key IS NOT NULL AND doc IS NOT NULL").groupBy("set_key")
             .agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies")))
     firsts = stored(sets, "similar-copies")
     distinct_sets = profiles.join(firsts.select(F.col("first_doc").alias("doc")), "doc", "left_semi")
-    edges = stored(_star_edges(distinct_sets), "similar-edges")
+    edges = stored(_star_edges(_rare_shingles(texts, frequencies)), "similar-edges")
     found = connected_components(_block_links(texts, distinct_sets, edges))
     groups = firsts.join(found, F.col("first_doc") == F.col("node"), "left").select(
         "set_key", "copies", F.coalesce("component", "first_doc").alias("component_id"))
