@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm import byte_bpe, exact_dedup, line_quality, similar_documents, source_mixing
+from defectlens.llm import (byte_bpe, exact_dedup, line_quality, nearest_vectors, secret_scan, similar_documents,
+                            source_mixing)
 from defectlens.sources.tables import table_path
 
 #: A document counts as good from this score on.
@@ -79,3 +80,23 @@ def balanced_mixture(docs: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its weight and chance in a balanced mixture."""
     return balanced_mixture(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding."""
+    rows = _table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest_neighbours(rows, rows.filter(F.col("vec_id") % 100 == 0))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the base kinds, and all spans."""
+    found = secret_scan.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
