@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm import (byte_bpe, exact_dedup, line_quality, nearest_vectors, secret_scan, similar_documents,
-                            source_mixing)
+from defectlens.llm import (byte_bpe, exact_dedup, line_quality, nearest_vectors, repeated_passages, secret_scan,
+                            similar_documents, source_mixing)
 from defectlens.sources.tables import table_path
 
 #: A document counts as good from this score on.
@@ -100,3 +100,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated passages takes from every document."""
+    found = repeated_passages.without_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
