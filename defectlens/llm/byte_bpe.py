@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MATRIX_BYTES = 256
 
 #: Words and pieces that a worker remembers before it starts afresh.
-MEMORY_PIECES = 800_000
+MEMORY_PIECES = 250_000
 
 #: A space before more white space. Elsewhere every space begins a new piece.
 _SPACE_RUN = regex.compile(r" (?:\s|\Z)")
@@ -80,14 +81,19 @@ class BytePairCoder:
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {i: b for b, i in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = [((ranks[t[:k]] << 32) | ranks[t[k:]], r) for t, r in ranks.items()
-                 for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        table = np.array(pairs, np.int64).reshape(-1, 2)
-        self.pairs = PairTable(table[:, 0], table[:, 1])
         self.known: dict[str, bytes] = {}  # pieces
         self.words: dict[str, bytes] = {}  # what follows a space, up to the next one
         self.by_word = pattern == SPLIT_PATTERN
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        """All pairs of tokens that join to a token; only encoding needs them."""
+        ranks = self.ranks
+        flat = (x for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
+                for x in ((ranks[t[:k]] << 32) | ranks[t[k:]], r))
+        table = np.fromiter(flat, np.int64).reshape(-1, 2)
+        return PairTable(table[:, 0], table[:, 1])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers.
 
@@ -269,7 +275,7 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "toke
     return docs.withColumn(out_col, decoded.asNondeterministic()(F.col(ids_col)))
 
 
-def _in_parts(encode, texts: list[str], chars: int = 4_000_000) -> list[bytes]:
+def _in_parts(encode, texts: list[str], chars: int = 1_000_000) -> list[bytes]:
     """Encodes a batch a few megabytes at a time, so that memory stays bounded."""
     out, part, size = [], [], 0
     for t in texts:
