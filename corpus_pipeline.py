@@ -46,7 +46,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     decode to the text.
     """
     ranks = queries.vocabulary(spark)
-    coded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
+    coded = byte_bpe.encode_and_decode(docs, ranks)
     return coded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                         (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"))
 

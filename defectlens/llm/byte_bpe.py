@@ -275,6 +275,22 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "toke
     return docs.withColumn(out_col, decoded.asNondeterministic()(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids",
+                      decoded_col: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_texts`` followed by ``decode_tokens``, in one pass over the texts."""
+    shared = _Shared(docs.sparkSession, ranks)
+
+    @F.pandas_udf("struct<ids binary, decoded binary>")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = _coder(shared, pattern)
+        for texts in batches:
+            ids = _in_parts(coder.encode, texts.fillna("").tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(x) for x in ids]})
+
+    both = docs.withColumn("_coded", coded.asNondeterministic()(F.col(text_col)))
+    return both.withColumns({ids_col: F.col("_coded.ids"), decoded_col: F.col("_coded.decoded")}).drop("_coded")
+
+
 def _in_parts(encode, texts: list[str], chars: int = 1_000_000) -> list[bytes]:
     """Encodes a batch a few megabytes at a time, so that memory stays bounded."""
     out, part, size = [], [], 0

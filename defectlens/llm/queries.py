@@ -34,8 +34,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ``TOKENIZER_DIR`` names.
     """
     ranks = vocabulary(spark, tokenizer_dir)
-    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.decode_tokens(encoded, ranks)
+    decoded = byte_bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
