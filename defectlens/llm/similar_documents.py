@@ -194,6 +194,8 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     """
     sets = [s for part in in_parts(rows.text.tolist()) for s in shingle_sets(part)]
     docs, listed = rows.doc.to_numpy(), np.flatnonzero(rows.listed.to_numpy())
+    if not len(listed):  # by chance, no document of the block fell into this shard
+        return pd.DataFrame({"a": [], "b": []}, dtype="Int64")
     index = ShingleIndex([sets[i] for i in listed])
     links: list[tuple[int, int | None]] = []
     linked = np.zeros(len(listed), bool)
