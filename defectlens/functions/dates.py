@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A Monday; business-day counts are measured from it.
 _EPOCH_MONDAY = "1970-01-05"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def as_date_col(value: dt.date | str | Column) -> Column:

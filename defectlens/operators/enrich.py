@@ -1,9 +1,8 @@
 """Derived columns of the issue table: organisation, group, severity, ages, links.
 
 The rule tables (severity limits, process groups, organisation prefixes) are
-fixed configuration of a deployment with a handful of rows each. Equality
-lookups join them by broadcast; the organisation prefix rule, which is not an
-equality, is compiled into one ``CASE`` expression.
+fixed configuration of a deployment with a handful of rows each, and are joined;
+organisations meet their prefix rule through the prefixes of each distinct name.
 """
 
 from __future__ import annotations
@@ -18,40 +17,46 @@ from defectlens.functions.text import browse_link, cut, link_text
 from defectlens.session import broadcast_if_small
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 
-# Upper bound on the rows of a rule table compiled into an expression.
+
+# Upper bound on the severities of a deployment, whose list reports are built from.
 MAX_RULE_ROWS = 10_000
 
 
 def rule_rows(rules_df: DataFrame, *cols: str) -> list[tuple]:
-    """The rows of a small rule table, checked to hold at most ``MAX_RULE_ROWS``."""
+    """The rows of the severity table, checked to hold at most ``MAX_RULE_ROWS``."""
     rows = rules_df.select(*cols).limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
         raise ValueError(f"rule table has more than {MAX_RULE_ROWS} rows")
     return [tuple(r) for r in rows]
 
 
-def org_display_expr(org: Column, org_rules: DataFrame, missing: str = "Unassigned") -> Column:
-    """The display organisation of ``org``.
+def org_names(orgs: DataFrame, org_rules: DataFrame) -> DataFrame:
+    """The display name of every organisation in ``orgs`` (column ``org``) that a rule covers.
 
-    The display name of the rule whose prefix starts ``org`` in lower case
-    (the longest prefix when several match); otherwise ``org`` unchanged, with
-    no trimming. NULL is the missing label first.
+    Each distinct name is joined to the rules on all of its prefixes in lower
+    case; the longest one that is a rule counts. Rules equal but for case count
+    as one, the first by prefix.
     """
-    org = F.coalesce(org, F.lit(missing))
-    rules = [(p, d) for p, d in rule_rows(org_rules, "prefix", "display_name") if p is not None]
-    rules.sort(key=lambda r: (-len(r[0]), r[0]))
-    lowered = F.lower(org)
-    expr = None
-    for prefix, display in rules:
-        cond = lowered.startswith(prefix.lower())
-        expr = F.when(cond, F.lit(display)) if expr is None else expr.when(cond, F.lit(display))
-    return org if expr is None else expr.otherwise(org)
+    prefixes = (org_rules.filter("prefix IS NOT NULL").groupBy(F.lower("prefix").alias("_prefix"))
+                .agg(F.min_by("display_name", "prefix").alias("_display")))
+    length = F.explode(F.sequence(F.lit(0), F.length(F.lower("org"))))
+    return (orgs.distinct().select("org", length.alias("_length"))
+            .withColumn("_prefix", F.substring(F.lower("org"), F.lit(1), F.col("_length")))
+            .join(prefixes, "_prefix").groupBy("org")
+            .agg(F.max_by("_display", "_length").alias("_display")))
 
 
 def normalize_org(df: DataFrame, org_rules: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``org_display``: organisation names folded by prefix into one name."""
-    return df.withColumn("org_display",
-                         org_display_expr(F.col("responsible_org"), org_rules, rules.missing_label))
+    """Add ``org_display``: organisation names folded by prefix into one name.
+
+    A name that no rule's prefix starts, in any case, stays as it is, without
+    trimming; NULL is the missing label first.
+    """
+    org = F.coalesce(F.col("responsible_org"), F.lit(rules.missing_label))
+    names = broadcast_if_small(org_names(df.select(org.alias("org")), org_rules)
+                               .select(F.col("org").alias("_org"), "_display"))
+    return (df.join(names, org == F.col("_org"), "left")
+            .withColumn("org_display", F.coalesce(F.col("_display"), org)).drop("_org", "_display"))
 
 
 def with_process_group(df: DataFrame, process_groups: DataFrame,

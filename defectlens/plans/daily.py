@@ -61,12 +61,11 @@ def export_report(spark: SparkSession, issues: DataFrame, severity_limits: DataF
     tables = report_tables(shared, severity_limits, process_groups, day, rules)
     counts = []
     for name in REPORT_TABLES:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (tables[name].withColumns({"as_of": F.lit(day), "scope_id": F.lit(scope_id).cast("long")})
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .option("header", True).partitionBy("as_of", "scope_id").format(fmt).save(path))
-        written = spark.read.format(fmt).option("header", True).load(path).filter(
-            (F.col("as_of") == F.lit(day)) & (F.col("scope_id") == scope_id))
+        # Each day and scope has its own folder, so that an empty report
+        # replaces an earlier one too.
+        path = f"{out_dir.rstrip('/')}/{name}/as_of={day}/scope_id={scope_id}"
+        tables[name].write.mode("overwrite").option("header", True).format(fmt).save(path)
+        written = spark.read.schema(tables[name].schema).format(fmt).option("header", True).load(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(day).alias("as_of"),
             F.lit(scope_id).cast("long").alias("scope_id"), "row_count"))

@@ -24,7 +24,7 @@ from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES
 from defectlens.sources import tables
 from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, typed_ingested
 from defectlens.streaming import pages as streams
-from defectlens.sources.snapshots import last_write_per_day, load_history, seed_history, upsert_days
+from defectlens.sources.snapshots import empty_history, last_write_per_day, load_history, seed_history, upsert_days
 
 RULES = DEFAULT_RULES
 INGESTED = INGESTED_COLUMNS
@@ -51,7 +51,12 @@ def scoped_issues(spark: SparkSession, data_dir: str, scope_id: int = 0,
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded backlog history: the last write of each scope and day."""
+    """The recorded backlog history: the last write of each scope and day.
+
+    Zero rows when none is recorded yet; a history that cannot be read raises.
+    """
+    if not path_exists(spark, tables.table_path(data_dir, "backlog_snapshots")):
+        return empty_history(spark)
     return last_write_per_day(tables.backlog_snapshots(spark, data_dir))
 
 
@@ -486,8 +491,18 @@ def write_ingested(pages: DataFrame, out_dir: str) -> None:
 
     Each body is parsed once: the parsed pages (without their bodies) are
     checkpointed in the shared folder and both tables are written from them.
+    Where an extract has no rows for a table any more, its earlier partition is
+    replaced by an empty one.
     """
     parsed = cut_lineage(parse_pages(pages))
+    extracts = [r.extract_id for r in parsed.select("extract_id").distinct().toLocalIterator()]
+    earlier = [(name, x) for name in ("issues", "quarantine") if path_exists(spark := pages.sparkSession, f"{out_dir}/{name}")
+               for x in extracts if path_exists(spark, f"{out_dir}/{name}/extract_id={x}")]
+    for name, x in earlier:
+        path = f"{out_dir}/{name}/extract_id={x}"
+        schema = spark.read.parquet(path).schema
+        literal_empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        literal_empty.write.mode("overwrite").parquet(path)
     (ingest.ingest_parsed(parsed, RULES).select(*INGESTED_COLUMNS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("extract_id")
         .parquet(f"{out_dir}/issues"))

@@ -19,7 +19,8 @@ from defectlens.settings import DEFAULT_RULES, STANDARD_LABEL_FIELDS, ReportRule
 
 PAGE_SCHEMA = ("struct<isLast: variant, nextPageToken: variant, issues: variant, "
                "_corrupt_record: string>")
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 INGESTED_COLUMNS = (
     "extract_id", "page_id", "issue_key", "summary", "assignee", "priority", "status", "issue_type",

@@ -18,7 +18,7 @@ CUSTOM = [("customfield_10173", "workstream"), ("customfield_10112", "defect_typ
 STANDARD = [("assignee", "assignee"), ("priority", "priority"), ("status", "status"),
             ("issuetype", "issue_type")]
 INACTIVE = {"Closed", "Rejected", "Cancelled", "Deferred"}
-_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 
 
 def text(v) -> str | None:
