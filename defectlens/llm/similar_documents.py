@@ -45,7 +45,7 @@ SKETCH_BITS = 22
 SALTS = 64
 
 #: Shingles searched together in one task.
-SHARD_SHINGLES = 1_000_000
+SHARD_SHINGLES = 2_000_000
 
 #: Cost of a binary probe against a merge step, as DivideSkip weighs them.
 PROBE_COST = 0.01
