@@ -24,8 +24,8 @@ def text_form(text: Column) -> Column:
 def _tempered(cells: DataFrame, column: str, exponent: float) -> DataFrame:
     """Each value's share of all tokens, raised to ``exponent`` and normalised."""
     shares = cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("_raised"))
-    return shares.crossJoin(F.broadcast(shares.agg(F.sum("_raised").alias("_sum")))).select(
-        F.col(column).alias("_value"), (F.col("_raised") / F.col("_sum")).alias("_target"))
+    total = shares.agg(F.sum("_raised")).scalar()
+    return shares.select(F.col(column).alias("_value"), (F.col("_raised") / total).alias("_target"))
 
 
 def raked_weights(cells: DataFrame, margins: Sequence[str], exponent: float = 0.7,
