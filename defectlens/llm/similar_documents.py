@@ -4,9 +4,10 @@ The join asks, for a document of n shingles, which others hold at least
 ``0.75 n`` of them (a T-occurrence search over inverted lists). It runs in
 three steps:
 
-1. A similar pair shares one of the ``n - 0.75 n + 1`` rarest shingles of each
-   side. Documents are chained to the smallest one with the same rare shingle,
-   and the connected blocks hold every similar pair.
+1. A similar pair shares at least ``k`` of the ``n - 0.75 n + k`` rarest
+   shingles of each side. Documents that share fewer with all others together
+   drop out. Of the rest, those that meet in ``k`` short lists, or in one long
+   list, are chained, and the connected blocks hold every similar pair.
 2. Each block is searched with DivideSkip: short inverted lists are merged by
    counting, the longest ones are only probed by binary search for documents
    that can still reach the overlap.
@@ -37,13 +38,20 @@ from defectlens.llm.words import in_parts, shingle_sets
 #: Similar: intersection / union of the shingle sets is at least this many percent.
 PERCENT = 75
 
-#: Shingle counts are kept in ``2 ** SKETCH_BITS`` saturating bytes. They only
-#: order shingles from rare to frequent; any order gives the same pairs.
+#: Shingles are counted in ``2 ** SKETCH_BITS`` buckets. The counts only order
+#: shingles from rare to frequent; any order gives the same pairs.
 SKETCH_BITS = 22
 
-#: Shingles whose count reaches the top of a byte are spread over this many keys.
+#: Shingles of the highest frequency level are spread over this many keys.
 SALTS = 64
 
+#: Similar documents share one more rare shingle for each so many that they have.
+SHINGLES_PER_MATCH = 15
+
+#: Up to this length, every two documents of an inverted list are counted as a
+#: pair; those of a longer list are chained to its smallest document instead.
+SHORT_LIST = 16
+
 #: Shingles searched together in one task.
 SHARD_SHINGLES = 2_000_000
 
@@ -56,13 +64,28 @@ def least_overlap(n: int) -> int:
     return -(-n * PERCENT // 100)
 
 
+def rare_matches(n: int) -> int:
+    """Rare shingles that a document of ``n`` shares with a similar one that is not smaller."""
+    return 1 + n // SHINGLES_PER_MATCH
+
+
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """How far each bucket's count lies above that of a bucket of rare shingles.
+
+    Every bucket holds many rare shingles in a large corpus. Levels are therefore
+    in units of the spread that those cause, from 0 to 255.
+    """
+    usual = counts.mean()
+    spread = math.sqrt(usual)
+    return np.clip((counts - usual - 2 * spread) / (1 + spread), 0, 255).astype(np.uint8)
+
+
 def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and digest of every document, and how frequent shingles are.
 
-    The frequencies are approximate numbers of documents per shingle hash, over
-    all documents. Every task counts its own shingles; the counts are added
-    pairwise on the executors, so they have a fixed size however large the
-    corpus is.
+    The frequencies are levels per bucket of shingle hashes, over all documents.
+    Every task counts its own shingles; the counts are added pairwise on the
+    executors, so they have a fixed size however large the corpus is.
     """
     size = 1 << SKETCH_BITS
 
@@ -95,53 +118,90 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
         yield rows(pa.array([None], pa.int64()), [None], [None], total.tobytes())
 
     def added(x: bytes, y: bytes) -> bytes:
-        both = np.frombuffer(x, np.uint8).astype(np.uint16) + np.frombuffer(y, np.uint8)
-        return np.minimum(both, 255).astype(np.uint8).tobytes()
+        return (np.frombuffer(x, np.uint64) + np.frombuffer(y, np.uint64)).tobytes()
+
+    def count(x: bytes, y: bytes) -> bytes:
+        return (np.frombuffer(x, np.uint64) + np.frombuffer(y, np.uint8)).tobytes()
 
     found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, counts binary"), "similar-profiles")
     counts = found.filter("counts IS NOT NULL").select("counts").rdd.map(lambda r: bytes(r.counts))
-    total = np.frombuffer(counts.treeAggregate(bytes(size), added, added, depth=3), np.uint8)
-    return found.filter("counts IS NULL").drop("counts"), total
+    total = np.frombuffer(counts.treeAggregate(bytes(8 * size), count, added, depth=3), np.uint64)
+    return found.filter("counts IS NULL").drop("counts"), frequency_levels(total.astype(np.float64))
 
 
 def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """The rarest shingles of every document that any similar one must share in part.
+    """The rarest shingles of every document.
 
-    ``salt`` spreads a shingle that the counts call frequent over several keys;
-    it is null for the others.
+    It shares ``need`` of them with each similar one, even with the smallest.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(frequencies)
+    levels = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, done = batch.column(0).to_numpy(zero_copy_only=False), 0
             for part in in_parts(batch.column(1).to_pylist()):
-                picked, often = [], []
+                picked, often, need = [], [], []
                 for s in shingle_sets(part):
-                    seen = counts.value[s >> np.uint64(64 - SKETCH_BITS)]
-                    order = np.lexsort((s, seen))[:len(s) - least_overlap(len(s)) + 1] if len(s) else []
+                    level = levels.value[s >> np.uint64(64 - SKETCH_BITS)]
+                    n = len(s) and len(s) - least_overlap(len(s)) + rare_matches(len(s))
+                    order = np.lexsort((s, level))[:n]
                     picked.append(s[order])
-                    often.append(seen[order] == 255)
-                owner = np.repeat(docs[done:done + len(part)], [len(x) for x in picked]).astype(np.int64)
+                    often.append(level[order] == 255)
+                    need.append(rare_matches(least_overlap(len(s))))
+                lengths = [len(x) for x in picked]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(docs[done:done + len(part)], lengths).astype(np.int64)),
+                     pa.array(np.concatenate(picked).view(np.int64)),
+                     pa.array(np.repeat(need, lengths).astype(np.int32)), pa.array(np.concatenate(often))],
+                    ["doc", "shingle", "need", "frequent"])
                 done += len(part)
-                salt = pa.array((owner % SALTS).astype(np.int32), mask=~np.concatenate(often).astype(bool))
-                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(picked).view(np.int64)), salt],
-                                                 ["doc", "shingle", "salt"])
 
-    return texts.filter("doc IS NOT NULL").mapInArrow(rare, "doc long, shingle long, salt int")
+    return texts.filter("doc IS NOT NULL").mapInArrow(rare, "doc long, shingle long, need int, frequent boolean")
+
+
+def _shared_shingles(rare: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rare shingles that also occur elsewhere, for documents with enough of them.
+
+    Only documents in ``wanted`` (column ``doc``) are kept. A frequent shingle
+    needs no count, so its rows are spread evenly.
+    """
+    key = F.when(F.col("frequent"), F.xxhash64("shingle", "doc")).otherwise(F.col("shingle"))
+    shared = stored(rare.withColumn("key", key).withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key")))
+                    .filter("holders > 1 OR frequent").drop("key", "holders"), "similar-shared")
+    enough = shared.groupBy("doc").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("least")).filter("n >= least")
+    return stored(shared.join(enough.join(wanted, "doc", "left_semi").select("doc"), "doc", "left_semi"), "similar-shared")
+
+
+def _list_edges(shared: DataFrame) -> DataFrame:
+    """Edges between documents that meet in the lists of shingles that aren't frequent.
+
+    Two documents that meet only in short lists must do so ``need`` times.
+    """
+    def edge(a, b, need):
+        return F.struct(a.alias("a"), b.alias("b"), need.alias("need"))
+
+    docs = F.col("docs")
+    pairs = F.flatten(F.transform(docs, lambda x: F.transform(
+        F.filter(docs, lambda y: y.doc < x.doc), lambda y: edge(x.doc, y.doc, F.least(x.need, y.need)))))
+    chain = F.transform(docs, lambda x: edge(x.doc, F.array_min(docs).doc, F.lit(1)))
+    lists = (shared.filter("NOT frequent").groupBy("shingle").agg(F.collect_list(F.struct("doc", "need")).alias("docs"))
+             .filter(F.size("docs") > 1))
+    return (lists.select(F.explode(F.when(F.size("docs") <= SHORT_LIST, pairs).otherwise(chain)).alias("e")).select("e.*")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("need").alias("need"))
+            .filter("met >= need AND a <> b").select("a", "b"))
 
 
-def _star_edges(rare: DataFrame) -> DataFrame:
-    """Edges from each document to the smallest one with the same rare shingle.
+def _frequent_edges(shared: DataFrame) -> DataFrame:
+    """Edges from each document to the smallest one with the same frequent shingle.
 
-    A frequent shingle is first handled within each of its salted parts; then
-    the smallest documents of the parts are connected.
+    The shingle is first handled within each of its salted parts; then the
+    smallest documents of the parts are connected.
     """
-    key = F.when(F.col("salt").isNull(), F.col("shingle")).otherwise(F.xxhash64("shingle", "salt"))
-    stars = stored(rare.select("doc", key.alias("key"), F.when(F.col("salt").isNotNull(), F.col("shingle")).alias("frequent"))
-                   .withColumn("first", F.min("doc").over(Window.partitionBy("key")))
-                   .filter("doc <> first OR frequent IS NOT NULL").select("doc", "first", "frequent").distinct(), "similar-stars")
-    heads = (stars.filter("doc = first").select("doc", F.min("doc").over(Window.partitionBy("frequent")).alias("first")))
+    salted = shared.filter("frequent").select("doc", "shingle", F.pmod("doc", F.lit(SALTS)).alias("salt"))
+    stars = stored(salted.withColumn("first", F.min("doc").over(Window.partitionBy("shingle", "salt")))
+                   .select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("shingle")).alias("shingle")).distinct(),
+                   "similar-stars")
+    heads = stars.filter("doc = first").select("doc", F.min("doc").over(Window.partitionBy("shingle")).alias("first"))
     return stars.select("doc", "first").union(heads).filter("doc <> first").distinct().toDF("a", "b")
 
 
@@ -272,7 +332,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies")))
     firsts = stored(sets, "similar-copies")
     distinct_sets = profiles.join(firsts.select(F.col("first_doc").alias("doc")), "doc", "left_semi")
-    edges = stored(_star_edges(_rare_shingles(texts, frequencies)), "similar-edges")
+    shared = _shared_shingles(_rare_shingles(texts, frequencies), firsts.select(F.col("first_doc").alias("doc")))
+    edges = stored(_list_edges(shared).union(_frequent_edges(shared)).distinct(), "similar-edges")
     found = connected_components(_block_links(texts, distinct_sets, edges))
     groups = firsts.join(found, F.col("first_doc") == F.col("node"), "left").select(
         "set_key", "copies", F.coalesce("component", "first_doc").alias("component_id"))
