@@ -52,6 +52,10 @@ SHINGLES_PER_MATCH = 15
 #: pair; those of a longer list are chained to its smallest document instead.
 SHORT_LIST = 16
 
+#: Texts that are surely not searched are left out of the shuffle by a table of
+#: hashed document ids, which has at most so many rows.
+ID_SLOTS = 1 << 20
+
 #: Shingles searched together in one task.
 SHARD_SHINGLES = 2_000_000
 
@@ -75,7 +79,7 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     Every bucket holds many rare shingles in a large corpus. Levels are therefore
     in units of the spread that those cause, from 0 to 255.
     """
-    usual = counts.mean()
+    usual = counts.mean(dtype=np.float64)
     spread = math.sqrt(usual)
     return np.clip((counts - usual - 2 * spread) / (1 + spread), 0, 255).astype(np.uint8)
 
@@ -118,15 +122,15 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
         yield rows(pa.array([None], pa.int64()), [None], [None], total.tobytes())
 
     def added(x: bytes, y: bytes) -> bytes:
-        return (np.frombuffer(x, np.uint64) + np.frombuffer(y, np.uint64)).tobytes()
+        return (np.frombuffer(x, np.float32) + np.frombuffer(y, np.float32)).tobytes()
 
     def count(x: bytes, y: bytes) -> bytes:
-        return (np.frombuffer(x, np.uint64) + np.frombuffer(y, np.uint8)).tobytes()
+        return (np.frombuffer(x, np.float32) + np.frombuffer(y, np.uint8).astype(np.float32)).tobytes()
 
     found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, counts binary"), "similar-profiles")
     counts = found.filter("counts IS NOT NULL").select("counts").rdd.map(lambda r: bytes(r.counts))
-    total = np.frombuffer(counts.treeAggregate(bytes(8 * size), count, added, depth=3), np.uint64)
-    return found.filter("counts IS NULL").drop("counts"), frequency_levels(total.astype(np.float64))
+    total = np.frombuffer(counts.treeAggregate(bytes(4 * size), count, added, depth=3), np.float32)
+    return found.filter("counts IS NULL").drop("counts"), frequency_levels(total)
 
 
 def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -151,7 +155,7 @@ def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 lengths = [len(x) for x in picked]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(docs[done:done + len(part)], lengths).astype(np.int64)),
-                     pa.array(np.concatenate(picked).view(np.int64)),
+                     pa.array((np.concatenate(picked) >> np.uint64(16)).view(np.int64)),  # 48 bits take less room
                      pa.array(np.repeat(need, lengths).astype(np.int32)), pa.array(np.concatenate(often))],
                     ["doc", "shingle", "need", "frequent"])
                 done += len(part)
@@ -165,9 +169,8 @@ def _shared_shingles(rare: DataFrame, wanted: DataFrame) -> DataFrame:
     Only documents in ``wanted`` (column ``doc``) are kept. A frequent shingle
     needs no count, so its rows are spread evenly.
     """
-    key = F.when(F.col("frequent"), F.xxhash64("shingle", "doc")).otherwise(F.col("shingle"))
-    shared = stored(rare.withColumn("key", key).withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key")))
-                    .filter("holders > 1 OR frequent").drop("key", "holders"), "similar-shared")
+    holders = F.count(F.lit(1)).over(Window.partitionBy("shingle", F.when(F.col("frequent"), F.col("doc"))))
+    shared = stored(rare.withColumn("holders", holders).filter("holders > 1 OR frequent").drop("holders"), "similar-shared")
     enough = shared.groupBy("doc").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("least")).filter("n >= least")
     return stored(shared.join(enough.join(wanted, "doc", "left_semi").select("doc"), "doc", "left_semi"), "similar-shared")
 
@@ -285,7 +288,10 @@ def _block_links(texts: DataFrame, profiles: DataFrame, edges: DataFrame) -> Dat
     placed = attach_groups(sized.select("doc", "n_shingles", "block"), plan, "block", "members", sized.count())
 
     # Texts travel instead of shingles: hashes are larger and do not compress.
-    members = stored(placed.join(texts, "doc").select("doc", "n_shingles", "block", "shards", "centre", "text")
+    slot = F.pmod(F.xxhash64("doc"), F.lit(ID_SLOTS))
+    slots = sized.select(slot.alias("slot")).distinct()
+    searched = texts.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+    members = stored(placed.join(searched, "doc").select("doc", "n_shingles", "block", "shards", "centre", "text")
                      .withColumn("shard", F.pmod(F.xxhash64("doc"), F.col("shards"))), "similar-members")
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards").cast("long") - 1)).alias("shard")
     fields = ["doc", "block", "shard", "text", "listed", "asks", "alone"]
