@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from defectlens.operators.ingest import current_state_candidates
+from defectlens.operators.ingest import current_state_candidates, extract_dates
 from defectlens.settings import DEFAULT_RULES, ReportRules
 
 
@@ -44,16 +44,20 @@ def _transitions(rules: ReportRules) -> tuple[F.Column, F.Column]:
 def backlog_flow_by_extract(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per extract: distinct issues, issues seen for the first time, issues
     resolved (moved into the resolved status since their previous
-    observation), reopened (moved out of it), and the bug backlog."""
+    observation), reopened (moved out of it), and the bug backlog. An extract
+    without keyed issues has zeros."""
     obs = issue_observations(pages, rules)
     resolved, reopened = _transitions(rules)
     bug_open = (F.col("issue_type") == rules.bug_type) & (F.col("status") != rules.resolved_status)
-    return (obs.groupBy("extract_id", "extract_date").agg(
+    counts = obs.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("issues"),
         F.count_if(F.col("previous_status").isNull()).alias("new_issues"),
         F.count_if(resolved).alias("resolved"),
         F.count_if(reopened).alias("reopened"),
-        F.count_if(bug_open).alias("backlog")))
+        F.count_if(bug_open).alias("backlog"))
+    return (extract_dates(pages).join(counts, "extract_id", "left")
+            .select("extract_id", "extract_date",
+                    *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts.columns[1:]]))
 
 
 def issue_resolution_dates(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

@@ -3,11 +3,13 @@ same pages, on the regular tables and on the copy full of odd values."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 import pytest
 
+from defectlens.operators import flow
 from defectlens.plans import jobs
 from tests import brute_force as bf
 from tests.conftest import data_root
@@ -167,6 +169,16 @@ def test_backlog_flow_by_extract(spark, kind):
     assert got == expected, diff(got, expected)
 
 
+def test_backlog_flow_keeps_extracts_without_issues(spark):
+    # Made-up pages: one issue in the first extract, a truncated page in the second.
+    body = '{"isLast": true, "issues": [{"key": "A-1", "fields": {"status": {"name": "Open"}, "issuetype": {"name": "Bug"}}}]}'
+    pages = spark.createDataFrame(
+        [(1, 1, 0, dt.datetime(2024, 3, 13, 8), body), (2, 2, 0, dt.datetime(2024, 3, 14, 8), body[:40])],
+        "page_id long, extract_id long, page_no int, fetched_at timestamp, body string")
+    found = {r.extract_id: tuple(r)[2:] for r in flow.backlog_flow_by_extract(pages).collect()}
+    assert found == {1: (1, 1, 0, 0, 1), 2: (0, 0, 0, 0, 0)}
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_issue_resolution_dates(spark, kind):
     folder = _folder(kind)
