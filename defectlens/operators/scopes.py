@@ -7,14 +7,14 @@ or empty selection selects all; NULL elements inside one are ignored.
 Reports for all scopes never pair every scope with every issue. Issue rows are
 first aggregated into *profiles*: one row per distinct combination of the
 attributes scopes can select on, plus the report's own grouping columns, with
-the report's conditional counts. A profile then meets the scopes through an
-equi-join on one key per attribute, where a scope that does not restrict an
-attribute carries NULL and every profile also offers NULL for it (null-safe
-equality); keys are offered only for the restriction patterns the scopes
-actually use. Only matching (scope, profile) pairs are produced. Multi-value
-attributes (regions, workstreams) offer one key per token, so a pair found
-through several tokens is counted once. Excluded statuses are handled by
-subtraction: all statuses, minus the profiles whose status is excluded.
+the report's conditional counts. Scopes restrict few different combinations of
+attributes. For each of these patterns the profiles are summed up to the
+attributes that it restricts, and only those sums meet the scopes, in an
+equi-join on the pattern and one key per attribute. A scope without
+restrictions thus reads one row per report group. Multi-value attributes
+(regions, workstreams) offer one key per token, so a pair found through several
+tokens is counted once. Excluded statuses are handled by subtraction: all
+statuses, minus the sums whose status is excluded.
 """
 
 from __future__ import annotations
@@ -107,34 +107,25 @@ _KEY_SOURCES = (("k_project", "project", False), ("k_region", "regions_impacted"
 _WS_SOURCE = ("k_ws", "workstream", True)
 
 
-def _restriction_shapes(keys: DataFrame, key_cols: list[str]) -> list[tuple[bool, ...]]:
-    """Which attributes are restricted, for each restriction pattern the
-    scopes use: at most 2^5 patterns, whatever the number of scopes."""
-    limit = 2 ** len(key_cols)
-    rows = (keys.select(*[F.col(k).isNotNull().alias(k) for k in key_cols]).distinct()
-            .limit(limit + 1).collect())
-    return [tuple(bool(x) for x in r) for r in rows] or [tuple(False for _ in key_cols)]
+def _pattern(key_cols: list[str]) -> Column:
+    """Which keys a scope restricts, as a number with one bit per key."""
+    return sum((F.when(F.col(k).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, k in enumerate(key_cols)), F.lit(0))
 
 
-def _offer_keys(profiles: DataFrame, sources: list[tuple[str, str, bool]],
-                shapes: list[tuple[bool, ...]], rules: ReportRules) -> DataFrame:
-    """Every profile with the key values it can match, for each restriction
-    pattern in use: its own value (or each of its tokens) for a restricted
-    attribute, NULL for an unrestricted one."""
-    null_only = F.array(F.lit(None).cast("string"))
+def _count_by_pattern(profiles: DataFrame, sources: list[tuple[str, str, bool]], patterns: list[int],
+                      group_cols: Sequence[str], names: list[str]) -> DataFrame:
+    """Counts per restriction pattern, grouped by only the attributes it restricts.
 
-    def values(col: str, multi: bool) -> Column:
-        if multi:
-            return F.array_distinct(tokens(F.col(col), rules.label_separator))
-        return F.array(F.col(col))
-
-    patterns = [F.struct(*[(values(col, multi) if restricted else null_only).alias(key)
-                           for (key, col, multi), restricted in zip(sources, shape)])
-                for shape in shapes]
-    offered = profiles.withColumn("_pattern", F.explode(F.array(*patterns)))
-    for key, _, _ in sources:
-        offered = offered.withColumn(key, F.explode(F.col(f"_pattern.{key}")))
-    return offered.drop("_pattern")
+    An attribute that the pattern leaves open is NULL, so the pattern without
+    any restriction has one row per report group, however many issues there are.
+    """
+    nothing = F.lit(None).cast("string")
+    attributes = [F.struct(F.lit(p).alias("_pattern"),
+                           *[(F.col(col) if p >> i & 1 else nothing).alias(f"_{key}") for i, (key, col, _) in enumerate(sources)])
+                  for p in patterns]
+    return (profiles.select(*group_cols, *names, F.inline(F.array(*attributes)))
+            .groupBy("_pattern", *[f"_{key}" for key, _, _ in sources], *group_cols)
+            .agg(*[F.sum(n).alias(n) for n in names]))
 
 
 def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[str],
@@ -157,18 +148,28 @@ def per_scope_counts(issues: DataFrame, scopes: DataFrame, group_cols: Sequence[
     profiles = (issues.withColumn("project", F.when(key.contains("-"), project_of(key)))
                 .groupBy(*dims, *extra)
                 .agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in conditions]))
-    keys = _scope_keys(scopes, with_workstreams)
     sources = list(_KEY_SOURCES) + ([_WS_SOURCE] if with_workstreams else [])
     key_cols = [k for k, _, _ in sources]
-    offered = _offer_keys(profiles, sources, _restriction_shapes(keys, key_cols), rules)
-    cond = None
-    for k in key_cols:
-        c = offered[k].eqNullSafe(keys[k])
-        cond = c if cond is None else cond & c
-    matched = offered.join(keys, cond).select(
-        "scope_id", "part", "sign", *dims, *extra, "_rows", *names)
+    keys = _scope_keys(scopes, with_workstreams).withColumn("_scope_pattern", _pattern(key_cols))
+    # At most 2^5 patterns, whatever the number of scopes.
+    patterns = [r[0] for r in keys.select("_scope_pattern").distinct().limit(2 ** len(key_cols)).collect()]
+    if not patterns:
+        patterns = [0]
+    offered = _count_by_pattern(profiles, sources, patterns, group_cols, ["_rows", *names])
+    identity = [c for c in offered.columns if c not in ("_rows", *names)]
+    cond = F.col("_pattern") == F.col("_scope_pattern")
+    for i, (key, _, multi) in enumerate(sources):
+        if multi:
+            restricted = F.col("_pattern").bitwiseAND(F.lit(1 << i)) != 0
+            values = F.array_distinct(tokens(F.col(f"_{key}"), rules.label_separator))
+            offered = offered.withColumn(f"_one{key}", F.explode(
+                F.when(restricted, values).otherwise(F.array(F.lit(None).cast("string")))))
+            cond = cond & F.col(f"_one{key}").eqNullSafe(F.col(key))
+        else:
+            cond = cond & F.col(f"_{key}").eqNullSafe(F.col(key))
+    matched = offered.join(keys, cond).select("scope_id", "part", "sign", *identity, "_rows", *names)
     # A pair found through several tokens is the same pair: count it once.
-    pairs = matched.dropDuplicates(["scope_id", "part", *dims, *extra])
+    pairs = matched.dropDuplicates(["scope_id", "part", *identity])
     return (pairs.groupBy("scope_id", *group_cols)
             .agg(F.sum(F.col("_rows") * F.col("sign")).alias("_rows"),
                  *[F.sum(F.col(n) * F.col("sign")).cast("long").alias(n) for n in names])
