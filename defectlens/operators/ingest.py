@@ -95,11 +95,16 @@ _ORDER_FIELDS = ("extract_date", "extract_id", "fetched_at", "page_id", "pos")
 _STATE_COLUMNS = tuple(c for c in INGESTED_COLUMNS if c not in ("page_id",))
 
 
-def current_state_candidates(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Keyed issue rows of the pages with the fields that order them in time."""
+def current_state_candidates(pages: DataFrame, rules: ReportRules = DEFAULT_RULES,
+                             dates: DataFrame | None = None) -> DataFrame:
+    """Keyed issue rows of the pages with the fields that order them in time.
+
+    ``dates`` holds every extract's date (see ``extract_dates``). Give it when
+    ``pages`` are only some pages of an extract: the day is that of the
+    extract's first page, and a page that landed after midnight doesn't tell it.
+    """
     rows = ingest_pages(pages, rules, keep=("fetched_at",)).filter(F.col("issue_key") != "")
-    dates = extract_dates(pages)
-    return rows.join(dates, "extract_id").withColumn("first_extract_date", F.col("extract_date"))
+    return rows.join(extract_dates(pages) if dates is None else dates, "extract_id").withColumn("first_extract_date", F.col("extract_date"))
 
 
 def reduce_current_state(candidates: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from defectlens.functions.labels import variant_label
 from defectlens.operators.prepare import active_flag
 from defectlens.settings import DEFAULT_RULES, STANDARD_LABEL_FIELDS, ReportRules
 
-PAGE_SCHEMA = ("struct<isLast: variant, nextPageToken: variant, issues: variant, "
+PAGE_SCHEMA = ("struct<values: array<struct<isLast: variant, nextPageToken: variant, issues: variant, _end: boolean>>, "
                "_corrupt_record: string>")
+_ANY_SCHEMA = "struct<values: array<variant>, _corrupt_record: string>"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -38,18 +39,30 @@ def typed_ingested(df: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``valid`` (the body is JSON), ``is_last`` and ``issues``
-    (ARRAY<VARIANT>, NULL when the page has no issues array)."""
-    parsed = F.from_json(F.col("body"), PAGE_SCHEMA, _JSON_OPTIONS)
-    with_doc = pages.withColumn("_doc", parsed)
-    clean = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
+    (ARRAY<VARIANT>, NULL when the page has no issues array).
+
+    Spark's parser stops at the end of the first value, so each body is read as
+    the first element of an array with an end mark behind it: text after the
+    page then breaks the array. A name repeated within an object is valid JSON
+    and its last value counts; the session is set to read VARIANT values so.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.concat(F.lit('{"values":['), F.col("body"), F.lit(',{"_end":true}]}'))
+    with_doc = pages.withColumn("_doc", F.from_json(marked, PAGE_SCHEMA, _JSON_OPTIONS))
+    page = F.get("_doc.values", F.lit(0))
+
+    def two_values(doc: Column) -> Column:
+        return F.coalesce(doc["_corrupt_record"].isNull() & (F.size(doc["values"]) == 2), F.lit(False))
+
+    clean = two_values(F.col("_doc")) & F.coalesce(page.isNotNull() & F.get("_doc.values", F.lit(1))["_end"], F.lit(False))
     # A body that is JSON but not an object (say an array) fails the object
     # schema; only those rows are parsed a second time to tell them apart.
-    valid = F.when(clean, F.lit(True)).otherwise(F.try_parse_json(F.col("body")).isNotNull())
+    valid = F.when(clean, F.lit(True)).otherwise(two_values(F.from_json(marked, _ANY_SCHEMA, _JSON_OPTIONS)))
     return with_doc.select(
         *[c for c in pages.columns if c != "body"],
         valid.alias("valid"),
-        F.coalesce(F.try_variant_get(F.col("_doc.isLast"), "$", "boolean"), F.lit(False)).alias("is_last"),
-        F.when(clean, F.try_variant_get(F.col("_doc.issues"), "$", "array<variant>")).alias("issues"))
+        (clean & F.coalesce(F.try_variant_get(page["isLast"], "$", "boolean"), F.lit(False))).alias("is_last"),
+        F.when(clean, F.try_variant_get(page["issues"], "$", "array<variant>")).alias("issues"))
 
 
 def _field(issue: Column, name: str) -> Column:
