@@ -42,6 +42,9 @@ PERCENT = 75
 #: shingles from rare to frequent; any order gives the same pairs.
 SKETCH_BITS = 22
 
+#: Arrays of counts that one task adds up, on average.
+COUNTS_ADDED = 16
+
 #: Shingles of the highest frequency level are spread over this many keys.
 SALTS = 64
 
@@ -88,8 +91,8 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and digest of every document, and how frequent shingles are.
 
     The frequencies are levels per bucket of shingle hashes, over all documents.
-    Every task counts its own shingles; the counts are added pairwise on the
-    executors, so they have a fixed size however large the corpus is.
+    Every task counts its own shingles. The executors add up the counts and turn
+    them into levels, so one byte per bucket reaches the driver.
     """
     size = 1 << SKETCH_BITS
 
@@ -121,16 +124,20 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             add()
         yield rows(pa.array([None], pa.int64()), [None], [None], total.tobytes())
 
-    def added(x: bytes, y: bytes) -> bytes:
-        return (np.frombuffer(x, np.float32) + np.frombuffer(y, np.float32)).tobytes()
-
-    def count(x: bytes, y: bytes) -> bytes:
-        return (np.frombuffer(x, np.float32) + np.frombuffer(y, np.uint8).astype(np.float32)).tobytes()
+    def total(counts: Iterator[np.ndarray]) -> np.ndarray:
+        added = np.zeros(size, np.float32)
+        for c in counts:
+            added += c
+        return added
 
     found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, counts binary"), "similar-profiles")
-    counts = found.filter("counts IS NOT NULL").select("counts").rdd.map(lambda r: bytes(r.counts))
-    total = np.frombuffer(counts.treeAggregate(bytes(4 * size), count, added, depth=3), np.float32)
-    return found.filter("counts IS NULL").drop("counts"), frequency_levels(total)
+    counts = (found.filter("counts IS NOT NULL").select("counts").rdd
+              .mapPartitions(lambda rows: [total(np.frombuffer(r.counts, np.uint8) for r in rows)]))
+    while counts.getNumPartitions() > COUNTS_ADDED:
+        counts = (counts.repartition(-(-counts.getNumPartitions() // COUNTS_ADDED))
+                  .mapPartitions(lambda arrays: [total(arrays)]))
+    levels = counts.repartition(1).mapPartitions(lambda arrays: [frequency_levels(total(arrays))]).collect()[0]
+    return found.filter("counts IS NULL").drop("counts"), levels
 
 
 def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
