@@ -33,21 +33,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and text forms even out."""
-    dropped = queries.balanced_mixture(docs).filter("NOT sampled").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Samples documents so that sources, languages and text forms even out.
+
+    ``copies`` says how often a document belongs in the mixture: more than once
+    where its group must gain.
+    """
+    sampled = queries.balanced_mixture(docs).filter("sampled").select("doc_id", "copies")
+    return docs.join(sampled, "doc_id").select(*docs.columns, "copies")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again.
 
-    Returns ``doc_id``, ``lang``, ``source``, ``n_tokens``, ``token_ids`` (packed
-    little-endian unsigned 32-bit integers) and ``round_trip``, whether the ids
-    decode to the text.
+    Returns ``doc_id``, ``lang``, ``source``, ``copies``, ``n_tokens``, ``token_ids``
+    (packed little-endian unsigned 32-bit integers) and ``round_trip``, whether
+    the ids decode to the text.
     """
     ranks = queries.vocabulary(spark)
     coded = byte_bpe.encode_and_decode(docs, ranks)
-    return coded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+    return coded.select("doc_id", "lang", "source", "copies", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                         (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"))
 
 

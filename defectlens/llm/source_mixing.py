@@ -56,37 +56,37 @@ def raked_weights(cells: DataFrame, margins: Sequence[str], exponent: float = 0.
 def mixing_plan(docs: DataFrame, margins: dict[str, Column], tokens: Column, id_col: str = "doc_id",
                 exponent: float = 0.7, targets: dict[str, dict[str, float]] | None = None,
                 keep: float = 0.8, seed: int = 17) -> DataFrame:
-    """One row per document with its chance to stay in the mixture.
+    """One row per document with the number of its copies in the mixture.
 
     ``margins`` names the columns to balance (for instance source, language and
     topic) and how to read them; ``tokens`` is a document's size. Counts run
     over combinations of margins, which stay few however many documents there
-    are. ``probability`` is the fitted weight over the present share of a
-    document's combination, scaled so that about ``keep`` of all tokens stay,
-    and at most 1. ``sampled`` draws with it, by a hash of the id: the same
-    document is always decided alike.
+    are. A document is expected as often as the fitted weight of its combination
+    exceeds the present share, scaled so that the mixture has about ``keep`` times
+    the present tokens. Groups that must gain may need more than all their
+    documents once, so ``copies`` can exceed 1: it is the whole part of the
+    expected number, plus one if a hash of the id falls below the rest. The same
+    document is always decided alike. The mixture's token shares meet the targets
+    up to the chance of the draws.
 
     Returns ``id_col``, the margins, ``tokens``, ``weight`` (of the combination),
-    ``probability`` and ``sampled``. Null margin values form a group of their
-    own, shown as an empty text. Empty documents count as one token.
+    ``probability`` (to be in the mixture at all), ``sampled`` (whether it is) and
+    ``copies``. Null margin values form a group of their own, shown as an empty
+    text. Empty documents count as one token.
     """
     names = list(margins)
     rows = docs.select(F.col(id_col), *[F.coalesce(c.cast("string"), F.lit("")).alias(m) for m, c in margins.items()],
                        F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(1)).cast("long").alias("tokens"))
     cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("_documents")), "mixing")
     weighted = stored(raked_weights(cells, names, exponent, targets), "mixing")
-    total = weighted.agg(F.sum("tokens")).first()[0] or 1
-    ratio = F.col("weight") * F.lit(float(total)) / F.col("tokens")
-    # Chances are capped at 1, so the common factor is raised until the
-    # expected number of tokens is right.
-    factor = 1.0
-    for _ in range(12):
-        expected = weighted.agg(F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * factor))).first()[0] or 0.0
-        if expected <= 0 or abs(expected / total - keep) < 0.005:
-            break
-        factor *= keep * total / expected
+    sums = weighted.agg(F.sum("tokens"), F.sum("weight")).first()
+    # Targets of values without documents are shared out among the others.
+    scale = keep * (sums[0] or 0) / (sums[1] or 1.0)
     chances = weighted.select(F.to_json(F.struct(*names)).alias("_cell"), "_documents", "weight",
-                              F.least(F.lit(1.0), ratio * factor).alias("probability"))
+                              (F.col("weight") * F.lit(float(scale)) / F.col("tokens")).alias("_expected"))
     found = attach_groups(rows.withColumn("_cell", F.to_json(F.struct(*names))), chances, "_cell", "_documents", docs.count())
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return found.select(id_col, *names, "tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
+    whole = F.floor("_expected")
+    copies = whole + (draw < F.col("_expected") - whole).cast("long")
+    return found.select(id_col, *names, "tokens", "weight", F.least(F.lit(1.0), "_expected").alias("probability"),
+                        (copies > 0).alias("sampled"), copies.alias("copies"))

@@ -167,3 +167,17 @@ def test_raking_meets_its_margins(spark):
     rows = source_mixing.raked_weights(cells, ["source", "lang"], targets=targets, rounds=30).collect()
     assert sum(r.weight for r in rows if r.source == "a") == pytest.approx(0.5, abs=1e-3)
     assert sum(r.weight for r in rows if r.lang == "x") == pytest.approx(0.3, abs=1e-3)
+
+
+def test_sampled_tokens_meet_their_targets(spark):
+    # b and y must gain far more than all their documents once.
+    rows = [(i, "b" if i % 10 == 0 else "a", "y" if i % 7 == 0 else "x", 50 + i % 100) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, size long")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.4, "y": 0.6}}
+    plan = source_mixing.mixing_plan(docs, {"source": docs.source, "lang": docs.lang}, docs.size, targets=targets).collect()
+    mixed = sum(r.tokens * r.copies for r in plan)
+    assert mixed == pytest.approx(0.8 * sum(r.tokens for r in plan), rel=0.02)
+    for margin, shares in targets.items():
+        for value, share in shares.items():
+            assert sum(r.tokens * r.copies for r in plan if r[margin] == value) / mixed == pytest.approx(share, abs=0.02)
+    assert all(r.sampled == (r.copies > 0) for r in plan)
