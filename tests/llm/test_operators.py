@@ -161,6 +161,24 @@ def test_licenses(spark):
                      None: (None, None), "a/b/e/COPYING": ("MIT", "a")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    best = license_scan.template_matcher().best
+    for name, text in license_scan.whole_texts().items():
+        # Made up: a copyright line and program text around the licence.
+        assert best(f"Copyright 2020 Example\n\n{text}\n\n{prose(5, 2000)}")[0] == name
+    header = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} License as\n"
+              "# published by the Free Software Foundation; either version {} of the\n# License, or (at your option) any later version.\n")
+    notices = {"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0", "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
+               "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": "AGPL-3.0", header.format("General Public", "2"): "GPL-2.0",
+               header.format("Lesser General Public", "2.1"): "LGPL-2.1", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+               "Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0", "Licensed under the GPL.": None,
+               "Licensed under either the MIT license or the Apache License, Version 2.0.": None}
+    assert {text: best(text)[0] for text in notices} == notices
+    files = [("LICENSE", "Released under the MIT License."), ("a.py", "Licensed under the GPL."), ("b/COPYING", "Licensed under the GPL."), ("b/c.py", "text")]
+    rows = license_scan.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {"LICENSE": "MIT", "a.py": None, "b/COPYING": None, "b/c.py": None}
+
+
 def test_raking_meets_its_margins(spark):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 5), ("b", "y", 45)], "source string, lang string, tokens long")
     targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.3, "y": 0.7}}
