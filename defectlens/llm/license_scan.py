@@ -67,6 +67,12 @@ NAMES = {
        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
 }
 
+#: What a text has that reserves all rights and grants no licence.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+#: Such a notice doesn't hold for a file that points to the licence file.
+POINTS_ELSEWHERE = re.compile(r"\b(see|in|file) (the )?(accompanying )?(licen[sc]e|copying)\b|\b(licen[sc]e|copying) file\b", re.IGNORECASE)
+
 #: Customary notices; ``{}`` stands for the name.
 NOTICES = (
     "{}", "{} license", "{} International License", "This work is licensed under a {} Unported License.",
@@ -79,7 +85,7 @@ NOTICES = (
 )
 
 #: Only texts, lines and sentences with one of these words are compared.
-NOTICE_WORDS = re.compile(r"licen[sc]|permission|redistribut|copyright|creative commons|\bCC[- ](BY|0)", re.IGNORECASE)
+NOTICE_WORDS = re.compile(r"licen[sc]|permission|redistribut|copyright|rights reserved|creative commons|\bCC[- ](BY|0)", re.IGNORECASE)
 
 #: Names of files whose licence holds for their folder.
 FOLDER_FILES = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.\-].*)?$"
@@ -146,7 +152,8 @@ class TemplateMatcher:
         self.names = {name: frozenset(words.split()) for name, words in NAMES.items()}
         self.families = {words.split()[0] for words in NAMES.values()}
         self.notices = _Vectors([(name, _words(n.format(words))) for name, words in [*NAMES.items(), *((f, f) for f in self.families)]
-                                 for n in NOTICES], unknown=True)
+                                 for n in NOTICES]
+                                + [(RESERVED, _words(n)) for n in ("All rights reserved.", "Copyright (c). All rights reserved.")], unknown=True)
 
     @staticmethod
     def _runs(text: str) -> list[tuple[str, ...]]:
@@ -160,6 +167,8 @@ class TemplateMatcher:
         named = [n for n, needed in self.names.items() if needed <= have]
         named = [n for n in named if not any(self.names[n] < self.names[m] for m in named)]
         own = self.notices.vector(words)
+        if not named and {"rights", "reserved"} <= have and not self.families & have:
+            return RESERVED, self.notices.cosine(RESERVED, own)
         found = max((self.notices.cosine(n, own) for n in named or self.families & have), default=0.0)
         return (named[0] if len(named) == 1 else None), found
 
@@ -181,8 +190,10 @@ class TemplateMatcher:
         found: dict[str | None, float] = {None: ranked[0][0]}
         for name, cosine in (self._notice(s) for s in statements if NOTICE_WORDS.search(s)):
             found[name] = max(cosine, found.get(name, 0.0))
-        unclear = found.pop(None)
+        unclear, reserved = found.pop(None), found.pop(RESERVED, 0.0)
         named = sorted(((c, n) for n, c in found.items() if c >= LEAST_SIMILARITY), reverse=True)
+        if not named and unclear < LEAST_SIMILARITY <= reserved and not POINTS_ELSEWHERE.search(_plain(text)):
+            return RESERVED, reserved
         if not named:
             return None, max(unclear, 0.0)
         alone = len(named) == 1 or named[0][0] - named[1][0] >= TOO_CLOSE
@@ -202,7 +213,8 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     lines and sentences with customary notices. A file without a notice takes the
     licence of the closest folder above it that holds a licence file (such as
     ``LICENSE`` or ``COPYING``). A notice whose licence can't be told gives null,
-    for the file and, in a licence file, for its folder.
+    for the file and, in a licence file, for its folder. A file that only reserves
+    all rights gets ``RESERVED`` and inherits nothing.
 
     Returns ``path_col``, ``license`` (null if none applies), ``similarity`` of
     the file's own best line, and ``inherited_from``, the folder. If a folder has

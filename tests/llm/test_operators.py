@@ -179,6 +179,17 @@ def test_related_licenses_are_told_apart(spark):
     assert {r.path: r.license for r in rows} == {"LICENSE": "MIT", "a.py": None, "b/COPYING": None, "b/c.py": None}
 
 
+def test_reserved_rights_inherit_nothing(spark):
+    # Made-up notices.
+    files = {"LICENSE": ("Released under the MIT License.", "MIT"), "a.txt": ("Some text.\nAll rights reserved.\nMore text.", license_scan.RESERVED),
+             "b.txt": ("Copyright (c) 2020 Example Ltd. All rights reserved.", license_scan.RESERVED),
+             "c.txt": ("Copyright 2020 Example. All rights reserved.\nLicensed under the Apache License, Version 2.0.", "Apache-2.0"),
+             "d.txt": ("Copyright 2020 Example. All rights reserved.\nUse is governed by a license that can be found in the LICENSE file.", "MIT")}
+    rows = license_scan.file_licenses(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {p: name for p, (_, name) in files.items()}
+    assert {r.path for r in rows if r.inherited_from is not None} == {"d.txt"}
+
+
 def test_raking_meets_its_margins(spark):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 5), ("b", "y", 45)], "source string, lang string, tokens long")
     targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.3, "y": 0.7}}
