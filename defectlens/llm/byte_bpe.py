@@ -18,6 +18,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defectlens.llm.memory import releasing
+from defectlens.llm.words import in_parts
+
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -25,8 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: grows with the length and not with its square.
 MATRIX_BYTES = 256
 
-#: Words and pieces that a worker remembers before it starts afresh.
-MEMORY_PIECES = 250_000
+#: Bytes of words, pieces and their ids that a worker remembers within a task
+#: before it starts afresh, and what each entry takes besides its text.
+MEMORY_BYTES, ENTRY_BYTES = 32_000_000, 250
 
 #: A space before more white space. Elsewhere every space begins a new piece.
 _SPACE_RUN = regex.compile(r" (?:\s|\Z)")
@@ -83,6 +87,7 @@ class BytePairCoder:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}  # pieces
         self.words: dict[str, bytes] = {}  # what follows a space, up to the next one
+        self.remembered = 0
         self.by_word = pattern == SPLIT_PATTERN
 
     @cached_property
@@ -101,8 +106,8 @@ class BytePairCoder:
         begins a piece, so texts are cut at such spaces first and each word is
         split and merged once for all its occurrences.
         """
-        if len(self.known) + len(self.words) > MEMORY_PIECES:
-            self.known, self.words = {}, {}
+        if self.remembered > MEMORY_BYTES:
+            self.forget()
         cut = [[t] if not self.by_word or _SPACE_RUN.search(t) else t.split(" ") for t in texts]
         words = {w for parts in cut for w in parts[1:]}
         spaced = [" " + w for w in words.difference(self.words)]
@@ -111,16 +116,22 @@ class BytePairCoder:
         self._learn(list({p for pieces in (*heads, *bodies) for p in pieces if p not in self.known}))
         find = self.known.__getitem__
         for w, pieces in zip(spaced, bodies):
-            self.words[w[1:]] = b"".join(map(find, pieces))
+            self.words[w[1:]] = ids = b"".join(map(find, pieces))
+            self.remembered += len(w) + len(ids) + ENTRY_BYTES
         word = self.words.__getitem__
         return [b"".join(map(find, head)) + b"".join(map(word, parts[1:])) for head, parts in zip(heads, cut)]
 
+    def forget(self) -> None:
+        """Drops the words and pieces remembered so far."""
+        self.known, self.words, self.remembered = {}, {}, 0
+
     def decode(self, packed: bytes) -> bytes:
         """The bytes that the packed token ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
     def _learn(self, pieces: list[str]) -> None:
         by_length: dict[int, list[tuple[str, bytes]]] = {}
+        self.remembered += sum(map(len, pieces)) * 2 + len(pieces) * ENTRY_BYTES
         for p in pieces:
             raw = p.encode("utf-8")
             if raw in self.ranks:  # a piece that is a token needs no merging
@@ -253,10 +264,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     shared = _Shared(docs.sparkSession, ranks)
 
     @F.pandas_udf("binary")
+    @releasing
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(shared, pattern)
-        for texts in batches:
-            yield pd.Series(_in_parts(coder.encode, texts.fillna("").tolist()), dtype=object)
+        for part, coder in _parts_and_coder(batches, shared, pattern):
+            yield pd.Series(coder.encode(part), dtype=object)
 
     return docs.withColumn(out_col, encoded.asNondeterministic()(F.col(text_col)))
 
@@ -281,23 +292,25 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str =
     shared = _Shared(docs.sparkSession, ranks)
 
     @F.pandas_udf("struct<ids binary, decoded binary>")
+    @releasing
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = _coder(shared, pattern)
-        for texts in batches:
-            ids = _in_parts(coder.encode, texts.fillna("").tolist())
+        for part, coder in _parts_and_coder(batches, shared, pattern):
+            ids = coder.encode(part)
             yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(x) for x in ids]})
 
     both = docs.withColumn("_coded", coded.asNondeterministic()(F.col(text_col)))
     return both.withColumns({ids_col: F.col("_coded.ids"), decoded_col: F.col("_coded.decoded")}).drop("_coded")
 
 
-def _in_parts(encode, texts: list[str], chars: int = 1_000_000) -> list[bytes]:
-    """Encodes a batch a few megabytes at a time, so that memory stays bounded."""
-    out, part, size = [], [], 0
-    for t in texts:
-        part.append(t)
-        size += len(t)
-        if size > chars:
-            out += encode(part)
-            part, size = [], 0
-    return out + encode(part)
+def _parts_and_coder(batches: Iterator[pd.Series], shared: _Shared, pattern: str) -> Iterator[tuple[list[str], BytePairCoder]]:
+    """The texts of a task, about a megabyte at a time, with the coder for them.
+
+    What the coder has learnt lasts for the task.
+    """
+    coder = _coder(shared, pattern)
+    try:
+        for texts in batches:
+            for part in in_parts(texts.fillna("").tolist(), 1_000_000):
+                yield part, coder
+    finally:
+        coder.forget()

@@ -16,14 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.llm.memory import releasing
 from defectlens.llm.words import hashed_words, in_parts, joined
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 1500
 
-#: Training sequences: a sampled document gives up to this many runs of lines,
-#: spread evenly over its whole length. Scoring always reads every line.
-RUNS_PER_DOCUMENT, RUN_LINES = 4, 32
+#: Every line of a sampled document is learnt from. Its chain of labels is cut
+#: into runs of so many lines, which advance together. Scoring never cuts.
+RUN_LINES = 64
 
 _UPPER, _LETTER, _DIGIT, _SPACE = (np.zeros(256, np.int64) for _ in range(4))
 _UPPER[65:91] = 1
@@ -126,8 +127,7 @@ def fit(features: np.ndarray, counts: np.ndarray, good: np.ndarray, rounds: int
 def _training_runs(texts: pd.Series) -> Iterator[tuple[int, np.ndarray]]:
     for i, text in enumerate(texts):
         x, _, _ = line_features([text])
-        last = max(len(x) - RUN_LINES, 0)
-        for start in sorted({last * k // max(RUNS_PER_DOCUMENT - 1, 1) for k in range(RUNS_PER_DOCUMENT)}):
+        for start in range(0, len(x), RUN_LINES):
             yield i, x[start:start + RUN_LINES]
 
 
@@ -179,9 +179,10 @@ def with_line_quality(docs: DataFrame, model: LineModel, text_col: str = "text",
     as one empty line.
     """
     @F.pandas_udf("double")
+    @releasing
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            parts = [score_texts(part, model) for part in in_parts(batch.fillna("").tolist())]
-            yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+            for part in in_parts(batch.fillna("").tolist()):
+                yield pd.Series(score_texts(part, model))
 
     return docs.withColumn(out_col, score(F.col(text_col)))

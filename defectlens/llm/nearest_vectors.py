@@ -56,8 +56,9 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     directions = np.random.default_rng(7).standard_normal((vectors.shape[1], DIRECTIONS))
     points, asked = vectors @ directions, queries @ directions
     leaves = _leaves(points)
-    low = np.array([points[rows].min(axis=0) for rows in leaves])
-    high = np.array([points[rows].max(axis=0) for rows in leaves])
+    slack = 1e-9 * np.abs(points).max(initial=0)  # equal vectors may be projected a rounding error apart
+    low = np.array([points[rows].min(axis=0) for rows in leaves]) - slack
+    high = np.array([points[rows].max(axis=0) for rows in leaves]) + slack
     # Distance from each query to each leaf's box: no row in it can be nearer.
     gap = np.zeros((len(queries), len(leaves)))
     for d in range(DIRECTIONS):
@@ -72,7 +73,8 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
         leaf = order[active, step]
         with np.errstate(divide="ignore", invalid="ignore"):
             ratio = gap[active, leaf] / best[active, -1] ** 2
-        going = ~(chi_square_cdf(np.nan_to_num(ratio, nan=np.inf, posinf=1e9)) >= CERTAINTY)
+        # 0 / 0: the box may hold a row as near as the last one found, with a smaller id.
+        going = chi_square_cdf(np.nan_to_num(ratio, nan=0, posinf=1e9)) < CERTAINTY
         active, leaf = active[going], leaf[going]
         if not len(active):
             break

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.llm.components import connected_components
+from defectlens.llm.memory import release_memory, releasing
 from defectlens.llm.skew import attach_groups, stored
 from defectlens.llm.words import in_parts, shingle_sets
 
@@ -96,6 +97,7 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """
     size = 1 << SKETCH_BITS
 
+    @releasing
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, n = np.zeros(size, np.uint8), [], 0
 
@@ -147,6 +149,7 @@ def _rare_shingles(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """
     levels = texts.sparkSession.sparkContext.broadcast(frequencies)
 
+    @releasing
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, done = batch.column(0).to_numpy(zero_copy_only=False), 0
@@ -255,6 +258,15 @@ class ShingleIndex:
 
 
 def _search(rows: pd.DataFrame) -> pd.DataFrame:
+    """``_shard_links``, after which a large shard's memory is released."""
+    large = rows.text.str.len().sum() > 1_000_000
+    links = _shard_links(rows)
+    if large:
+        release_memory()
+    return links
+
+
+def _shard_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links found in one shard of a block, as pairs of documents.
 
     Documents with ``asks`` are looked up among those with ``listed``. In a

@@ -71,8 +71,8 @@ def shingle_sets(texts: list[str], size: int = 5) -> list[np.ndarray]:
     return out
 
 
-def in_parts(texts: list[str], chars: int = 2_000_000):
-    """Yields ``texts`` a few megabytes at a time, whole texts only."""
+def in_parts(texts: list[str], chars: int = 500_000):
+    """Yields ``texts`` about half a megabyte at a time, whole texts only."""
     part, size = [], 0
     for t in texts:
         part.append(t)

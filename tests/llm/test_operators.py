@@ -141,6 +141,12 @@ def test_nearest_vectors(spark):
     assert len(found) == 75 and hits >= 0.9 * 75
 
 
+def test_equal_vectors_give_the_smallest_ids(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 2.0, 3.0]) for i in range(2000)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_neighbours(vectors, vectors.filter("vec_id = 5")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 0.0) for i in range(11) if i != 5]
+
+
 def test_preferences(spark):
     # Made-up conversations: same first turns, different answers.
     schema = "conv_id int, turn int, role string, text string"
