@@ -51,7 +51,9 @@ def variant_label(v: Column, missing: str = "Unassigned") -> Column:
               F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         # A JSON number written with a decimal point is a decimal even when
         # its value is whole ("2.0"); its text keeps the ".0".
-        .when(kind.startswith("DECIMAL(") & kind.endswith(",0)"), F.concat(_text(v, "$"), F.lit(".0")))
+        # Whole numbers beyond 64 bits are decimals as well, and keep their text.
+        .when(kind.startswith("DECIMAL(") & kind.endswith(",0)") & F.try_variant_get(v, "$", "bigint").isNotNull(),
+              F.concat(_text(v, "$"), F.lit(".0")))
         .otherwise(_text(v, "$"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.operators.overview import count_ifs, kpi_conditions
+from defectlens.session import broadcast_if_small
 from defectlens.settings import DEFAULT_RULES, ReportRules
 from defectlens.sources.pages import INGESTED_COLUMNS, page_issue_rows, parse_pages, utc_date
 
@@ -103,8 +104,10 @@ def current_state_candidates(pages: DataFrame, rules: ReportRules = DEFAULT_RULE
     ``pages`` are only some pages of an extract: the day is that of the
     extract's first page, and a page that landed after midnight doesn't tell it.
     """
-    rows = ingest_pages(pages, rules, keep=("fetched_at",)).filter(F.col("issue_key") != "")
-    return rows.join(extract_dates(pages) if dates is None else dates, "extract_id").withColumn("first_extract_date", F.col("extract_date"))
+    # Copies of a page stay in: whoever takes the newest row of each issue isn't misled by them.
+    rows = page_issue_rows(parse_pages(pages), rules, keep=("fetched_at",)).filter(F.col("issue_key") != "")
+    dated = broadcast_if_small(extract_dates(pages) if dates is None else dates)
+    return rows.join(dated, "extract_id").withColumn("first_extract_date", F.col("extract_date"))
 
 
 def reduce_current_state(candidates: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def backfill_backlog_history(pages: DataFrame, rules: ReportRules = DEFAULT_RULE
 
 def extract_daily_kpis(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The eight headline counts of each extract as of its own extract date."""
-    rows = ingest_pages(pages, rules).join(extract_dates(pages), "extract_id")
+    rows = ingest_pages(pages, rules).join(broadcast_if_small(extract_dates(pages)), "extract_id")
     counts = rows.groupBy("extract_id", "extract_date").agg(
         *count_ifs(kpi_conditions(F.col("extract_date"), rules)))
     names = [n for n, _ in kpi_conditions(F.col("extract_date"), rules)]

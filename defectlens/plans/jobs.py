@@ -15,14 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.operators import enrich, filters, flow, history, ingest, matrices, options, overview, prepare
-from defectlens.operators import schedule, scope_reports
+from defectlens.operators import enrich, filters, flow, history, ingest, matrices, observations, options, overview, prepare
+from defectlens.operators import schedule, scope_reports, survival, timeline
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
 from defectlens.session import cut_lineage, new_run_dir, path_exists, stream_source_path
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES
 from defectlens.sources import tables
-from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, typed_ingested
+from defectlens.sources.issue_history import IssueHistoryStore
+from defectlens.sources.pages import INGESTED_COLUMNS, parse_pages, quarantined_pages, read_issue_table
 from defectlens.streaming import pages as streams
 from defectlens.sources.snapshots import empty_history, last_write_per_day, load_history, seed_history, upsert_days
 
@@ -56,7 +57,7 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Zero rows when none is recorded yet; a history that cannot be read raises.
     """
     if not path_exists(spark, tables.table_path(data_dir, "backlog_snapshots")):
-        return empty_history(spark)
+        return empty_history(spark).drop("source")
     return last_write_per_day(tables.backlog_snapshots(spark, data_dir))
 
 
@@ -491,28 +492,32 @@ def write_ingested(pages: DataFrame, out_dir: str) -> None:
 
     Each body is parsed once: the parsed pages (without their bodies) are
     checkpointed in the shared folder and both tables are written from them.
-    Where an extract has no rows for a table any more, its earlier partition is
-    replaced by an empty one.
+    Each extract's partition is replaced in one step. Only then are the earlier
+    partitions emptied of extracts that have no row for a table any more, so a
+    run that dies part-way loses nothing.
     """
     parsed = cut_lineage(parse_pages(pages))
-    extracts = [r.extract_id for r in parsed.select("extract_id").distinct().toLocalIterator()]
-    earlier = [(name, x) for name in ("issues", "quarantine") if path_exists(spark := pages.sparkSession, f"{out_dir}/{name}")
-               for x in extracts if path_exists(spark, f"{out_dir}/{name}/extract_id={x}")]
-    for name, x in earlier:
-        path = f"{out_dir}/{name}/extract_id={x}"
-        schema = spark.read.parquet(path).schema
-        literal_empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        literal_empty.write.mode("overwrite").parquet(path)
-    (ingest.ingest_parsed(parsed, RULES).select(*INGESTED_COLUMNS).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("extract_id")
-        .parquet(f"{out_dir}/issues"))
-    (quarantined_pages(parsed).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("extract_id")
-        .parquet(f"{out_dir}/quarantine"))
+    has_rows = F.col("issues").isNotNull() & (F.size("issues") > 0)
+    for name, rows, filled in (("issues", ingest.ingest_parsed(parsed, RULES).select(*INGESTED_COLUMNS), has_rows),
+                               ("quarantine", quarantined_pages(parsed), ~F.col("valid"))):
+        path = f"{out_dir}/{name}"
+        stored = path_exists(pages.sparkSession, path)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_id").parquet(path)
+        if stored:
+            _empty_partitions(path, parsed.groupBy("extract_id").agg(F.bool_or(filled).alias("filled")).filter("NOT filled"), rows)
+
+
+def _empty_partitions(path: str, extracts: DataFrame, like: DataFrame) -> None:
+    """Replaces the stored partitions of ``extracts`` by empty ones; few extracts have any."""
+    spark = extracts.sparkSession
+    stored = spark.read.schema("extract_id BIGINT").parquet(path).select("extract_id").distinct()
+    empty = like.drop("extract_id").limit(0)
+    for r in extracts.join(stored, "extract_id", "left_semi").select("extract_id").toLocalIterator():
+        empty.write.mode("overwrite").parquet(f"{path}/extract_id={r.extract_id}")
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return typed_ingested(spark.read.parquet(f"{out_dir}/issues"))
+    return read_issue_table(spark, f"{out_dir}/issues")
 
 
 def ingest_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,6 +551,73 @@ def merge_current_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*ingest.MERGED_COLUMNS)
 
 
+def stored_history(spark: SparkSession, data_dir: str, job: str) -> IssueHistoryStore:
+    """A new history store with every landed extract merged into it."""
+    store = IssueHistoryStore(spark, new_run_dir(spark, job) + "/observations")
+    store.merge(ingest.current_state_candidates(tables.issue_pages(spark, data_dir), RULES))
+    return store
+
+
+def first_extract_date(spark: SparkSession, data_dir: str):
+    """The earliest extract date of the landed pages, as a scalar subquery."""
+    return ingest.extract_dates(tables.issue_pages(spark, data_dir)).select(F.min("extract_date")).scalar()
+
+
+def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issue's versions across the daily extracts, from the stored history."""
+    return stored_history(spark, data_dir, "issue_history").versions()
+
+
+def status_waiting_times(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """How long each organisation's active issues have waited in their present status."""
+    observed = stored_history(spark, data_dir, "status_waiting_times").observations()
+    return observations.status_waiting_times(observed, tables.org_rules(spark, data_dir), as_of, RULES)
+
+
+def due_date_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each organisation closes issues by their planned date."""
+    observed = stored_history(spark, data_dir, "due_date_reliability").observations()
+    return observations.due_date_reliability(observed, tables.org_rules(spark, data_dir), first_extract_date(spark, data_dir), RULES)
+
+
+def bug_closing_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of bugs still open at each age, per severity."""
+    observed = stored_history(spark, data_dir, "bug_closing_curve").observations()
+    return survival.bug_closing_curve(observed, tables.severity_limits(spark, data_dir), first_extract_date(spark, data_dir), RULES)
+
+
+def due_date_risk(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The chance of every open bug to miss its planned date."""
+    observed = stored_history(spark, data_dir, "due_date_risk").observations()
+    return survival.due_date_risk(observed, tables.severity_limits(spark, data_dir), first_extract_date(spark, data_dir), as_of, RULES)
+
+
+def backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved scope's backlog on every day: its size, what entered and what departed."""
+    observed = stored_history(spark, data_dir, "backlog_timeline").observations()
+    return timeline.backlog_timeline(observed, tables.report_scopes(spark, data_dir), tables.org_rules(spark, data_dir),
+                                     ingest.extract_dates(tables.issue_pages(spark, data_dir)), RULES)
+
+
+def fill_missing_days(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Adds to the backlog history at ``store`` every scope's extract days that it lacks.
+
+    Stored days stay as they are, so a second run adds nothing.
+    """
+    dates = ingest.extract_dates(tables.issue_pages(spark, data_dir)).select(F.col("extract_date").alias("snapshot_date")).distinct()
+    rebuilt = (backlog_timeline(spark, data_dir).withColumnRenamed("day", "snapshot_date").join(dates, "snapshot_date", "left_semi")
+               .join(load_history(spark, store), ["scope_id", "snapshot_date"], "left_anti"))
+    upsert_days(spark, store, rebuilt.select("snapshot_date", "scope_id", "backlog", F.current_timestamp().alias("written_at"),
+                                             F.lit("rebuilt").alias("source")))
+
+
+def repair_backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded backlog history with its missing days rebuilt from the extracts."""
+    store = _seeded_store(spark, data_dir, "repair_backlog_history")
+    fill_missing_days(spark, data_dir, store)
+    return load_history(spark, store).select("scope_id", "snapshot_date", "backlog", "source")
+
+
 def stream_ingest_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed pages as a stream until all have arrived; returns the
     typed table the stream appended to."""
@@ -553,7 +625,7 @@ def stream_ingest_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_source_path(spark, tables.table_path(data_dir, "issue_pages"))
     streams.start_page_ingest(spark, source, f"{run}/out", f"{run}/checkpoint", once=True,
                               rules=RULES).awaitTermination()
-    return typed_ingested(spark.read.parquet(f"{run}/out/issues"))
+    return read_issue_table(spark, f"{run}/out/issues")
 
 
 def stream_backlog_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,15 @@ columns all happen in the scan stage; no page body is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.functions.dates import strict_date
 from defectlens.functions.labels import variant_label
 from defectlens.operators.prepare import active_flag
+from defectlens.session import path_exists
 from defectlens.settings import DEFAULT_RULES, STANDARD_LABEL_FIELDS, ReportRules
+from defectlens.sources.tables import literal_table
 
 PAGE_SCHEMA = ("struct<values: array<struct<isLast: variant, nextPageToken: variant, issues: variant, _end: boolean>>, "
                "_corrupt_record: string>")
@@ -30,6 +32,20 @@ INGESTED_COLUMNS = (
 )
 
 
+INGESTED_SCHEMA = (
+    "extract_id BIGINT, page_id BIGINT, issue_key STRING, summary STRING, assignee STRING, priority STRING, status STRING, "
+    "issue_type STRING, created_date DATE, workstream STRING, defect_type STRING, planned_completion_date DATE, "
+    "business_process_l1 STRING, responsible_org STRING, pre_test STRING, stage_found STRING, severity STRING, "
+    "regions_impacted STRING, is_active BOOLEAN")
+
+
+def read_issue_table(spark: SparkSession, path: str) -> DataFrame:
+    """The typed issue table stored at ``path``; empty when no page had an issue yet."""
+    if not path_exists(spark, path):
+        return literal_table(spark, [], INGESTED_SCHEMA)
+    return typed_ingested(spark.read.schema(INGESTED_SCHEMA).parquet(path))
+
+
 def typed_ingested(df: DataFrame) -> DataFrame:
     """Ingested rows read back from storage, in their declared column types
     (partition folders would otherwise type ``extract_id`` by inference)."""

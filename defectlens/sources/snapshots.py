@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from defectlens.session import broadcast_if_small, cut_lineage, path_exists
 from defectlens.sources.tables import literal_table
 
-HISTORY_SCHEMA = "snapshot_date DATE, scope_id BIGINT, backlog BIGINT, written_at TIMESTAMP"
+HISTORY_SCHEMA = "snapshot_date DATE, scope_id BIGINT, backlog BIGINT, written_at TIMESTAMP, source STRING"
+
+#: Where a value comes from unless its row says otherwise.
+RECORDED = "recorded"
 
 # Up to this many days written at once are listed as literals, so the read of
 # the stored history is pruned to their partitions.
@@ -27,10 +30,15 @@ def last_write_per_day(writes: DataFrame) -> DataFrame:
 
     A max over (written_at, backlog) is combined per task before the shuffle.
     """
-    last = F.max(F.struct("written_at", "backlog"))
+    kept = ["written_at", "backlog", *(["source"] if "source" in writes.columns else [])]
+    last = F.max(F.struct(*kept))
     return (writes.groupBy("scope_id", "snapshot_date").agg(last.alias("_last"))
-            .select("snapshot_date", "scope_id", F.col("_last.backlog").alias("backlog"),
-                    F.col("_last.written_at").alias("written_at")))
+            .select("snapshot_date", "scope_id", "_last.backlog", "_last.written_at", *[f"_last.{c}" for c in kept[2:]]))
+
+
+def _with_source(rows: DataFrame) -> DataFrame:
+    source = F.coalesce("source", F.lit(RECORDED)) if "source" in rows.columns else F.lit(RECORDED)
+    return rows.select("snapshot_date", "scope_id", "backlog", "written_at", source.alias("source"))
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
@@ -45,11 +53,11 @@ def load_history(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         return empty_history(spark)
-    return last_write_per_day(spark.read.schema(HISTORY_SCHEMA).parquet(path))
+    return last_write_per_day(_with_source(spark.read.schema(HISTORY_SCHEMA).parquet(path)))
 
 
 def _write_days(rows: DataFrame, path: str) -> None:
-    (rows.select("scope_id", "backlog", "written_at", "snapshot_date")
+    (_with_source(rows).select("scope_id", "backlog", "written_at", "source", "snapshot_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date").parquet(path))
 
@@ -60,7 +68,8 @@ def seed_history(history: DataFrame, path: str) -> None:
 
 
 def upsert_days(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
-    """Write ``new_rows`` (snapshot_date, scope_id, backlog, written_at) into
+    """Write ``new_rows`` (snapshot_date, scope_id, backlog, written_at and,
+    where not recorded on the day itself, their ``source``) into
     the store: each (scope, day) they hold is replaced or added; other scopes
     of those days and all other days stay.
 
@@ -69,11 +78,11 @@ def upsert_days(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     days are checkpointed first, because a partition cannot be overwritten
     while the same job still reads it.
     """
-    new_rows = cut_lineage(new_rows.select("snapshot_date", "scope_id", "backlog", "written_at"))
+    new_rows = cut_lineage(_with_source(new_rows))
     if path_exists(spark, path):
         days = new_rows.select("snapshot_date").distinct()
         listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
-        stored_writes = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+        stored_writes = _with_source(spark.read.schema(HISTORY_SCHEMA).parquet(path))
         if len(listed) <= MAX_LISTED_DAYS:
             # Literal days prune the scan to their partitions.
             stored_writes = stored_writes.filter(F.col("snapshot_date").isin(listed))

@@ -24,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from defectlens.functions.labels import variant_label
 from defectlens.operators.prepare import active_flag
+from defectlens.session import path_exists
 from defectlens.settings import DEFAULT_RULES, ReportRules
 from defectlens.sources.pages import INGESTED_COLUMNS, page_issue_rows, parse_pages, utc_date
-from defectlens.sources.tables import ISSUE_PAGES_SCHEMA
+from defectlens.sources.tables import ISSUE_PAGES_SCHEMA, literal_table
 
 
 def landed_pages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,6 +94,10 @@ def _page_counts(issues: Column, rules: ReportRules) -> list[Column]:
     ]
 
 
+COUNTS_SCHEMA = ("extract_id BIGINT, first_fetched_at TIMESTAMP, issues BIGINT, bugs BIGINT, backlog BIGINT, "
+                 "open_bugs BIGINT, batch_id BIGINT")
+
+
 def start_backlog_by_extract(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                              once: bool = True, max_files_per_trigger: int | None = None,
                              rules: ReportRules = DEFAULT_RULES) -> StreamingQuery:
@@ -114,7 +119,9 @@ def start_backlog_by_extract(spark: SparkSession, source: str, out_dir: str, che
 
 def read_backlog_by_extract(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest counts of each extract written by the backlog stream."""
-    written = spark.read.parquet(out_dir)
+    if not path_exists(spark, out_dir):
+        return literal_table(spark, [], "extract_id BIGINT, extract_date DATE, issues BIGINT, bugs BIGINT, backlog BIGINT, open_bugs BIGINT")
+    written = spark.read.schema(COUNTS_SCHEMA).parquet(out_dir)
     newest = written.groupBy("extract_id").agg(F.max(F.struct(
         "batch_id", "first_fetched_at", "issues", "bugs", "backlog", "open_bugs")).alias("_n"))
     return newest.select("extract_id", utc_date(F.col("_n.first_fetched_at")).alias("extract_date"),

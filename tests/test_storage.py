@@ -271,3 +271,15 @@ def test_export_formats_publish_the_same_row_counts(spark, small, fmt):
     other = rows_of(export_report(spark, issues, limits, groups, out, "2024-03-14", 0, fmt=fmt))
     assert other == as_parquet
     assert os.path.isdir(f"{out}/kpis/as_of=2024-03-14/scope_id=0")
+
+
+@pytest.mark.parametrize("bodies", [[], ['{"issues": [', "no page"]])
+def test_pages_without_a_valid_one_give_no_rows(spark, tmp_path, bodies):
+    # Made-up broken pages.
+    pages = spark.createDataFrame([(i, 7, i, dt.datetime(2024, 3, 14), b) for i, b in enumerate(bodies)], tables.ISSUE_PAGES_SCHEMA)
+    pages.coalesce(1).write.parquet(str(tmp_path / "issue_pages.parquet"))
+    for job in (jobs.ingest_issue_pages, jobs.stream_ingest_issue_pages, jobs.merge_current_issues, jobs.issue_history):
+        assert job(spark, str(tmp_path)).count() == 0
+    assert jobs.ingest_issue_pages(spark, str(tmp_path)).columns == list(jobs.INGESTED_COLUMNS)
+    counted = {(r.extract_id, r.issues, r.backlog) for r in jobs.stream_backlog_by_extract(spark, str(tmp_path)).collect()}
+    assert counted == ({(7, 0, 0)} if bodies else set())
