@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm import (byte_bpe, exact_dedup, line_quality, nearest_vectors, repeated_passages, secret_scan,
+from defectlens.llm import (byte_bpe, exact_dedup, line_quality, nearest_vectors, ranked_search, repeated_passages, secret_scan,
                             similar_documents, source_mixing)
 from defectlens.sources.tables import table_path
 
@@ -87,6 +87,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors.nearest_neighbours(rows, rows.filter(F.col("vec_id") % 100 == 0))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return ranked_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the base kinds, and all spans."""
     found = secret_scan.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
