@@ -59,6 +59,18 @@ def normalize_org(df: DataFrame, org_rules: DataFrame, rules: ReportRules = DEFA
             .withColumn("org_display", F.coalesce(F.col("_display"), org)).drop("_org", "_display"))
 
 
+def uncovered_orgs(df: DataFrame, org_rules: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Organisation names that no display rule covers, with their issue rows.
+
+    Names are compared as in ``normalize_org`` and listed exactly as written;
+    the empty name and the missing label name no organisation.
+    """
+    counts = (df.filter(~F.coalesce(F.col("responsible_org"), F.lit("")).isin("", rules.missing_label))
+              .groupBy("responsible_org").agg(F.count(F.lit(1)).alias("issues")))
+    covered = org_names(counts.select(F.col("responsible_org").alias("org")), org_rules).select(F.col("org").alias("responsible_org"))
+    return counts.join(covered, "responsible_org", "left_anti")
+
+
 def with_process_group(df: DataFrame, process_groups: DataFrame,
                        rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Add ``ws_group`` and ``group_order`` from the business process.

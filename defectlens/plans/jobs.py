@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.operators import enrich, filters, flow, history, ingest, matrices, observations, options, overview, prepare
-from defectlens.operators import schedule, scope_reports, survival, timeline
+from defectlens.operators import changes, enrich, filters, flow, history, ingest, matrices, observations, options
+from defectlens.operators import overview, prepare, schedule, scope_reports, survival, timeline
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
 from defectlens.session import cut_lineage, new_run_dir, path_exists, stream_source_path
@@ -215,6 +215,11 @@ def issue_links(spark: SparkSession, data_dir: str, base_url: str = RULES.link_b
         "issue_key", "link", "link_text")
 
 
+def organisation_rule_audit(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The organisation names that no display rule covers, with their issue counts."""
+    return enrich.uncovered_orgs(prepared_issues(spark, data_dir, as_of), tables.org_rules(spark, data_dir), RULES)
+
+
 # ---------------------------------------------------------------- overview
 
 def daily_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -430,6 +435,11 @@ def scope_kpi_trends(spark: SparkSession, data_dir: str, as_of: dt.date | str =
     return history.scope_kpi_trends(kpis, snapshot_history(spark, data_dir), as_of)
 
 
+def backlog_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a scope's recorded backlog moved to a new level."""
+    return changes.backlog_shifts(snapshot_history(spark, data_dir))
+
+
 def _new_snapshot_rows(backlogs: DataFrame, as_of: dt.date | str) -> DataFrame:
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     return backlogs.select(F.lit(day).alias("snapshot_date"), "scope_id", "backlog",
@@ -568,6 +578,17 @@ def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_history(spark, data_dir, "issue_history").versions()
 
 
+def distinct_issues_in_period(spark: SparkSession, data_dir: str, first_day: dt.date | str = "2024-03-01",
+                              last_day: dt.date | str = "2024-03-14") -> DataFrame:
+    """Distinct issues that changed in a period, from stored summaries per day and organisation."""
+    path = new_run_dir(spark, "distinct_issues_in_period") + "/summaries"
+    versions = stored_history(spark, data_dir, "distinct_issues_in_period").versions()
+    (changes.daily_change_summaries(versions, tables.org_rules(spark, data_dir), RULES)
+     .write.partitionBy("day").parquet(path))
+    summaries = spark.read.schema("org_display STRING, issues BINARY, day DATE").parquet(path)
+    return changes.distinct_issues_in_period(summaries, first_day, last_day)
+
+
 def status_waiting_times(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """How long each organisation's active issues have waited in their present status."""
     observed = stored_history(spark, data_dir, "status_waiting_times").observations()

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from defectlens.operators import ingest, observations, survival
+from defectlens.operators import changes, ingest, observations, survival
 from defectlens.plans import jobs
 from defectlens.session import new_run_dir
 from defectlens.settings import DEFAULT_RULES
@@ -248,3 +248,39 @@ def test_a_reopened_and_a_late_bug_by_hand(spark):
     assert [(r.age_days, r.at_risk, r.closed, r.open_share) for r in curve] == [(1, 2, 1, 0.5), (5, 1, 1, 0.0)]
     runs = {r.issue_key: (r.run_start, r.other_status) for r in observations.latest_runs(frame).collect()}
     assert runs == {"A": (day[4], True), "B": (day[5], True), "C": (day[3], True)}
+
+
+def test_distinct_issues_in_period(spark, landed):
+    folder, issues, _ = landed
+    changed = defaultdict(set)
+    for key, version, *_, org, _, _, day, _, _ in versions(issues):
+        if version > 1 and dt.date(2024, 3, 1) <= day <= AS_OF:
+            changed["organisation", display(folder, org)].add(key)
+            changed["all", ""].add(key)
+    found = {(r.level, r.org_display): r.issues for r in jobs.distinct_issues_in_period(spark, folder).collect()}
+    assert set(found) == set(changed) | {("all", "")}
+    assert all(abs(n - len(changed[k])) <= max(1, 0.1 * len(changed[k])) for k, n in found.items())
+    nothing = jobs.distinct_issues_in_period(spark, folder, "1999-01-01", "1999-01-02").collect()
+    assert [tuple(r) for r in nothing] == [("all", "", 0)]
+
+
+def test_organisation_rule_audit(spark, landed):
+    import pyarrow.parquet as pq
+    folder = landed[0]
+    rules = [r["prefix"].lower() for r in pq.read_table(f"{folder}/org_rules.parquet").to_pylist()]
+    names = Counter(pq.read_table(f"{folder}/issue_rows.parquet")["responsible_org"].to_pylist())
+    expected = {n: k for n, k in names.items() if n not in (None, "", "Unassigned") and not n.lower().startswith(tuple(rules))}
+    assert dict(tuple(r) for r in jobs.organisation_rule_audit(spark, folder).collect()) == expected
+
+
+def test_backlog_shifts(spark):
+    # Made-up backlogs: flat, wavering, one rise, and a rise with a later fall.
+    wave = [50 + i % 2 for i in range(60)]
+    series = {1: [7] * 60, 2: wave, 3: wave[:30] + [x + 20 for x in wave[30:]], 4: wave[:20] + [x + 30 for x in wave[20:40]] + wave[40:], 5: [1, 9] * 5}
+    start = dt.date(2024, 1, 1)
+    rows = [(s, start + dt.timedelta(2 * i), v) for s, values in series.items() for i, v in enumerate(values)]
+    found = sorted(tuple(r) for r in changes.backlog_shifts(spark.createDataFrame(rows, "scope_id long, snapshot_date date, backlog long")).collect())
+    assert [(s, (d - start).days // 2, way) for s, d, _, way, _, _ in found] == [(3, 30, "up"), (4, 20, "up"), (4, 40, "down")]
+    assert found[0][2] == start + dt.timedelta(60) and found[0][4:] == (50.5, 70.0)
+    raised = spark.createDataFrame([(s, d, v + 1000) for s, d, v in rows], "scope_id long, snapshot_date date, backlog long")
+    assert sorted((r[0], r[1], r[2]) for r in changes.backlog_shifts(raised).collect()) == [x[:3] for x in found]
