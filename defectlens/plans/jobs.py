@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.operators import changes, enrich, filters, flow, history, ingest, matrices, observations, options
-from defectlens.operators import overview, prepare, schedule, scope_reports, survival, timeline
+from defectlens.operators import changes, enrich, field_profile, filters, flow, history, ingest, matrices, observations, options
+from defectlens.operators import overview, prepare, schedule, scope_reports, status_paths as paths, survival, timeline
 from defectlens.operators.scopes import apply_scope, scope_row
 from defectlens.plans.daily import export_report
 from defectlens.session import cut_lineage, new_run_dir, path_exists, stream_source_path
@@ -595,6 +595,16 @@ def status_waiting_times(spark: SparkSession, data_dir: str, as_of: dt.date | st
     return observations.status_waiting_times(observed, tables.org_rules(spark, data_dir), as_of, RULES)
 
 
+def status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long issues in each working status will probably still take to end, and how likely they end as resolved."""
+    return paths.status_paths(stored_history(spark, data_dir, "status_paths").observations(), RULES)
+
+
+def tracker_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and when every field that the tracker delivers is filled."""
+    return field_profile.tracker_field_profile(tables.issue_pages(spark, data_dir), RULES)
+
+
 def due_date_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each organisation closes issues by their planned date."""
     observed = stored_history(spark, data_dir, "due_date_reliability").observations()
