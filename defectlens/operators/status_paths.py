@@ -39,23 +39,26 @@ def _ending(steps: DataFrame) -> DataFrame:
         size = grown
 
 
+def _squared(matrix: DataFrame) -> DataFrame:
+    """Goes on from every status that the paths of ``matrix`` reach, by those same paths."""
+    onward = matrix.select(F.col("status").alias("to"), F.col("to").alias("_to"), F.col("measure").alias("_measure"), F.col("value").alias("_value"))
+    longer = matrix.filter("measure IS NULL").join(onward, "to").select(
+        "status", F.col("_to").alias("to"), F.col("_measure").alias("measure"), (F.col("value") * F.col("_value")).alias("value"))
+    return longer.union(matrix.filter("measure IS NOT NULL")).groupBy("status", "to", "measure").agg(F.sum("value").alias("value"))
+
+
 def _all_paths(matrix: DataFrame) -> DataFrame:
     """Per status, the sum of each measure over all paths.
 
     ``matrix`` has a ``value`` per ``status`` and ``to``; ``measure`` is null where
-    ``to`` is a status to go on from, and else names what ``value`` counts. One
-    squaring goes on from every status reached, so n of them cover 2^n steps.
+    ``to`` is a status to go on from, and else names what ``value`` counts.
     """
     matrix = cut_lineage(matrix)
     while True:
-        under_way = matrix.filter("measure IS NULL")
-        left = under_way.groupBy("status").agg(F.sum("value").alias("share")).agg(F.max("share")).first()[0]
+        left = matrix.filter("measure IS NULL").groupBy("status").agg(F.sum("value").alias("share")).agg(F.max("share")).first()[0]
         if (left or 0.0) < UNFINISHED_SHARE:
             return matrix.filter("measure IS NOT NULL").select("status", "measure", "value")
-        onward = matrix.select(F.col("status").alias("to"), F.col("to").alias("_to"), F.col("measure").alias("_measure"), F.col("value").alias("_value"))
-        longer = under_way.join(onward, "to").select("status", F.col("_to").alias("to"), F.col("_measure").alias("measure"),
-                                                     (F.col("value") * F.col("_value")).alias("value"))
-        matrix = cut_lineage(longer.union(matrix.filter("measure IS NOT NULL")).groupBy("status", "to", "measure").agg(F.sum("value").alias("value")))
+        matrix = cut_lineage(_squared(_squared(matrix)))
 
 
 def status_paths(observations: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
