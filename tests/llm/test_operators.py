@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -118,14 +119,47 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+# Kind, expression, and the group that needs so many characters.
+SECRETS = (
+    ("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24), ("hub", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
+    ("webtoken", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 1),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1))
+
+
+def secrets_by_expression(text):
+    found = sorted((m.start(), k, kind, m.end()) for k, (kind, pattern, group, least) in enumerate(SECRETS)
+                   for m in re.finditer(pattern, text or "", re.ASCII) if len(m[group]) >= least)
+    return [(kind, start, end) for start, _, kind, end in found]
+
+
 def test_secrets(spark):
     # Made-up credentials in the forms that the rules look for.
     texts = [None, "", "é token: 'abcdefg' AKIA" + "Z" * 16 + " x" + "a1" * 12, "secret=abc PassWord==ab12.cd", "ghp_" + "a" * 36]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    for r in secret_scan.with_secrets(rows).collect():
-        spans = sorted((m.start(), k, rule.kind, m.end()) for k, rule in enumerate(secret_scan.RULES)
-                       for m in re.finditer(rule.pattern, r.text or "", re.ASCII) if len(m[rule.group]) >= rule.at_least)
-        assert [(s.start, s.kind, s.end) for s in r.secrets] == [(a, kind, e) for a, _, kind, e in spans]
+    rows = spark.createDataFrame(list(enumerate(texts + texts)), "secrets int, text string")
+    found = secret_scan.with_secrets(rows, out_col="found").collect()
+    assert len(found) == 10
+    for r in found:
+        assert [tuple(s) for s in r.found] == [(k, a, e) for k, a, e in secrets_by_expression(r.text)]
+    assert secret_scan.with_secrets(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("piece", [3, 2048])
+def test_secrets_of_random_texts(monkeypatch, piece):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", piece)
+    # Made-up fragments of credentials, put together at random.
+    parts = ["password", "PassWd", "token", "api_key", '"', "'", " ", ":", "=", "AKIA", "ABCDEF0123456789", "0123456789abcdef", "deadbeef", "ghp_",
+             "x" * 20, "eyJ", ".", ".eyJ", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "é", "\n", ",", "ſ", "\u212a", "/"]
+    draw, scanner = random.Random(piece), secret_scan.SecretScanner()
+    for _ in range(1000):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(4)]
+        assert scanner.find(texts) == [secrets_by_expression(t) for t in texts]
+
+
+def test_secrets_of_long_unbroken_texts():
+    scanner = secret_scan.SecretScanner()
+    for text in ("word " * 100_000 + "token=abcdefgh", "ab" * 100_000, "token" + " " * 100_000 + "= abcdefg"):
+        assert scanner.find([text]) == [secrets_by_expression(text)]
 
 
 def test_nearest_vectors(spark):
