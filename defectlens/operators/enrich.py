@@ -18,18 +18,6 @@ from defectlens.session import broadcast_if_small
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 
 
-# Upper bound on the severities of a deployment, whose list reports are built from.
-MAX_RULE_ROWS = 10_000
-
-
-def rule_rows(rules_df: DataFrame, *cols: str) -> list[tuple]:
-    """The rows of the severity table, checked to hold at most ``MAX_RULE_ROWS``."""
-    rows = rules_df.select(*cols).limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rule table has more than {MAX_RULE_ROWS} rows")
-    return [tuple(r) for r in rows]
-
-
 def org_names(orgs: DataFrame, org_rules: DataFrame) -> DataFrame:
     """The display name of every organisation in ``orgs`` (column ``org``) that a rule covers.
 
@@ -109,6 +97,12 @@ def with_severity_bucket(df: DataFrame, severity_limits: DataFrame,
     }).drop("_sev", "_order")
 
 
+def with_severity_limit(df: DataFrame, severity_limits: DataFrame) -> DataFrame:
+    """Add ``limit_bdays``, the age limit of the row's exact severity; null for unknown ones."""
+    limits = broadcast_if_small(severity_limits.select(F.col("severity").alias("_limited"), "limit_bdays"))
+    return df.join(limits, F.col("severity") == F.col("_limited"), "left").drop("_limited")
+
+
 def calendar_age(created: Column, as_of: dt.date | str | Column) -> Column:
     """Calendar days from creation to ``as_of``; 0 when undated."""
     return F.coalesce(F.datediff(as_date_col(as_of), created), F.lit(0)).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.dates import as_date_col
 from defectlens.functions.text import browse_link, cut
-from defectlens.operators.enrich import business_age, rule_rows, with_severity_bucket
+from defectlens.operators.enrich import business_age, with_severity_bucket, with_severity_limit
 from defectlens.operators.filters import open_bugs
 from defectlens.operators.ordering import with_position
 from defectlens.session import broadcast_if_small
@@ -177,28 +177,26 @@ def overview_metrics(df: DataFrame, severity_limits: DataFrame,
     """The overview as one long table (section, item, measure, value).
 
     Headline counts, severity breakdown, health and aging: 33 rows for the
-    default rules. All values are conditional counts, so they come from one
-    aggregation over one scan of the issues, then unpivot into rows. The
-    severity table is small fixed configuration, read as literals.
+    default rules. All values are conditional counts from one aggregation of the
+    issues by severity; the few rows it leaves are unpivoted and summed up, beside
+    a zero for every row that the report lists.
     """
-    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"), key=lambda r: r[2])
-    known = [sev for sev, _, _ in limits]
     kpis = dict(kpi_conditions(as_of, rules))
-    bucket = F.when(F.col("severity").isin(*known), F.col("severity")).otherwise(F.lit(rules.missing_label))
-    age = business_age(F.col("created_date"), as_of)
-    open_bug = F.col("is_active") & (F.col("issue_type") == rules.bug_type)
-
-    cells: list[tuple[str, str, str, Column]] = [("kpi", "all", name, cond) for name, cond in kpi_conditions(as_of, rules)]
-    for sev in known + [rules.missing_label]:
-        in_bucket = bucket == sev
-        cells += [("severity", sev, "new_today", in_bucket & kpis["new_today"]),
-                  ("severity", sev, "resolved_today", in_bucket & kpis["resolved_today"]),
-                  ("severity", sev, "backlog", in_bucket & kpis["backlog_overall"])]
-    cells += [("health", metric, "issues", cond) for metric, cond in health_conditions(rules)]
-    cells += [("aging", sev, "breaches", open_bug & (F.col("severity") == sev) & (age > limit))
-              for sev, limit, _ in limits]
-    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, _, cond) in enumerate(cells)])
-    rows = [F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"),
-                     F.lit(measure).alias("measure"), F.col(f"c{i}").alias("value"))
+    breach = (F.col("is_active") & (F.col("issue_type") == rules.bug_type)
+              & (business_age(F.col("created_date"), as_of) > F.col("limit_bdays")))
+    severity = F.col("severity")
+    cells: list[tuple[str, Column, str, Column]] = [("kpi", F.lit("all"), name, cond) for name, cond in kpis.items()]
+    cells += [("severity", severity, measure, kpis[kpi]) for measure, kpi in (
+        ("new_today", "new_today"), ("resolved_today", "resolved_today"), ("backlog", "backlog_overall"))]
+    cells += [("health", F.lit(metric), "issues", cond) for metric, cond in health_conditions(rules)]
+    cells += [("aging", severity, "breaches", breach)]
+
+    issues = with_severity_limit(with_severity_bucket(df, severity_limits, rules), severity_limits)
+    counts = issues.groupBy(F.col("severity_bucket").alias("severity")).agg(
+        *[F.count_if(cond).alias(f"c{i}") for i, (_, _, _, cond) in enumerate(cells)])
+    zeros = severity_rows(severity_limits, rules).select("severity", *[F.lit(0).cast("long").alias(f"c{i}") for i in range(len(cells))])
+    rows = [F.struct(F.lit(section).alias("section"), item.alias("item"), F.lit(measure).alias("measure"), F.col(f"c{i}").alias("value"))
             for i, (section, item, measure, _) in enumerate(cells)]
-    return counts.select(F.inline(F.array(*rows)))
+    return (counts.union(zeros).select(F.inline(F.array(*rows)))
+            .filter((F.col("section") != "aging") | (F.col("item") != rules.missing_label))
+            .groupBy("section", "item", "measure").agg(F.sum("value").alias("value")))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.labels import tokens
 from defectlens.functions.text import project_of
-from defectlens.operators.enrich import rule_rows, business_age, days_until, with_process_group
+from defectlens.operators.enrich import business_age, days_until, with_process_group, with_severity_bucket, with_severity_limit
 from defectlens.operators.filters import due_bucket_expr
 from defectlens.operators.matrices import category_flags
 from defectlens.operators.overview import (KPI_COLUMNS, backlog_condition, count_ifs,
-                                           health_conditions, kpi_conditions, unpivot_health)
+                                           health_conditions, kpi_conditions, severity_rows, unpivot_health)
 from defectlens.operators.schedule import business_calendar
 from defectlens.operators.scopes import per_scope_counts
 from defectlens.settings import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
@@ -38,6 +38,12 @@ def _with_rows(keys: DataFrame, rows: list[tuple], schema: list[tuple[str, str]]
     return keys.select("*", F.inline(F.array(*structs)))
 
 
+def _with_table(keys: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each key row repeated for each row of a rule table, as the report lists them."""
+    listed = rules.select(F.collect_list(F.struct("*"))).scalar()
+    return keys.withColumn("_listed", listed).select(*keys.columns, F.inline("_listed"))
+
+
 def _scope_ids(scopes: DataFrame) -> DataFrame:
     return scopes.select("scope_id").distinct()
 
@@ -58,17 +64,13 @@ def scope_backlogs(issues: DataFrame, scopes: DataFrame, rules: ReportRules = DE
 def scope_severity_breakdown(issues: DataFrame, scopes: DataFrame, severity_limits: DataFrame,
                              as_of: dt.date | str = DEFAULT_AS_OF,
                              rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Five severity rows for every scope: new today, resolved today, backlog."""
-    limits = sorted(rule_rows(severity_limits, "severity", "display_order"), key=lambda r: r[1])
-    known = [s for s, _ in limits]
-    bucket = F.when(F.col("severity").isin(*known), F.col("severity")).otherwise(F.lit(rules.missing_label))
+    """A row per severity bucket for every scope: new today, resolved today, backlog."""
     kpis = dict(kpi_conditions(as_of, rules))
     conds = [("new_today", kpis["new_today"]), ("resolved_today", kpis["resolved_today"]),
              ("backlog", kpis["backlog_overall"])]
-    counts = per_scope_counts(issues.withColumn("severity_bucket", bucket), scopes,
+    counts = per_scope_counts(with_severity_bucket(issues, severity_limits, rules), scopes,
                               ["severity_bucket"], conds, rules=rules)
-    rows = limits + [(rules.missing_label, max([o for _, o in limits], default=0) + 1)]
-    keys = _with_rows(_scope_ids(scopes), rows, [("severity", "string"), ("display_order", "int")])
+    keys = _with_table(_scope_ids(scopes), severity_rows(severity_limits, rules))
     counts = counts.withColumnRenamed("severity_bucket", "severity")
     return _fill(keys, counts, ["scope_id", "severity"], [n for n, _ in conds])
 
@@ -86,14 +88,11 @@ def scope_aging_summary(issues: DataFrame, scopes: DataFrame, severity_limits: D
                         as_of: dt.date | str = DEFAULT_AS_OF,
                         rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Aging breaches per known severity for every scope."""
-    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
-                    key=lambda r: r[2])
-    limit_of = F.create_map(*[x for s, lim, _ in limits for x in (F.lit(s), F.lit(lim))])
     breach = ((F.col("issue_type") == rules.bug_type) & F.col("is_active")
-              & (business_age(F.col("created_date"), as_of) > F.try_element_at(limit_of, F.col("severity"))))
-    counts = per_scope_counts(issues.filter(F.col("severity").isin(*[s for s, _, _ in limits])),
+              & (business_age(F.col("created_date"), as_of) > F.col("limit_bdays")))
+    counts = per_scope_counts(with_severity_limit(issues, severity_limits).filter("limit_bdays IS NOT NULL"),
                               scopes, ["severity"], [("breaches", breach)], rules=rules)
-    keys = _with_rows(_scope_ids(scopes), [(s,) for s, _, _ in limits], [("severity", "string")])
+    keys = _with_table(_scope_ids(scopes), severity_limits.select("severity"))
     filled = _fill(keys, counts, ["scope_id", "severity"], ["breaches"])
     return filled.withColumn("warn", F.col("breaches") > 0)
 
@@ -207,16 +206,12 @@ def project_aging_summary(issues: DataFrame, severity_limits: DataFrame,
                           as_of: dt.date | str = DEFAULT_AS_OF,
                           rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per project and known severity: aging breaches and open bugs."""
-    limits = sorted(rule_rows(severity_limits, "severity", "limit_bdays", "display_order"),
-                    key=lambda r: r[2])
-    limit_of = F.create_map(*[x for s, lim, _ in limits for x in (F.lit(s), F.lit(lim))])
     with_project = _project(issues)
     open_bug: Column = F.col("is_active") & (F.col("issue_type") == rules.bug_type)
-    counts = (with_project.filter(open_bug & F.col("severity").isin(*[s for s, _, _ in limits]))
+    counts = (with_severity_limit(with_project.filter(open_bug), severity_limits).filter("limit_bdays IS NOT NULL")
               .groupBy("project", "severity")
-              .agg(F.count_if(business_age(F.col("created_date"), as_of)
-                              > F.try_element_at(limit_of, F.col("severity"))).alias("breaches"),
+              .agg(F.count_if(business_age(F.col("created_date"), as_of) > F.col("limit_bdays")).alias("breaches"),
                    F.count(F.lit(1)).alias("open_bugs")))
     projects = with_project.select("project").distinct()
-    keys = _with_rows(projects, [(s,) for s, _, _ in limits], [("severity", "string")])
+    keys = _with_table(projects, severity_limits.select("severity"))
     return _fill(keys, counts, ["project", "severity"], ["breaches", "open_bugs"])

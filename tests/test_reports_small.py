@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from defectlens.operators import enrich, filters, history, matrices, overview, prepare, schedule
 from defectlens.operators import scope_reports
 from defectlens.operators.scopes import apply_scope, scope_row
+from defectlens.plans import jobs
+from defectlens.sources import tables
 from defectlens.sources.tables import ISSUE_ROWS_SCHEMA, REPORT_SCOPES_SCHEMA
+from tests.helpers import rows_of
 
 AS_OF = dt.date(2024, 1, 25)
 COLS = [c.split()[0] for c in ISSUE_ROWS_SCHEMA.split(", ")]
@@ -227,3 +230,16 @@ def test_scope_projects_need_the_hyphen(spark):
     every = {r.scope_id: r.backlog for r in scope_reports.scope_backlogs(issues, scopes).collect()}
     one = {sid: apply_scope(issues, scope_row(scopes, sid)).count() for sid in range(4)}
     assert every == one == {0: 7, 1: 2, 2: 1, 3: 1}
+
+
+def test_reports_take_any_number_of_severities(spark, sf0001):
+    issues = jobs.prepared_issues(spark, sf0001)
+    limits, scopes = tables.severity_limits(spark, sf0001), tables.report_scopes(spark, sf0001).limit(2)
+    more = limits.union(spark.range(10_001).selectExpr("concat('S', id) AS severity", "5 AS limit_bdays", "CAST(id + 100 AS INT) AS display_order")
+                        .select(limits.columns))
+    named = jobs.issues_with_org(spark, sf0001)
+    for report, per_severity in ((lambda x: overview.overview_metrics(issues, x), 4),
+                                 (lambda x: scope_reports.scope_severity_breakdown(named, scopes, x).drop("display_order"), 2),
+                                 (lambda x: scope_reports.scope_aging_summary(named, scopes, x), 2)):
+        few, many = rows_of(report(limits)), rows_of(report(more))
+        assert not few - many and (many - few).total() == 10_001 * per_severity
