@@ -6,8 +6,10 @@ three steps:
 
 1. A similar pair shares at least ``k`` of the ``n - 0.75 n + k`` rarest
    shingles of each side. Documents that share fewer with all others together
-   drop out. Of the rest, those that meet in ``k`` short lists, or in one long
-   list, are chained, and the connected blocks hold every similar pair.
+   drop out. Of the rest, a similar pair has at least half of its ``k`` meetings
+   in short lists or more than half in long ones. Pairs of the first kind are
+   kept if their sketches allow enough overlap. Documents with so many long
+   lists are chained along these. The connected blocks hold every similar pair.
 2. Each block is searched with DivideSkip: short inverted lists are merged by
    counting, the longest ones are only probed by binary search for documents
    that can still reach the overlap.
@@ -46,7 +48,7 @@ SKETCH_BITS = 22
 #: Arrays of counts that one task adds up, on average.
 COUNTS_ADDED = 16
 
-#: Shingles of the highest frequency level are spread over this many keys.
+#: The documents of a long list are spread over this many keys.
 SALTS = 64
 
 #: Similar documents share one more rare shingle for each so many that they have.
@@ -56,6 +58,9 @@ SHINGLES_PER_MATCH = 15
 #: pair; those of a longer list are chained to its smallest document instead.
 SHORT_LIST = 16
 
+#: A sketch counts a document's shingles in at least so many buckets.
+SKETCH_BUCKETS = 64
+
 #: Texts that are surely not searched are left out of the shuffle by a table of
 #: hashed document ids, which has at most so many rows.
 ID_SLOTS = 1 << 20
@@ -88,8 +93,26 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.clip((counts - usual - 2 * spread) / (1 + spread), 0, 255).astype(np.uint8)
 
 
+def overlap_sketch(shingles: np.ndarray) -> bytes:
+    """How many of a document's sorted shingles fall into each range of hashes.
+
+    There are at most four shingles to a range on average, so that no count
+    comes near the 255 that a byte holds.
+    """
+    bits = (max(SKETCH_BUCKETS, -(-len(shingles) // 4)) - 1).bit_length()
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes) -> bool:
+    """Whether two documents can be similar by their sketches; similar ones always can."""
+    few, many = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    many = many.reshape(len(few), -1).sum(axis=1)
+    overlap = int(np.minimum(few, many).sum())
+    return 100 * overlap >= PERCENT * (int(few.sum()) + int(many.sum()) - overlap)
+
+
 def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Set size and digest of every document, and how frequent shingles are.
+    """Set size, digest and sketch of every document, and how frequent shingles are.
 
     The frequencies are levels per bucket of shingle hashes, over all documents.
     Every task counts its own shingles. The executors add up the counts and turn
@@ -105,17 +128,19 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             seen = np.bincount(np.concatenate(waiting), minlength=size)
             np.minimum(seen + total, 255, out=total, casting="unsafe")
 
-        def rows(docs: pa.Array, sizes: list, keys: list, counts: bytes | None) -> pa.RecordBatch:
+        def rows(docs: pa.Array, sizes: list, keys: list, sketches: list, counts: bytes | None) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array([counts] * len(docs), pa.binary())],
-                ["doc", "n_shingles", "set_key", "counts"])
+                [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()),
+                 pa.array([counts] * len(docs), pa.binary())],
+                ["doc", "n_shingles", "set_key", "sketch", "counts"])
 
         for batch in batches:
             done = 0
             for part in in_parts(batch.column(1).to_pylist()):
                 sets = shingle_sets(part)
                 yield rows(batch.column(0).slice(done, len(part)), [len(s) for s in sets],
-                           [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets], None)
+                           [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets],
+                           [overlap_sketch(s) if len(s) else None for s in sets], None)
                 done += len(part)
                 waiting.append((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
                 n += len(waiting[-1])
@@ -124,7 +149,7 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
                     waiting, n = [], 0
         if waiting:
             add()
-        yield rows(pa.array([None], pa.int64()), [None], [None], total.tobytes())
+        yield rows(pa.array([None], pa.int64()), [None], [None], [None], total.tobytes())
 
     def total(counts: Iterator[np.ndarray]) -> np.ndarray:
         added = np.zeros(size, np.float32)
@@ -132,7 +157,8 @@ def _profiles(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             added += c
         return added
 
-    found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, counts binary"), "similar-profiles")
+    found = stored(texts.mapInArrow(profile, "doc long, n_shingles long, set_key binary, sketch binary, counts binary"),
+                   "similar-profiles")
     counts = (found.filter("counts IS NOT NULL").select("counts").rdd
               .mapPartitions(lambda rows: [total(np.frombuffer(r.counts, np.uint8) for r in rows)]))
     while counts.getNumPartitions() > COUNTS_ADDED:
@@ -185,32 +211,51 @@ def _shared_shingles(rare: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(shared.join(enough.join(wanted, "doc", "left_semi").select("doc"), "doc", "left_semi"), "similar-shared")
 
 
-def _list_edges(shared: DataFrame) -> DataFrame:
-    """Edges between documents that meet in the lists of shingles that aren't frequent.
+def _candidate_edges(shared: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Edges that connect every two similar documents, by the lists in which they meet.
 
-    Two documents that meet only in short lists must do so ``need`` times.
+    Similar documents meet ``need`` times. Those that do so at least half of the
+    times in short lists get an edge of their own. All others meet more than
+    half of the times in long lists, so only documents with as many long lists
+    are chained. One shingle that unlike documents share by chance connects
+    neither kind, however many documents there are.
     """
-    def edge(a, b, need):
-        return F.struct(a.alias("a"), b.alias("b"), need.alias("need"))
-
+    lists = stored(shared.filter("NOT frequent").groupBy("shingle").agg(F.collect_list(F.struct("doc", "need")).alias("docs"))
+                   .filter(F.size("docs") > 1), "similar-lists")
     docs = F.col("docs")
     pairs = F.flatten(F.transform(docs, lambda x: F.transform(
-        F.filter(docs, lambda y: y.doc < x.doc), lambda y: edge(x.doc, y.doc, F.least(x.need, y.need)))))
-    chain = F.transform(docs, lambda x: edge(x.doc, F.array_min(docs).doc, F.lit(1)))
-    lists = (shared.filter("NOT frequent").groupBy("shingle").agg(F.collect_list(F.struct("doc", "need")).alias("docs"))
-             .filter(F.size("docs") > 1))
-    return (lists.select(F.explode(F.when(F.size("docs") <= SHORT_LIST, pairs).otherwise(chain)).alias("e")).select("e.*")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("need").alias("need"))
-            .filter("met >= need AND a <> b").select("a", "b"))
+        F.filter(docs, lambda y: y.doc < x.doc),
+        lambda y: F.struct(x.doc.alias("a"), y.doc.alias("b"), F.greatest(x.need, y.need).alias("need")))))
+    met = (lists.filter(F.size("docs") <= SHORT_LIST).select(F.explode(pairs).alias("e")).select("e.*")
+           .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("need").alias("need"))
+           .filter("2 * met >= need").select("a", "b"))
+    long = (lists.filter(F.size("docs") > SHORT_LIST).select("shingle", F.explode("docs").alias("d")).select("d.*", "shingle")
+            .union(shared.filter("frequent").select("doc", "need", "shingle")))
+    often = long.groupBy("doc").agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("least")).filter("2 * n > least")
+    return _possible_pairs(met, profiles).union(_chain_edges(long.join(often, "doc", "left_semi")))
+
+
+def _possible_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs whose sizes and sketches do not rule out that they are similar."""
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([may_be_similar(x, y) for x, y in zip(a, b)], dtype=bool)
+
+    def side(name: str) -> DataFrame:
+        return profiles.select(F.col("doc").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    return sized.filter(possible("sketch_a", "sketch_b")).select("a", "b")
 
 
-def _frequent_edges(shared: DataFrame) -> DataFrame:
-    """Edges from each document to the smallest one with the same frequent shingle.
+def _chain_edges(long: DataFrame) -> DataFrame:
+    """Edges from each document to the smallest one with the same shingle.
 
     The shingle is first handled within each of its salted parts; then the
     smallest documents of the parts are connected.
     """
-    salted = shared.filter("frequent").select("doc", "shingle", F.pmod("doc", F.lit(SALTS)).alias("salt"))
+    salted = long.select("doc", "shingle", F.pmod("doc", F.lit(SALTS)).alias("salt"))
     stars = stored(salted.withColumn("first", F.min("doc").over(Window.partitionBy("shingle", "salt")))
                    .select("doc", "first", F.when(F.col("doc") == F.col("first"), F.col("shingle")).alias("shingle")).distinct(),
                    "similar-stars")
@@ -358,7 +403,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = stored(sets, "similar-copies")
     distinct_sets = profiles.join(firsts.select(F.col("first_doc").alias("doc")), "doc", "left_semi")
     shared = _shared_shingles(_rare_shingles(texts, frequencies), firsts.select(F.col("first_doc").alias("doc")))
-    edges = stored(_list_edges(shared).union(_frequent_edges(shared)).distinct(), "similar-edges")
+    edges = stored(_candidate_edges(shared, distinct_sets).distinct(), "similar-edges")
     found = connected_components(_block_links(texts, distinct_sets, edges))
     groups = firsts.join(found, F.col("first_doc") == F.col("node"), "left").select(
         "set_key", "copies", F.coalesce("component", "first_doc").alias("component_id"))

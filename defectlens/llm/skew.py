@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from defectlens.session import new_run_dir
 
+#: Spark's setting to delete the shuffle files of a query when it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: A group above this share of all rows is hot. There can be at most
 #: ``1 / HOT_SHARE`` such groups, so they always fit a broadcast.
 HOT_SHARE = 0.001
@@ -18,11 +21,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
     Cuts the lineage, so that a lost executor costs no recomputation, and lets
-    several later steps read the same rows.
+    several later steps read the same rows. The shuffle files behind them are
+    then of no more use; they are deleted at once instead of when the driver
+    happens to collect its garbage.
     """
-    path = f"{new_run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/{uuid.uuid4().hex}"
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, n_rows: int) -> DataFrame:

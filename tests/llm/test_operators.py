@@ -65,6 +65,35 @@ def test_similar_groups(docs, nothing):
     assert similar_documents.similar_groups(nothing).count() == 0
 
 
+def test_unlike_documents_that_share_a_phrase_are_not_searched(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "SKETCH_BITS", 4)  # buckets as crowded as those of a large corpus
+    edges, search = [], similar_documents._block_links
+
+    def recorded(texts, profiles, found):
+        edges.extend((r.a, r.b) for r in found.collect())
+        return search(texts, profiles, found)
+
+    monkeypatch.setattr(similar_documents, "_block_links", recorded)
+    phrases = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(81)]
+    rows = [(i, f"{phrases[i]} {phrases[i + 1]}") for i in range(80)] + [(100, phrases[0] * 3 + " one"), (101, phrases[0] * 3 + " two")]
+    groups = {r.doc_id: r.component_id for r in similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {i: i for i in range(80)} | {100: 100, 101: 100}
+    assert edges == [(101, 100)]
+
+
+def test_sketches_never_rule_out_similar_documents():
+    random = np.random.default_rng(5)
+    for n in [1, 3, 4, 7, 40, 255, 256, 257, 1030, 5000]:
+        shingles = random.integers(0, 2**64, 2 * n, dtype=np.uint64)
+        for extra in (0, n // 3):
+            a, b = np.sort(shingles[:n]), np.sort(shingles[:n + extra])
+            assert similar_documents.may_be_similar(similar_documents.overlap_sketch(a), similar_documents.overlap_sketch(b))
+            assert similar_documents.may_be_similar(similar_documents.overlap_sketch(b), similar_documents.overlap_sketch(a))
+        if n > 3:
+            assert not similar_documents.may_be_similar(similar_documents.overlap_sketch(np.sort(shingles[:n])),
+                                                        similar_documents.overlap_sketch(np.sort(shingles[n:])))
+
+
 def test_similar_groups_in_several_shards(docs, monkeypatch):
     expected = {tuple(r) for r in similar_documents.similar_groups(docs).collect()}
     monkeypatch.setattr(similar_documents, "SHARD_SHINGLES", 300)
