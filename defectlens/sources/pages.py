Parse each landed page once when merging issues (merge_current_issues)

Symptom: the merge of landed pages spends most of its time turning page bodies into issue rows, and that time follows the number of issues.
Evidence: a plain explode of a page's issues has Spark filter out pages without issues first; that filter was pushed below the parse, so the plan parsed every body once to filter and once to read.
Fix: explode with an outer explode and drop the rows without a position afterwards, which can't be pushed below the parse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 433 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1996 -> 1564 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 152 -> 149 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 609 -> 514 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -127,10 +127,11 @@ def page_issue_rows(parsed: DataFrame, rules: ReportRules = DEFAULT_RULES,
     Each field is pulled out of the element once, in its own projection, and
     the label rules then read those columns.
     """
-    # ``issues`` is NULL for invalid pages, so they explode to nothing; a
-    # filter on ``valid`` here would be pushed below the parse and parse twice.
+    # Pages without issues give one row without a position. A plain explode has
+    # Spark filter them out before it, and like a filter on ``valid`` that is
+    # pushed below the parse, which then reads every body twice.
     exploded = parsed.select(
-        "extract_id", "page_id", *keep, F.posexplode("issues").alias("pos", "_issue"))
+        "extract_id", "page_id", *keep, F.posexplode_outer("issues").alias("pos", "_issue")).filter(F.col("pos").isNotNull())
     parts = exploded.select("extract_id", "page_id", *keep, "pos", *issue_fields(F.col("_issue"), rules))
     rows = parts.select("extract_id", "page_id", *keep, "pos", *issue_columns(rules))
     return rows.withColumn("is_active", active_flag(F.col("status"), rules))

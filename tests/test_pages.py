@@ -1,12 +1,13 @@
-"""Which page bodies count as JSON, and the dates of pages merged one by one."""
+"""Which page bodies count as JSON, the rows they give, and the dates of pages merged one by one."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from defectlens.operators import ingest
 from defectlens.sources.current_state import CurrentStateStore
-from defectlens.sources.pages import parse_pages
+from defectlens.sources.pages import page_issue_rows, parse_pages
 from tests.helpers import rows_of
 
 # All bodies are made up for these tests, the broken ones on purpose.
@@ -40,3 +41,11 @@ def test_pages_merged_singly_across_midnight(spark, tmp_path):
     columns = list(ingest.MERGED_COLUMNS)
     assert rows_of(single.read().select(columns)) == rows_of(whole.read().select(columns))
     assert {r.last_extract_date for r in single.read().collect()} == {dt.date(2024, 3, 13)}
+
+
+def test_issue_rows_read_each_body_once(spark):
+    bodies = [PAGE, '{"issues": [null, {"key": "A-2"}, {}]}', '{"issues": []}', '{"issues": null}', '{"issues": {"key": "A-3"}}', "[]", PAGE[:-4], None]
+    pages = spark.createDataFrame([(i, 1, b) for i, b in enumerate(bodies)], "page_id BIGINT, extract_id BIGINT, body STRING")
+    rows = page_issue_rows(parse_pages(pages))
+    assert rows_of(rows.select("page_id", "pos", "issue_key")) == Counter([(0, 0, "A-1"), (1, 0, ""), (1, 1, "A-2"), (1, 2, "")])
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
