Audit landed pages in one reading (page_ingest_audit)

Symptom: the audit of landed extracts costs twice the CPU time of parsing their pages, and shuffles every issue key three times.
Evidence: page counts and distinct keys were two branches joined on the extract; the plan had two scans, and each parsed every page body and shuffled the keys to drop copies of pages.
Fix: drop copies once, and take all counts from a single aggregation over one row per issue element.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 332 -> 231 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 851 -> 568 s, shuffle 0.39 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.18 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 135 -> 235 MB; with hot keys, at 1 GB of input CPU 314 -> 243 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -49,45 +49,39 @@ def page_ingest_audit(pages: DataFrame) -> DataFrame:
     completeness of paging and the landing window.
 
     Complete: a valid page says ``isLast`` and every page number from 0 to the
-    largest one landed is present among valid pages. Page-level facts are
-    computed in the scan (no body is shuffled); the distinct keys are counted
-    from one (extract, key) row per issue element.
+    largest one landed is present among valid pages. Bodies are parsed once, in
+    the scan, and never shuffled: only the keys of their issues are. All counts
+    come from one row per issue element, and one for a page without any.
     """
-    parsed = parse_pages(pages)
     keys = F.transform(F.col("issues"),
                        lambda i: F.coalesce(F.try_variant_get(i, "$.key", "string"), F.lit("")))
-    per_page = parsed.select(
+    distinct_pages = parse_pages(pages).select(
         "page_id", "extract_id", "page_no", "fetched_at", "valid", "is_last",
-        F.coalesce(F.size("issues"), F.lit(0)).alias("entries"),
-        keys.alias("keys")).withColumn("entries", F.greatest(F.col("entries"), F.lit(0)))
-    distinct_pages = per_page.dropDuplicates(["page_id"])
-    page_stats = distinct_pages.groupBy("extract_id").agg(
-        F.count(F.lit(1)).alias("pages"),
+        keys.alias("keys")).dropDuplicates(["page_id"])
+    entries = distinct_pages.select(
+        "extract_id", "page_no", "fetched_at", "valid", "is_last", F.posexplode_outer("keys").alias("pos", "key"))
+    # Keys are told apart within an extract; pages without an extract id count none.
+    named = (F.col("key") != "") & F.col("extract_id").isNotNull()
+    audit = entries.groupBy("extract_id").agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("pages"),
         F.count_if(~F.col("valid")).alias("unparseable_pages"),
-        F.count_if(F.col("valid") & (F.col("entries") == 0)).alias("pages_without_issues"),
-        F.sum("entries").cast("long").alias("issue_entries"),
-        F.sum(F.size(F.filter("keys", lambda k: k == ""))).cast("long").alias("entries_without_key"),
+        F.count_if(F.col("valid") & F.col("pos").isNull()).alias("pages_without_issues"),
+        F.count("key").alias("issue_entries"),
+        F.count_if(F.col("key") == "").alias("entries_without_key"),
+        F.count_distinct(F.when(named, F.col("key"))).alias("distinct_keys"),
         F.bool_or(F.col("valid") & F.col("is_last")).alias("_has_last"),
         F.max("page_no").alias("_max_page"),
         F.count_distinct(F.when(F.col("valid"), F.col("page_no"))).alias("_valid_pages"),
         F.min(F.when(F.col("valid"), F.col("page_no"))).alias("_min_valid_page"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"))
-    key_counts = (distinct_pages.select("extract_id", F.explode("keys").alias("key"))
-                  .filter(F.col("key") != "")
-                  .groupBy("extract_id").agg(F.count_distinct("key").alias("distinct_keys")))
-    audit = page_stats.join(key_counts, "extract_id", "left").withColumn(
-        "distinct_keys", F.coalesce(F.col("distinct_keys"), F.lit(0)))
     complete = (F.coalesce(F.col("_has_last"), F.lit(False))
                 & (F.col("_min_valid_page") == 0)
                 & (F.col("_valid_pages") == F.col("_max_page") + 1))
     return audit.select(
         "extract_id", "pages", "unparseable_pages", "pages_without_issues",
-        F.coalesce(F.col("issue_entries"), F.lit(0)).alias("issue_entries"),
-        F.coalesce(F.col("entries_without_key"), F.lit(0)).alias("entries_without_key"),
-        "distinct_keys",
-        (F.coalesce(F.col("issue_entries"), F.lit(0)) - F.coalesce(F.col("entries_without_key"), F.lit(0))
-         - F.col("distinct_keys")).alias("repeated_entries"),
+        "issue_entries", "entries_without_key", "distinct_keys",
+        (F.col("issue_entries") - F.col("entries_without_key") - F.col("distinct_keys")).alias("repeated_entries"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
         "first_fetched_at", "last_fetched_at")
 

@@ -49,3 +49,17 @@ def test_issue_rows_read_each_body_once(spark):
     rows = page_issue_rows(parse_pages(pages))
     assert rows_of(rows.select("page_id", "pos", "issue_key")) == Counter([(0, 0, "A-1"), (1, 0, ""), (1, 1, "A-2"), (1, 2, "")])
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_audit_reads_the_pages_once(spark):
+    repeated = '{"isLast": true, "issues": [{"key": "A-1"}, {"key": "A-1"}, {"key": ""}, {}, null, {"key": "A-2"}]}'
+    at = dt.datetime(2024, 3, 14, 6, tzinfo=dt.timezone.utc)
+    landed = [(1, 1, 0, repeated), (1, 1, 0, repeated), (2, 1, 1, PAGE), (3, 1, 2, '{"issues": []}'),
+              (4, 2, 0, PAGE[:-4]), (5, 2, 1, PAGE), (6, None, 0, repeated)]
+    pages = spark.createDataFrame([(page, extract, no, at, body) for page, extract, no, body in landed],
+                                  "page_id BIGINT, extract_id BIGINT, page_no INT, fetched_at TIMESTAMP, body STRING")
+    audit = ingest.page_ingest_audit(pages)
+    # Pages without an extract id are counted, but their keys aren't told apart.
+    assert rows_of(audit.drop("first_fetched_at", "last_fetched_at")) == Counter([
+        (1, 3, 0, 1, 7, 3, 2, 2, True), (2, 2, 1, 0, 1, 0, 1, 0, False), (None, 1, 0, 0, 6, 3, 0, 3, True)])
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
