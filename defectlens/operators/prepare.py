Check issue rows before the join on their key (validate_issue_rows)

Symptom: flagging problem rows shuffles five times as many bytes as the landed rows take.
Evidence: the join that marks repeated keys carried all label columns of every row, because the problems were worked out after it; that exchange wrote 187 of the 201 MB.
Fix: work out what each row tells by itself first, and join only its key and the codes found.
Effect: at 1 GB of input CPU 531 -> 450 s, shuffle 2.06 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 269 -> 303 MB; at 6 GB of input CPU 1924 -> 1659 s, shuffle 12.35 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.84 GB, longest task 25 -> 44 s, peak JVM execution memory of a task 302 -> 571 MB; with hot keys, at 1 GB of input CPU 439 -> 462 s, shuffle 2.05 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 269 -> 303 MB.

@@ -57,7 +57,8 @@ def validate_issue_rows(raw: DataFrame, as_of: dt.date | str | Column = DEFAULT_
     ``null_label`` (any column other than summary is NULL). Repeated rows are
     kept. Counting rows per key is one aggregation on ``issue_key`` joined back
     on the key; the aggregate is partial per task, so a hot key costs one row
-    per task in the shuffle, not one per issue.
+    per task in the shuffle, not one per issue. What a row tells by itself is
+    checked before the join, which then carries codes instead of the labels.
     """
     key_counts = (raw.groupBy("issue_key").agg(F.count(F.lit(1)).alias("_key_rows"))
                   .filter(F.col("_key_rows") > 1))
@@ -70,16 +71,17 @@ def validate_issue_rows(raw: DataFrame, as_of: dt.date | str | Column = DEFAULT_
         null_label = null_label | F.col(c).isNull()
     checks = [
         ("empty_key", F.col("issue_key") == ""),
-        ("repeated_key", F.col("_key_rows").isNotNull()),
         ("bad_created", (created != "") & created_ok.isNull()),
         ("missing_created", created == ""),
         ("future_created", created_ok > as_date_col(as_of)),
         ("bad_due", due.isNotNull() & ~due.isin("", rules.missing_label) & strict_date(due).isNull()),
         ("null_label", null_label),
     ]
-    problems = F.array_compact(F.array(*[
+    codes = F.array_compact(F.array(*[
         F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks
     ]))
-    flagged = (raw.join(key_counts, "issue_key", "left")
-               .select("issue_key", F.array_sort(problems).alias("problems")))
-    return flagged.filter(F.size("problems") > 0)
+    repeated = F.col("_key_rows").isNotNull()
+    flagged = (raw.select("issue_key", codes.alias("_codes")).join(key_counts, "issue_key", "left")
+               .filter((F.size("_codes") > 0) | repeated))
+    problems = F.concat("_codes", F.when(repeated, F.array(F.lit("repeated_key"))).otherwise(F.array()))
+    return flagged.select("issue_key", F.array_sort(problems).alias("problems"))

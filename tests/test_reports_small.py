@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,3 +244,20 @@ def test_reports_take_any_number_of_severities(spark, sf0001):
                                  (lambda x: scope_reports.scope_aging_summary(named, scopes, x), 2)):
         few, many = rows_of(report(limits)), rows_of(report(more))
         assert not few - many and (many - few).total() == 10_001 * per_severity
+
+
+def test_problem_rows_join_on_codes_alone(spark):
+    rows = raw(spark, [
+        {"issue_key": "A-1"}, {"issue_key": "A-1"}, {"issue_key": "A-2"}, {"issue_key": "A-3", "summary": None},
+        {"issue_key": "", "created_date": ""}, {"issue_key": "", "created_date": "2024-02-30", "severity": None},
+        {"issue_key": "A-4", "created_date": "2024-01-26", "planned_completion_date": "soon"},
+        {"issue_key": "A-5", "planned_completion_date": None}, {"issue_key": None}, {"issue_key": None}])
+    flagged = prepare.validate_issue_rows(rows, AS_OF)
+    assert rows_of(flagged) == Counter([
+        ("A-1", ("repeated_key",)), ("A-1", ("repeated_key",)), ("", ("empty_key", "missing_created", "repeated_key")),
+        ("", ("bad_created", "empty_key", "null_label", "repeated_key")), ("A-4", ("bad_due", "future_created")),
+        ("A-5", ("null_label",)), (None, ("null_label",)), (None, ("null_label",))])
+    node = flagged._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert node.left().output().length() == 2
